@@ -45,6 +45,7 @@ def ordered_scan(
     values: Sequence[str] = (),
     step: Step | None = None,
     with_next: bool = False,
+    step_uses_prev: bool = True,
 ) -> DataFrame:
     """Attach previous/next values and a running sum per key, in ``order``.
 
@@ -57,7 +58,9 @@ def ordered_scan(
     ``with_next``, ``next_<c>`` and ``has_next``.  With ``step``, a function
     ``step(cur, prev, has_prev)`` of dictionaries of columns (keyed by the names
     in ``values``), adds ``running``: the sum of ``step`` over the key's rows up
-    to and including this one.
+    to and including this one.  Pass ``step_uses_prev=False`` when ``step``
+    reads ``prev`` only on a key's first row (a count, say): the per-segment
+    summary then needs no order and is a map-side-combined aggregate.
     """
     values = list(values)
     x = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn(_B, bucket)
@@ -74,15 +77,30 @@ def ordered_scan(
         x = x.withColumn("_c", F.when(F.col("_rn") > 1, local).otherwise(F.lit(0).cast(local_type(x, local))))
         x = x.withColumn("_lcum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    aggs = []
-    for c in values:
-        aggs.append(F.min_by(c, "_rn").alias(f"_f_{c}"))
-        aggs.append(F.max_by(c, "_rn").alias(f"_l_{c}"))
-    if step is not None:
-        aggs.append(F.sum("_c").alias("_seg"))
-    if not aggs:
-        aggs.append(F.count(F.lit(1)).alias("_n"))
-    s = x.groupBy(_K, _B).agg(*aggs)
+    if step is not None and step_uses_prev:
+        # The segment sum depends on the order inside the segment: summarise
+        # the windowed rows (Spark re-reads only the columns it needs).
+        aggs = [F.sum("_c").alias("_seg")]
+        for c in values:
+            aggs.append(F.min_by(c, "_rn").alias(f"_f_{c}"))
+            aggs.append(F.max_by(c, "_rn").alias(f"_l_{c}"))
+        s = x.groupBy(_K, _B).agg(*aggs)
+    else:
+        # Order-free summary straight from the input rows: it combines
+        # map-side, so only one row per segment and partition is shuffled.
+        raw = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn(_B, bucket)
+        o = F.struct(*order)
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        for c in values:
+            aggs.append(F.min_by(c, o).alias(f"_f_{c}"))
+            aggs.append(F.max_by(c, o).alias(f"_l_{c}"))
+        if step is not None:
+            nulls = {c: F.lit(None) for c in values}
+            aggs.append(F.sum(step({c: F.col(c) for c in values}, nulls, F.lit(True))).alias("_all"))
+        s = raw.groupBy(_K, _B).agg(*aggs)
+        if step is not None:
+            first_local = step({c: F.col(f"_f_{c}") for c in values}, nulls, F.lit(True))
+            s = s.withColumn("_seg", F.col("_all") - first_local)
 
     ws = Window.partitionBy(_K).orderBy(_B)
     s = s.withColumn("_hasp", F.lag(F.lit(1)).over(ws).isNotNull())

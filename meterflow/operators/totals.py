@@ -131,7 +131,7 @@ def idle_reports(df: DataFrame, keys: Sequence[str] = ("name",), gap_ms: int = 6
         return F.when(has_prev, F.lit(1.0)).otherwise(cur[value])
 
     scanned = ordered_scan(clean, keys, order, time_bucket(ts, segment_ms), values=[ts, value], step=step,
-                           with_next=True)
+                           with_next=True, step_uses_prev=False)
     silent = ~F.col("has_next") | ((F.col(f"next_{ts}") - F.col(ts)) > F.lit(gap_ms))
     return scanned.filter(silent).select(
         *keys, F.col("running").cast("double").alias("count"), (F.col(ts) + F.lit(gap_ms)).alias("report_time")

@@ -47,7 +47,7 @@ def running_word_count(df: DataFrame, line_id: str = "line_id", text: str = "val
     toks = tokenize_lines(df, line_id, text).filter(F.col("word") != "")
     bucket = F.floor(F.col(line_id) / F.lit(segment_lines)).cast("long")
     scanned = ordered_scan(toks, ["word"], [line_id, "position"], bucket,
-                           step=lambda cur, prev, has_prev: F.lit(1).cast("long"))
+                           step=lambda cur, prev, has_prev: F.lit(1).cast("long"), step_uses_prev=False)
     return scanned.select(line_id, "position", "word", F.col("running").alias("count"))
 
 
