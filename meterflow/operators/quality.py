@@ -11,7 +11,7 @@ DEFAULT_SEGMENT_US = 1_000_000
 
 def late_readings(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts: str = "timestamp",
                   delivered: str = "received_at", tiebreak: str = "seq",
-                  segment_us: int = DEFAULT_SEGMENT_US) -> DataFrame:
+                  segment_us: int = DEFAULT_SEGMENT_US, window_ms: int | None = None) -> DataFrame:
     """Rows at or below the watermark of everything delivered before them.
 
     In delivery order (``delivered``, then ``tiebreak``) the watermark of a row
@@ -19,6 +19,11 @@ def late_readings(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts: str = "ti
     ``delay_ms``.  Adds ``behind_ms``: that highest earlier time minus the
     row's own.  Rows without a time are ignored and are not seen.
 
+    With ``window_ms``, a row is late when its tumbling window of that length
+    has already closed, that is when the window end is at or below the
+    watermark: the rows a windowed stream job drops.  ``window_end`` and
+    ``watermark`` are then added.
+
     The prefix maximum runs over the whole table, so it is computed in
     delivery-time segments of ``segment_us``: a running maximum inside each
     segment, and the maximum of all earlier segments from a summary with one
@@ -34,7 +39,13 @@ def late_readings(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts: str = "ti
     summary = summary.select("_seg", earlier.alias("_before"))
     seen = F.greatest(F.col("_local"), F.col("_before"))
     y = x.join(summary, "_seg").withColumn("_seen", seen)
-    late = y.filter(F.col("_seen").isNotNull() & (F.col(ts) <= F.col("_seen") - F.lit(delay_ms)))
+    mark = F.col("_seen") - F.lit(delay_ms)
+    if window_ms is None:
+        late = y.filter(F.col("_seen").isNotNull() & (F.col(ts) <= mark))
+    else:
+        end = F.col(ts) - F.pmod(F.col(ts), F.lit(window_ms)) + F.lit(window_ms)
+        late = (y.withColumn("window_end", end).withColumn("watermark", mark)
+                .filter(F.col("_seen").isNotNull() & (F.col("window_end") <= F.col("watermark"))))
     return late.withColumn("behind_ms", F.col("_seen") - F.col(ts)).drop("_seg", "_local", "_before", "_seen")
 
 

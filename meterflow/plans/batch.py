@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions import reading_line
+from meterflow.functions import is_usable, reading_line
 from meterflow.operators import quality, totals, windows, words
 from meterflow.operators.cleaning import clean_readings, dedupe_readings, land_readings
 from meterflow.sources import (
@@ -151,6 +151,28 @@ def window_min_max(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_min_max(_clean_sensors(spark, folder), size="5 seconds")
 
 
+def sensor_window_stats(spark: SparkSession, folder: str, target: str | None = None,
+                        console_rows: int = 20) -> DataFrame:
+    """The sensor job: 15 s minima, with 15 s averages and 5 s lows and highs written alongside.
+
+    The cleaned readings are read once per output; the averages go to
+    ``<target>/window_avg`` and the lows and highs to ``<target>/window_min_max``
+    as Parquet, the minima are printed and returned.
+    """
+    from meterflow.session import run_folder
+
+    target = target or run_folder(spark, "sensor_window_stats")
+    clean = _clean_sensors(spark, folder)
+    windows.window_avg(clean, size="15 seconds").write.mode("overwrite").parquet(f"{target}/window_avg")
+    windows.window_min_max(clean, size="5 seconds").write.mode("overwrite").parquet(f"{target}/window_min_max")
+    minima = windows.window_min(clean, size="15 seconds")
+    minima.write.mode("overwrite").parquet(f"{target}/window_min")
+    result = spark.read.parquet(f"{target}/window_min")
+    if console_rows:
+        result.show(console_rows, truncate=False)
+    return result
+
+
 def readme_delta_totalizer(spark: SparkSession, folder: str, opening: float = 10000.0) -> DataFrame:
     """Last-minus-first reading per tag per 60 s window, and a running balance."""
     deltas = windows.window_delta(clean_readings(read_meter_readings(spark, folder)), keys=("tag",))
@@ -178,6 +200,26 @@ def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
     return late.select("seq", "tag", "timestamp", "received_at", "behind_ms")
 
 
+def late_row_side_output(spark: SparkSession, folder: str, window_ms: int = 15_000,
+                         delay_ms: int = 5_000) -> DataFrame:
+    """Readings that a 15 s window job with 5 s of allowed disorder drops as late.
+
+    Delivery order is ``received_at``, then ``seq``; a usable reading is
+    diverted when its window ended at or before the watermark of everything
+    delivered before it.  Covers sensor readings (keyed by id) and tagged meter
+    readings (keyed by tag); ``streaming.jobs.window_min_with_late_output``
+    does the same on a live stream.
+    """
+    parts = []
+    for table, reader, key, value in (("sensor_readings", read_sensor_readings, "id", "temperature"),
+                                      ("meter_readings", read_meter_readings, "tag", "value")):
+        rows = reader(spark, folder).filter(is_usable(value, "timestamp"))
+        late = quality.late_readings(rows, delay_ms=delay_ms, window_ms=window_ms)
+        parts.append(late.select(F.lit(table).alias("source"), F.col(key).alias("key"), "seq", "timestamp",
+                                 "received_at", F.col(value).alias("value"), "window_end", "watermark"))
+    return parts[0].unionByName(parts[1])
+
+
 def reading_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per device, counts of each defect in its delivered readings."""
     return quality.quality_report(read_meter_readings(spark, folder))
@@ -196,11 +238,28 @@ def format_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # Messages ------------------------------------------------------------------
 
-def ingest_meter_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings parsed from the valid gateway messages."""
+def parsed_meter_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings parsed from the valid gateway messages (lazy, nothing written)."""
     return valid_readings(parse_messages(read_reading_messages(spark, folder)))
 
 
+def ingest_meter_messages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Validate gateway messages; write readings to ``<target>/readings`` and the rest to ``<target>/quarantine``.
+
+    The payloads are parsed once: the parsed messages are checkpointed to
+    the shared checkpoint folder and both tables are written from there.
+    Returns the readings table.
+    """
+    from meterflow.session import checkpoint_root, run_folder
+
+    checkpoint_root(spark)
+    target = target or run_folder(spark, "ingest_meter_messages")
+    parsed = parse_messages(read_reading_messages(spark, folder)).checkpoint(eager=True)
+    valid_readings(parsed).write.mode("overwrite").parquet(f"{target}/readings")
+    quarantined(parsed).write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/readings")
+
+
 def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The gateway messages that fail validation, whole, with a reason."""
     return quarantined(parse_messages(read_reading_messages(spark, folder)))
