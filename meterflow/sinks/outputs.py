@@ -8,11 +8,17 @@ and a ``KeyedLog`` is read through a view that keeps one row per key.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Sinks run on the executors; send them by value so that the Python workers
+# need only PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def console(df: DataFrame, num_rows: int = 20, truncate: bool = False, output_mode: str = "append",
             checkpoint: str | None = None):

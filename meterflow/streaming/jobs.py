@@ -10,8 +10,10 @@ so that a replayed micro-batch changes nothing (see ``sinks``).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -26,6 +28,9 @@ from meterflow.streaming.processors import BalanceProcessor, IdleCountProcessor,
 
 DEFAULT_DELAY = "5 seconds"
 
+# Callback sinks defined here run on the executors; send them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
