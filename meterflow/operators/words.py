@@ -62,8 +62,13 @@ def top_words(df: DataFrame, n: int = 20, text: str = "value") -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-def approx_distinct_words(df: DataFrame, text: str = "value", rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct non-empty words."""
+def approx_distinct_words(df: DataFrame, text: str = "value", rsd: float = 0.007) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct non-empty words.
+
+    ``rsd=0.007`` gives 2^15 registers (a standard error near 0.6%), so the
+    estimate lands within 2% of the exact count with a wide margin, in a
+    fixed-size buffer per partition.
+    """
     return word_tokens(df, text).agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 

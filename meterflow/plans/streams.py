@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions import is_usable, words
 from meterflow.operators import windows
+from meterflow.operators.cleaning import with_event_time
 from meterflow.session import run_folder
 from meterflow.sinks.outputs import KeyedLog
 from meterflow.sources import read_table
@@ -159,13 +161,9 @@ def ingest_meter_messages_stream(spark: SparkSession, folder: str,
 def console_sink(spark: SparkSession, folder: str, num_rows: int = 20) -> DataFrame:
     """Watch the four feeds on the console: totals, snapshots, window minima and word counts.
 
-    Each stream job prints its micro-batches as they complete; the rows the
-    jobs produced are returned as ``job`` and a JSON ``row``.
+    Each stream job shows its micro-batches as they complete and keeps what
+    it showed; the rows are returned as ``job`` and a JSON ``row``.
     """
-    from meterflow.functions import words
-    from meterflow.operators.cleaning import with_event_time
-    from meterflow.functions import is_usable
-
     meters = jobs.totalize_stream(_stream(spark, folder, "meter_readings"))
     meters = meters.select("device_id", "name", "tag", "value", "timestamp", "seq")
     counters = with_event_time(_stream(spark, folder, "counter_readings").filter(is_usable()), delay="5 seconds")
@@ -176,20 +174,15 @@ def console_sink(spark: SparkSession, folder: str, num_rows: int = 20) -> DataFr
     text = _stream(spark, folder, "text_lines")
     counts = text.select(F.explode(words("value")).alias("word")).groupBy("word").count()
     results = []
-    for name, df, mode in (("totals", meters, "append"), ("snapshots", snaps, "append"),
-                           ("window_min", minima, "append"), ("word_count", counts, "complete")):
+    for name, df, mode, keys in (("totals", meters, "append", None), ("snapshots", snaps, "append", None),
+                                 ("window_min", minima, "append", None), ("word_count", counts, "update", ["word"])):
         base = run_folder(spark, f"console_sink-{name}")
-        _run(jobs.console_stream(df, f"{base}/console-checkpoint", mode, num_rows))
-        rows = df.select(F.lit(name).alias("job"), F.to_json(F.struct(*df.columns)).alias("row"))
-        q = (rows.writeStream.outputMode(mode if mode != "complete" else "complete")
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True))
-        if mode == "complete":
-            log = KeyedLog(f"{base}/out", ["row"])
-            _run(q.foreachBatch(lambda b, i, log=log: log.append(b, i)).start())
-            results.append(log.view(spark, ["job", "row"]))
+        _run(jobs.print_and_keep(df, name, f"{base}/out", f"{base}/checkpoint", mode, keys, num_rows))
+        if keys:
+            kept = KeyedLog(f"{base}/out", keys).view(spark, df.columns)
+            results.append(kept.select(F.lit(name).alias("job"), F.to_json(F.struct(*df.columns)).alias("row")))
         else:
-            _run(q.format("parquet").option("path", f"{base}/out").start())
-            results.append(spark.read.parquet(f"{base}/out"))
+            results.append(spark.read.parquet(f"{base}/out").select("job", "row"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

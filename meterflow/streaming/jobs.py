@@ -325,6 +325,31 @@ def ingest_messages_stream(messages: DataFrame, out: str, checkpoint: str, trigg
     return _writer(messages, checkpoint, trigger).foreachBatch(each).start()
 
 
+def print_and_keep(df: DataFrame, job: str, out: str, checkpoint: str, output_mode: str = "append",
+                   keys: Sequence[str] | None = None, num_rows: int = 20, trigger: dict | None = None):
+    """Show each micro-batch on the console and keep its rows under ``out``.
+
+    Rows are kept as ``job`` and a JSON ``row``.  In ``update`` mode give the
+    result's ``keys``: rows go to a ``KeyedLog`` and the latest per key wins;
+    otherwise each batch is written once to its own folder.
+    """
+    log = KeyedLog(out, list(keys)) if keys else None
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.show(num_rows, truncate=False)
+            if log is not None:
+                log.append(batch, batch_id)
+            else:
+                rows = batch.select(F.lit(job).alias("job"), F.to_json(F.struct(*batch.columns)).alias("row"))
+                write_batch_once(rows, out, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _writer(df, checkpoint, trigger, output_mode).foreachBatch(each).start()
+
+
 def console_stream(df: DataFrame, checkpoint: str, output_mode: str = "append", num_rows: int = 20,
                    trigger: dict | None = None):
     """Print a stream's result rows on the console as micro-batches complete."""
