@@ -22,6 +22,15 @@ def with_event_time(df: DataFrame, ts: str = "timestamp", out: str = "event_time
     return df.withWatermark(out, delay) if delay else df
 
 
+def select_measure(df: DataFrame, keys: Sequence[str] = ("id",), value: str = "temperature",
+                   ts: str = "timestamp", out: str = "value") -> DataFrame:
+    """Narrow a reading to its keys, its time and one measure named ``out``.
+
+    A projection only; Parquet scans below it read just these columns.
+    """
+    return df.select(*keys, ts, F.col(value).alias(out))
+
+
 def clean_readings(df: DataFrame, value: str = "value", ts: str = "timestamp",
                    columns: Sequence[str] | None = None) -> DataFrame:
     """Keep rows with a time and a usable value, and attach ``event_time``.

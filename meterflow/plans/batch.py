@@ -53,13 +53,16 @@ def land_meter_readings(spark: SparkSession, folder: str, target: str | None = N
     """Write deduplicated, usable readings to a table partitioned by UTC event day.
 
     Partitions are overwritten dynamically, so a rerun replaces the days it
-    touches and never adds a second copy.  Returns the written table.
+    touches and never adds a second copy.  The rows keep the spread of the
+    deduplicating aggregate, so a busy day is written by many tasks, each
+    sorting its rows by day first, rather than by one.  Returns the written
+    table.
     """
     from meterflow.session import run_folder
 
     target = target or run_folder(spark, "landed_meter_readings")
     rows = landed_meter_readings(spark, folder)
-    (rows.repartition("day").write.mode("overwrite")
+    (rows.sortWithinPartitions("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
     back = spark.read.parquet(target)
     return back.select("device_id", "name", "tag", "value", "timestamp", "received_at", "seq", "day")
