@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterflow.functions import is_usable, words
 from meterflow.operators import windows
@@ -46,8 +47,10 @@ def cumulative_analytic(spark: SparkSession, folder: str, input_name: str | None
                                  f"{base}/out", f"{base}/checkpoint", sink=jobs.CountingSink(delivered),
                                  input_name=input_name, output_name=output_name, console_rows=console_rows)
     _run(q)
-    return spark.read.parquet(f"{base}/out/readings").select(
-        "device_id", "name", "tag", "value", "timestamp", "seq")
+    rows = jobs.read_rows(spark, f"{base}/out")
+    if output_name is not None:
+        rows = rows.withColumn("name", F.lit(output_name))
+    return rows.select("device_id", "name", "tag", "value", "timestamp", "seq")
 
 
 def run_named_analytic(spark: SparkSession, folder: str, analytic: str = "cumulative",
@@ -64,17 +67,18 @@ def checkpointed_totalize_stream(spark: SparkSession, folder: str, max_files_per
     q = jobs.totalize_to_table(_stream(spark, folder, "meter_readings", max_files_per_trigger),
                                f"{base}/out", f"{base}/checkpoint")
     _run(q)
-    return spark.read.parquet(f"{base}/out")
+    return jobs.read_rows(spark, f"{base}/out").select("seq", "name", "value")
 
 
 def meter_total_state_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each name's current totalizer state, merged batch by batch."""
+    """Each name's current totalizer state (delivery order), merged batch by batch."""
     base = run_folder(spark, "meter_total_state_upsert")
-    q = jobs.total_state_upsert(_stream(spark, folder, "meter_readings", max_files_per_trigger),
-                                f"{base}/out", f"{base}/checkpoint")
+    stream = _stream(spark, folder, "meter_readings", max_files_per_trigger)
+    q = jobs.totalize_to_table(stream, f"{base}/out", f"{base}/checkpoint")
     _run(q)
-    return KeyedLog(f"{base}/out", ["name"]).view(
-        spark, ["name", "total", "previous_value", "readings", "last_received_at"])
+    keys = StructType([stream.schema["name"]])
+    return jobs.read_latest_state(spark, f"{base}/out", keys).select(
+        "name", "total", "previous_value", "readings", "last_received_at")
 
 
 def counter_snapshot_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

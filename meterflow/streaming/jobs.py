@@ -24,6 +24,7 @@ from meterflow.operators.cleaning import with_event_time
 from meterflow.session import use_rocksdb_state
 from meterflow.sinks.outputs import KeyedLog, RowSink, deliver_rows
 from meterflow.sources.messages import parse_messages, quarantined, valid_readings
+from meterflow.streaming import state_table
 from meterflow.streaming.processors import BalanceProcessor, IdleCountProcessor, TotalizerProcessor
 
 DEFAULT_DELAY = "5 seconds"
@@ -93,69 +94,94 @@ class CountingSink(RowSink):
             self.accumulator.add(self.n)
 
 
-def cumulative_analytic(readings: DataFrame, out: str, checkpoint: str, sink: RowSink | None = None,
-                        input_name: str | None = None, output_name: str | None = None,
-                        console_rows: int = 20, trigger: dict | None = None,
-                        max_records_per_file: int | None = None):
-    """Totalize tagged readings per name once and deliver them to every sink.
+def totalize_with_state_table(readings: DataFrame, out: str, checkpoint: str, keys: Sequence[str] = ("name",),
+                              rule: str = "reference", order: Sequence[str] = ("received_at", "seq"),
+                              deliver=None, trigger: dict | None = None,
+                              segment_rows: int = state_table.DEFAULT_SEGMENT_ROWS):
+    """Running totals per key on a stream, spread over many tasks, with state in a table.
 
-    Each micro-batch is persisted, then written to ``<out>/readings``
-    (Parquet), to ``<out>/lines`` as ``name:value:timestamp`` text, handed to
-    ``sink`` (open/process/close hooks, with the batch id as epoch) and shown
-    on the console.  ``input_name`` keeps only readings of that exact name;
-    ``output_name`` relabels the totals.
+    Each micro-batch is totalized by ``state_table.totalize_batch`` from the
+    state left by the batches before it; the rows go to ``<out>/rows`` and the
+    new state to ``<out>/state``, each written once per batch id.  Segments
+    are sized per micro-batch to about ``segment_rows`` rows (see
+    ``state_table.segment_width_us``).  ``deliver``, if given, is called as
+    ``deliver(rows, batch_id)`` with the persisted rows to hand them to
+    further sinks.
     """
-    if input_name is not None:
-        readings = readings.filter(F.col("name") == F.lit(input_name))
-    totals = totalize_stream(readings, ("name",), "reference")
-    if output_name is not None:
-        totals = totals.withColumn("name", F.lit(output_name))
-    totals = totals.select("device_id", "name", "tag", "value", "timestamp", "seq")
+    spark = readings.sparkSession
+    key_schema = StructType([readings.schema[k] for k in keys])
+    sschema = state_table.state_schema(key_schema)
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        state = state_table.read_state(spark, f"{out}/state", sschema, before=batch_id)
         batch = batch.persist()
+        totals = None
         try:
-            write_batch_once(batch, f"{out}/readings", batch_id)
-            write_batch_once(batch.select(reading_line().alias("value")), f"{out}/lines", batch_id, "text")
-            if sink is not None:
-                deliver_rows(batch, sink, batch_id)
-            if console_rows:
-                batch.show(console_rows, truncate=False)
+            width = state_table.segment_width_us(batch.filter(is_usable()), order[0], segment_rows)
+            totals = state_table.totalize_batch(batch, state, keys, rule, order, segment_us=width).persist()
+            rows = totals.select(*batch.columns, "reading")
+            write_batch_once(rows, f"{out}/rows", batch_id)
+            if deliver is not None:
+                deliver(rows, batch_id)
+            new_state = state_table.next_state(totals, state, keys, order)
+            write_batch_once(new_state.coalesce(1), f"{out}/state", batch_id)
         finally:
+            if totals is not None:
+                totals.unpersist()
             batch.unpersist()
 
-    return _writer(totals, checkpoint, trigger).foreachBatch(each).start()
+    return _writer(readings, checkpoint, trigger).foreachBatch(each).start()
 
 
-def totalize_to_table(readings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """The reference totalizer in delivery order (``received_at``, ``seq``) into a Parquet table.
+def read_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The rows written by ``totalize_with_state_table`` (or ``cumulative_analytic``)."""
+    return spark.read.parquet(f"{out}/rows").drop("batch_id")
 
-    The file sink commits each micro-batch through its own log, so readers of
-    ``out`` see every row exactly once, across restarts.
-    """
-    totals = totalize_stream(readings, ("name",), "reference", order=("received_at", "seq"))
-    return (_writer(totals.select("seq", "name", "value"), checkpoint, trigger)
-            .format("parquet").option("path", out).start())
 
+def read_latest_state(spark: SparkSession, out: str, key_schema: StructType) -> DataFrame:
+    """The state table after the last committed micro-batch (empty before the first)."""
+    schema = state_table.state_schema(key_schema)
+    state = state_table.read_state(spark, f"{out}/state", schema)
+    return state if state is not None else spark.createDataFrame([], schema)
 
-def total_state_upsert(readings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Merge each name's current totalizer state into a keyed table, batch by batch.
 
-    State follows ``totalize_to_table`` (delivery order, reference rule).  The
-    table view holds one row per name: ``total``, ``previous_value``,
-    ``readings`` and ``last_received_at``.
+def cumulative_analytic(readings: DataFrame, out: str, checkpoint: str, sink: RowSink | None = None,
+                        input_name: str | None = None, output_name: str | None = None,
+                        console_rows: int = 20, trigger: dict | None = None):
+    """Totalize tagged readings per name once and deliver them to every sink.
+
+    Readings of a name are taken in event order (``timestamp``, ``seq``)
+    within a micro-batch and in arrival order across micro-batches.  The
+    totals of each micro-batch are written to ``<out>/rows`` (Parquet) and
+    ``<out>/lines`` (``name:value:timestamp`` text), handed to ``sink``
+    (open/process/close hooks, the batch id as epoch) and shown on the
+    console.  ``input_name`` keeps only readings of that exact name;
+    ``output_name`` relabels the totals in the sinks.
     """
-    totals = totalize_stream(readings, ("name",), "reference", order=("received_at", "seq"))
-    log = KeyedLog(out, ["name"])
+    if input_name is not None:
+        readings = readings.filter(F.col("name") == F.lit(input_name))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        o = F.struct("received_at", "seq")
-        latest = batch.groupBy("name").agg(
-            F.max_by("value", o).alias("total"), F.max_by("reading", o).alias("previous_value"),
-            F.max("readings").alias("readings"), F.max_by("received_at", o).alias("last_received_at"))
-        log.append(latest, batch_id)
+    def deliver(rows: DataFrame, batch_id: int) -> None:
+        if output_name is not None:
+            rows = rows.withColumn("name", F.lit(output_name))
+        rows = rows.select("device_id", "name", "tag", "value", "timestamp", "seq")
+        write_batch_once(rows.select(reading_line().alias("value")), f"{out}/lines", batch_id, "text")
+        if sink is not None:
+            deliver_rows(rows, sink, batch_id)
+        if console_rows:
+            rows.show(console_rows, truncate=False)
+
+    return totalize_with_state_table(readings, out, checkpoint, ("name",), "reference", ("timestamp", "seq"),
+                                     deliver=deliver, trigger=trigger)
 
-    return _writer(totals, checkpoint, trigger).foreachBatch(each).start()
+
+def totalize_to_table(readings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """The reference totalizer per name in delivery order (``received_at``, ``seq``).
+
+    Rows are in ``<out>/rows`` and the per-name state in ``<out>/state``.
+    """
+    return totalize_with_state_table(readings, out, checkpoint, ("name",), "reference", ("received_at", "seq"),
+                                     trigger=trigger)
 
 
 # Windows ---------------------------------------------------------------------

@@ -51,9 +51,9 @@ def test_totalize_stream_survives_restart(spark, scratch):
     run(jobs.totalize_to_table(stream(spark, src, "meter_readings"), out, ckpt))
     write_parts(src, "meter_readings", [p3], schemas.METER_READINGS)
     run(jobs.totalize_to_table(stream(spark, src, "meter_readings"), out, ckpt))
-    got = {r["seq"]: r["value"] for r in spark.read.parquet(out).collect()}
+    got = {r["seq"]: r["value"] for r in spark.read.parquet(f"{out}/rows").collect()}
     kept = [r for r in p1 + p2 + p3 if r[4] is not None and r[3] == r[3]]
-    assert len(spark.read.parquet(out).collect()) == len(kept)
+    assert len(spark.read.parquet(f"{out}/rows").collect()) == len(kept)
     assert got == loop_totals(sorted(kept, key=lambda r: (r[5], r[6])))
 
 
@@ -67,7 +67,7 @@ def test_cumulative_analytic_delivers_every_row_once(spark, scratch):
     write_parts(src, "meter_readings", [p3], schemas.METER_READINGS)
     run(jobs.cumulative_analytic(stream(spark, src, "meter_readings"), out, ckpt, sink=jobs.CountingSink(acc),
                                  console_rows=0))
-    rows = spark.read.parquet(f"{out}/readings").collect()
+    rows = spark.read.parquet(f"{out}/rows").collect()
     kept = [r for r in p1 + p2 + p3 if r[4] is not None and r[3] == r[3]]
     assert len(rows) == len(kept) == acc.value
     got = {r["seq"]: r["value"] for r in rows}
