@@ -6,8 +6,9 @@ from meterflow.functions.expressions import (
     reading_line,
     tokens,
     utc_day,
+    utc_hour_start,
     window_end_ms,
     words,
 )
 
-__all__ = ["event_time", "is_usable", "reading_line", "tokens", "utc_day", "window_end_ms", "words"]
+__all__ = ["event_time", "is_usable", "reading_line", "tokens", "utc_day", "utc_hour_start", "window_end_ms", "words"]

@@ -26,8 +26,14 @@ def window_end_ms(window="window") -> Column:
 
 
 def utc_day(ms) -> Column:
-    """UTC calendar day of epoch milliseconds (the session time zone is UTC)."""
-    return F.to_date(F.timestamp_millis(_col(ms)))
+    """UTC calendar day of epoch milliseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int"))
+
+
+def utc_hour_start(ms) -> Column:
+    """Start of the UTC clock hour of epoch milliseconds, as a timestamp."""
+    c = _col(ms)
+    return F.timestamp_millis(c - F.pmod(c, F.lit(3_600_000)))
 
 
 def is_usable(value="value", ts="timestamp") -> Column:

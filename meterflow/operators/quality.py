@@ -27,16 +27,16 @@ def late_readings(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts: str = "ti
     The prefix maximum runs over the whole table, so it is computed in
     delivery-time segments of ``segment_us``: a running maximum inside each
     segment, and the maximum of all earlier segments from a summary with one
-    row per segment, joined back.  No task holds more than one segment.
+    row per segment, joined back.  The summary's own prefix is taken in two
+    levels (within blocks of segments, then over blocks), so no task holds
+    more than one segment or one block.
     """
     x = df.filter(F.col(ts).isNotNull())
     bucket = F.floor(F.unix_micros(F.col(delivered)) / F.lit(segment_us)).cast("long")
     x = x.withColumn("_seg", bucket)
     w = Window.partitionBy("_seg").orderBy(delivered, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_local", F.max(ts).over(w))
-    summary = x.groupBy("_seg").agg(F.max(ts).alias("_segmax"))
-    earlier = F.max("_segmax").over(Window.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select("_seg", earlier.alias("_before"))
+    summary = _earlier_max(x.groupBy("_seg").agg(F.max(ts).alias("_segmax")))
     seen = F.greatest(F.col("_local"), F.col("_before"))
     y = x.join(summary, "_seg").withColumn("_seen", seen)
     mark = F.col("_seen") - F.lit(delay_ms)
@@ -49,6 +49,19 @@ def late_readings(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts: str = "ti
     return late.withColumn("behind_ms", F.col("_seen") - F.col(ts)).drop("_seg", "_local", "_before", "_seen")
 
 
+def _earlier_max(summary: DataFrame, block: int = 4096) -> DataFrame:
+    """``_before``: the maximum ``_segmax`` of all earlier ``_seg``, in two levels of windows."""
+    s = summary.withColumn("_blk", F.floor(F.col("_seg") / F.lit(block)).cast("long"))
+    inside = F.max("_segmax").over(Window.partitionBy("_blk").orderBy("_seg")
+                                   .rowsBetween(Window.unboundedPreceding, -1))
+    s = s.withColumn("_in_block", inside)
+    blocks = s.groupBy("_blk").agg(F.max("_segmax").alias("_blkmax"))
+    prior = F.max("_blkmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("_blk", prior.alias("_prior_blocks"))
+    joined = s.join(blocks, "_blk")
+    return joined.select("_seg", F.greatest("_in_block", "_prior_blocks").alias("_before"))
+
+
 def quality_report(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """Per device: rows and counts of each defect in its delivered readings.
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions import window_end_ms
+from meterflow.functions import utc_hour_start, window_end_ms
 
 
 def _grouped(df: DataFrame, keys: Sequence[str], size: str, time_col: str = "event_time"):
@@ -88,8 +88,8 @@ def window_percentiles(df: DataFrame, keys: Sequence[str] = ("id",), value: str
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def distinct_per_hour(df: DataFrame, column: str = "tag", rsd: float = 0.01, time_col: str = "event_time",
+def distinct_per_hour(df: DataFrame, column: str = "tag", rsd: float = 0.01, ts: str = "timestamp",
                       out: str = "tags") -> DataFrame:
-    """HyperLogLog++ estimate of distinct values of ``column`` per UTC clock hour."""
-    hour = F.date_trunc("hour", F.col(time_col)).alias("hour_start")
+    """HyperLogLog++ estimate of distinct values of ``column`` per UTC clock hour of ``ts`` (epoch ms)."""
+    hour = utc_hour_start(ts).alias("hour_start")
     return df.groupBy(hour).agg(F.approx_count_distinct(column, rsd).cast("double").alias(out))

@@ -191,7 +191,6 @@ def approx_sensor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_meters_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct tags reporting per UTC hour."""
     m = read_meter_readings(spark, folder).filter(F.col("timestamp").isNotNull() & F.col("tag").isNotNull())
-    m = m.withColumn("event_time", F.timestamp_millis("timestamp"))
     return windows.distinct_per_hour(m, "tag")
 
 

@@ -118,28 +118,35 @@ class IdleCountProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, self.order)
+        ts = pdf[self.ts].to_numpy(dtype="int64")
+        v = pdf[self.value].to_numpy(dtype="float64")
+        n = len(ts)
         if self.state.exists():
             count, last, reported = self.state.get()
+            before = count + np.arange(n, dtype="float64")          # count before row i
         else:
             count, last, reported = None, None, True
-        old_last = last
-        counts, times = [], []
-        for ts, v in zip(pdf[self.ts].to_numpy(dtype="int64"), pdf[self.value].to_numpy(dtype="float64")):
-            ts = int(ts)
-            if last is not None and ts - last > self.gap and not reported:
-                counts.append(count)
-                times.append(last + self.gap)
-                reported = True
-            count = float(v) if count is None else count + 1.0
-            if last is None or ts > last:
-                last, reported = ts, False
-        if old_last is not None and old_last != last:
-            self.handle.deleteTimer(int(old_last + self.gap))
-        if old_last != last:
-            self.handle.registerTimer(int(last + self.gap))
-        self.state.update((count, last, reported))
-        if counts:
-            yield self._frame(key, counts, times)
+            before = v[0] + np.arange(-1, n - 1, dtype="float64")  # row 0 has no count before it
+        # highest time seen before row i (rows are sorted by time)
+        seen = np.empty(n, dtype="int64")
+        seen[0] = last if last is not None else np.iinfo("int64").min
+        seen[1:] = np.maximum(ts[:-1], seen[0])
+        silent = (seen != np.iinfo("int64").min) & (ts - seen > self.gap)
+        if last is not None and reported:
+            silent &= seen != last  # that silence was already reported by the timer
+        new_count = float(before[-1] + 1.0)
+        new_last = int(ts.max()) if last is None else max(int(last), int(ts.max()))
+        if last is None or new_last > last:
+            new_reported = False
+        else:
+            new_reported = bool(reported) and not silent.any()
+        if last is not None and new_last != last:
+            self.handle.deleteTimer(int(last + self.gap))
+        if last is None or new_last != last:
+            self.handle.registerTimer(int(new_last + self.gap))
+        self.state.update((new_count, new_last, new_reported))
+        if silent.any():
+            yield self._frame(key, before[silent].tolist(), (seen[silent] + self.gap).tolist())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         if not self.state.exists():

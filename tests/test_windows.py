@@ -66,6 +66,6 @@ def test_percentiles_within_rank_error(spark):
 def test_distinct_tags_per_hour(spark):
     rows = [(f"d{i % 50}", "T", f"d{i % 50}.T", 1.0, ms(i), received(i), i) for i in range(3600 * 2)]
     rows.append(("x", "T", None, 1.0, ms(5), received(5), 10 ** 6))
-    df = meters(spark, rows).filter("tag is not null").selectExpr("*", "timestamp_millis(timestamp) as event_time")
+    df = meters(spark, rows).filter("tag is not null")
     got = sorted((str(r["hour_start"]), r["tags"]) for r in windows.distinct_per_hour(df).collect())
     assert [t for _, t in got] == [50.0, 50.0]
