@@ -81,13 +81,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), "value")
 
 
-def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An unbounded stream of text lines from files dropped into ``path``.
-
-    Unlike a socket, a file source is parallel and replayable, so a restarted
-    job resumes exactly where its checkpoint left off.  The column is
-    ``value``, as the socket source names it.
+def read_line_stream(spark: SparkSession, path: str | None = None, max_files_per_trigger: int | None = None,
+                     host: str | None = None, port: int | None = None) -> DataFrame:
+    """An unbounded stream of text lines, in a ``value`` column.
+
+    By default from text files dropped into ``path``: a file source is
+    parallel and replayable, so a restarted job resumes exactly where its
+    checkpoint left off.  With ``host`` and ``port`` it reads from a socket
+    server instead, which is neither parallel nor replayable and suits only
+    trying things out.
     """
+    if host is not None:
+        return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
