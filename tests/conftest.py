@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from meterflow.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from meterflow.session import build_session
+
     s = build_session("local[4]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
