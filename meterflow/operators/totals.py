@@ -16,7 +16,7 @@ from meterflow.operators.ordered import ordered_scan, time_bucket
 
 DEFAULT_SEGMENT_MS = 60_000
 
-RULES = ("reference", "restart")
+RULES = ("add_reading", "restart")
 
 
 def _drop_step(rule: str, v: str):
@@ -25,13 +25,13 @@ def _drop_step(rule: str, v: str):
     Summed over a key, every ``v - previous`` telescopes to the latest reading,
     so a total is ``v + running(step)``:
 
-    * ``reference``: after a drop (``v < previous``, with previous 0 before
+    * ``add_reading``: after a drop (``v < previous``, with previous 0 before
       the first reading) the reading is added once more, so a drop adds ``v``.
     * ``restart``: the first reading sets the total, a rise adds its
       difference, a drop adds the new reading alone; so a drop adds the
       previous reading back.
     """
-    if rule == "reference":
+    if rule == "add_reading":
         def step(cur, prev, has_prev):
             dropped = F.when(has_prev, cur[v] < prev[v]).otherwise(cur[v] < 0)
             return F.when(dropped, cur[v]).otherwise(F.lit(0.0))
@@ -43,12 +43,12 @@ def _drop_step(rule: str, v: str):
     return step
 
 
-def totalize(df: DataFrame, keys: Sequence[str] = ("name",), rule: str = "reference",
+def totalize(df: DataFrame, keys: Sequence[str] = ("name",), rule: str = "add_reading",
              order: Sequence[str] = ("timestamp", "seq"), value: str = "value", ts: str = "timestamp",
              segment_ms: int = DEFAULT_SEGMENT_MS) -> DataFrame:
     """Replace each reading's value with the running total of its key.
 
-    ``rule="reference"``: total and previous start at 0; each reading ``v``
+    ``rule="add_reading"``: total and previous start at 0; each reading ``v``
     adds ``v - previous`` and adds ``v`` once more when ``v < previous``.  A
     meter reset therefore loses the accumulated total (100, 110, 120, 5, 15
     gives 100, 110, 120, 10, 20).

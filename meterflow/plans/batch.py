@@ -70,13 +70,13 @@ def land_meter_readings(spark: SparkSession, folder: str, target: str | None = N
 
 # Totals --------------------------------------------------------------------
 
-def totalized_readings(spark: SparkSession, folder: str, keys=("name",), rule: str = "reference") -> DataFrame:
+def totalized_readings(spark: SparkSession, folder: str, keys=("name",), rule: str = "add_reading") -> DataFrame:
     return totals.totalize(read_meter_readings(spark, folder), keys=keys, rule=rule).select(*READING_COLUMNS)
 
 
 def totalize_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference running total per measurement name."""
-    return totalized_readings(spark, folder, ("name",), "reference")
+    """Running total per measurement name; a drop adds the reading again."""
+    return totalized_readings(spark, folder, ("name",), "add_reading")
 
 
 def totalize_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +85,8 @@ def totalize_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totalize_per_tag(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference running total keyed by tag, one total per device measurement."""
-    return totalized_readings(spark, folder, ("tag",), "reference")
+    """Running total keyed by tag (a drop adds the reading again), one total per device measurement."""
+    return totalized_readings(spark, folder, ("tag",), "add_reading")
 
 
 def meter_reset_events(spark: SparkSession, folder: str) -> DataFrame:

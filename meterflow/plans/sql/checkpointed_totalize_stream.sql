@@ -1,4 +1,4 @@
--- Reference running total per name in delivery order (received_at, then seq).
+-- Running total per name in delivery order, a drop adding the reading again (received_at, then seq).
 WITH kept AS (
     SELECT * FROM meter_readings WHERE "timestamp" IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
 ), prev AS (

@@ -1,4 +1,4 @@
--- The reference running total over readings named exactly FLOW_TOTAL, relabelled FLOW_TOTAL_CUM.
+-- The running total (a drop adds the reading again) over readings named exactly FLOW_TOTAL, relabelled FLOW_TOTAL_CUM.
 WITH kept AS (
     SELECT * FROM meter_readings WHERE "timestamp" IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) AND name = 'FLOW_TOTAL'
 ), prev AS (

@@ -1,4 +1,4 @@
--- Reference running total per name: each reading adds v - previous, and v again after a drop.
+-- Running total per name: each reading adds v - previous, and v again after a drop.
 WITH kept AS (
     SELECT * FROM meter_readings WHERE "timestamp" IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
 ), prev AS (

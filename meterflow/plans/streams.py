@@ -62,7 +62,7 @@ def run_named_analytic(spark: SparkSession, folder: str, analytic: str = "cumula
 
 
 def checkpointed_totalize_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reference running totals per name in delivery order, kept across restarts."""
+    """Running totals per name in delivery order (a drop adds the reading again), kept across restarts."""
     base = run_folder(spark, "checkpointed_totalize_stream")
     q = jobs.totalize_to_table(_stream(spark, folder, "meter_readings", max_files_per_trigger),
                                f"{base}/out", f"{base}/checkpoint")

@@ -58,7 +58,7 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int, fmt: str = "parque
 
 # Totals ----------------------------------------------------------------------
 
-def totalize_stream(readings: DataFrame, keys: Sequence[str] = ("name",), rule: str = "reference",
+def totalize_stream(readings: DataFrame, keys: Sequence[str] = ("name",), rule: str = "add_reading",
                     order: Sequence[str] = ("timestamp", "seq"), value: str = "value",
                     ts: str = "timestamp") -> DataFrame:
     """Running totals on a stream, with per-key state kept between micro-batches.
@@ -95,7 +95,7 @@ class CountingSink(RowSink):
 
 
 def totalize_with_state_table(readings: DataFrame, out: str, checkpoint: str, keys: Sequence[str] = ("name",),
-                              rule: str = "reference", order: Sequence[str] = ("received_at", "seq"),
+                              rule: str = "add_reading", order: Sequence[str] = ("received_at", "seq"),
                               deliver=None, trigger: dict | None = None,
                               segment_rows: int = state_table.DEFAULT_SEGMENT_ROWS):
     """Running totals per key on a stream, spread over many tasks, with state in a table.
@@ -171,16 +171,16 @@ def cumulative_analytic(readings: DataFrame, out: str, checkpoint: str, sink: Ro
         if console_rows:
             rows.show(console_rows, truncate=False)
 
-    return totalize_with_state_table(readings, out, checkpoint, ("name",), "reference", ("timestamp", "seq"),
+    return totalize_with_state_table(readings, out, checkpoint, ("name",), "add_reading", ("timestamp", "seq"),
                                      deliver=deliver, trigger=trigger)
 
 
 def totalize_to_table(readings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """The reference totalizer per name in delivery order (``received_at``, ``seq``).
+    """The totalizer (a drop adds the reading again) per name in delivery order (``received_at``, ``seq``).
 
     Rows are in ``<out>/rows`` and the per-name state in ``<out>/state``.
     """
-    return totalize_with_state_table(readings, out, checkpoint, ("name",), "reference", ("received_at", "seq"),
+    return totalize_with_state_table(readings, out, checkpoint, ("name",), "add_reading", ("received_at", "seq"),
                                      trigger=trigger)
 
 

@@ -44,9 +44,9 @@ class TotalizerProcessor(StatefulProcessor):
     ``reading`` (the raw value) and ``readings`` (the key's count so far).
     """
 
-    def __init__(self, columns: Sequence[str], rule: str = "reference",
+    def __init__(self, columns: Sequence[str], rule: str = "add_reading",
                  order: Sequence[str] = ("timestamp", "seq"), value: str = "value"):
-        if rule not in ("reference", "restart"):
+        if rule not in ("add_reading", "restart"):
             raise ValueError(f"unknown totalizer rule {rule!r}")
         self.columns = list(columns)
         self.rule = rule
@@ -71,7 +71,7 @@ class TotalizerProcessor(StatefulProcessor):
             prev[0] = 0.0
         else:
             prev[0] = previous
-        if self.rule == "reference":
+        if self.rule == "add_reading":
             # previous starts at 0, so a negative first reading is a drop too
             step = np.where(v < prev, v, 0.0)
         else:

@@ -80,7 +80,7 @@ def read_state(spark: SparkSession, path: str, schema: StructType, before: int |
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={versions[-1]}")
 
 
-def totalize_batch(batch: DataFrame, state: DataFrame | None, keys: Sequence[str] = ("name",), rule: str = "reference",
+def totalize_batch(batch: DataFrame, state: DataFrame | None, keys: Sequence[str] = ("name",), rule: str = "add_reading",
                    order: Sequence[str] = ("received_at", "seq"), value: str = "value",
                    segment_us: int = DEFAULT_SEGMENT_US) -> DataFrame:
     """Totals for one micro-batch, continuing from ``state``.

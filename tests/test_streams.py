@@ -19,7 +19,7 @@ def run(q):
 
 
 def loop_totals(rows):
-    """Reference rule per name, rows already in processing order: {seq: total}."""
+    """The add-reading rule per name, rows already in processing order: {seq: total}."""
     state, out = {}, {}
     for r in rows:
         total, prev = state.get(r[1], (0.0, 0.0))

@@ -13,7 +13,7 @@ CASES = {
     "negative_start": [-5, -5, 3],
     "starts_over": [1020, 1040, 1020, 1040],
 }
-REFERENCE = {
+ADD_READING = {
     "reset": [100, 110, 120, 10, 20],
     "reset_to_zero": [100, 0, 10],
     "flat": [7, 7, 7],
@@ -46,8 +46,8 @@ def totals_by_name(spark, rule, segment_ms=60_000):
     return out
 
 
-def test_reference_rule_cases(spark):
-    assert totals_by_name(spark, "reference") == {k: [float(x) for x in v] for k, v in REFERENCE.items()}
+def test_add_reading_rule_cases(spark):
+    assert totals_by_name(spark, "add_reading") == {k: [float(x) for x in v] for k, v in ADD_READING.items()}
 
 
 def test_restart_rule_cases(spark):
@@ -56,7 +56,7 @@ def test_restart_rule_cases(spark):
 
 def test_segments_of_one_millisecond_give_the_same_totals(spark):
     # every reading in its own segment: all carries go through the summary
-    assert totals_by_name(spark, "reference", segment_ms=1) == {k: [float(x) for x in v] for k, v in REFERENCE.items()}
+    assert totals_by_name(spark, "add_reading", segment_ms=1) == {k: [float(x) for x in v] for k, v in ADD_READING.items()}
     assert totals_by_name(spark, "restart", segment_ms=1) == {k: [float(x) for x in v] for k, v in RESTART.items()}
 
 
@@ -77,7 +77,7 @@ def test_unusable_rows_are_dropped_and_ties_break_on_seq(spark):
 def loop_total(values, rule):
     total, prev, out = 0.0, None, []
     for v in values:
-        if rule == "reference":
+        if rule == "add_reading":
             p = 0.0 if prev is None else prev
             total += v - p + (v if v < p else 0.0)
         else:
@@ -89,7 +89,7 @@ def loop_total(values, rule):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.integers(min_value=-50, max_value=200), min_size=1, max_size=40),
-       st.sampled_from(["reference", "restart"]),
+       st.sampled_from(["add_reading", "restart"]),
        st.sampled_from([1, 3_000, 60_000]))
 def test_totals_equal_a_plain_loop(spark, values, rule, segment_ms):
     rows = [("d", "X", "d.X", float(v), ms(i * 1.5), received(i), i) for i, v in enumerate(values)]
