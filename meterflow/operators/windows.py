@@ -88,8 +88,13 @@ def window_percentiles(df: DataFrame, keys: Sequence[str] = ("id",), value: str
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def distinct_per_hour(df: DataFrame, column: str = "tag", rsd: float = 0.01, ts: str = "timestamp",
+def distinct_per_hour(df: DataFrame, column: str = "tag", lg_k: int = 14, ts: str = "timestamp",
                       out: str = "tags") -> DataFrame:
-    """HyperLogLog++ estimate of distinct values of ``column`` per UTC clock hour of ``ts`` (epoch ms)."""
+    """HyperLogLog estimate of distinct values of ``column`` per UTC clock hour of ``ts`` (epoch ms).
+
+    One DataSketches HLL sketch per hour with ``2^lg_k`` buckets (standard
+    error about 0.8% at the default), merged across partitions.
+    """
     hour = utc_hour_start(ts).alias("hour_start")
-    return df.groupBy(hour).agg(F.approx_count_distinct(column, rsd).cast("double").alias(out))
+    sketch = F.hll_sketch_agg(column, lg_k)
+    return df.groupBy(hour).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))

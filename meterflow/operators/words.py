@@ -62,14 +62,15 @@ def top_words(df: DataFrame, n: int = 20, text: str = "value") -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-def approx_distinct_words(df: DataFrame, text: str = "value", rsd: float = 0.007) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct non-empty words.
+def approx_distinct_words(df: DataFrame, text: str = "value", lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct non-empty words.
 
-    ``rsd=0.007`` gives 2^15 registers (a standard error near 0.6%), so the
-    estimate lands within 2% of the exact count with a wide margin, in a
-    fixed-size buffer per partition.
+    A DataSketches HLL sketch with ``2^lg_k`` buckets (standard error about
+    ``1.04 / sqrt(2^lg_k)``, 0.4% at the default) is built per partition and
+    merged; its size is fixed, whatever the number of words.
     """
-    return word_tokens(df, text).agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+    sketch = F.hll_sketch_agg("word", lg_k)
+    return word_tokens(df, text).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_words"))
 
 
 def frequent_words(df: DataFrame, min_share: float = 0.001, candidate_share: float = 0.0008,
