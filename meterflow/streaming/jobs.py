@@ -33,9 +33,47 @@ DEFAULT_DELAY = "5 seconds"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+STATE_PARTITIONS_CONF = "spark.meterflow.statePartitions"
+
+
+class _Writer:
+    """A stream writer whose ``start`` fixes the number of state partitions.
+
+    A stateful stream keeps as many state partitions as
+    ``spark.sql.shuffle.partitions`` says when it first starts, and the
+    checkpoint keeps that number for good; adaptive execution does not
+    coalesce them.  The jobs start with ``spark.meterflow.statePartitions``
+    if set, else the cluster's default parallelism, and leave the session's
+    own setting as it was.
+    """
+
+    def __init__(self, writer, spark: SparkSession):
+        self._w, self._spark = writer, spark
+
+    def __getattr__(self, name):
+        attr = getattr(self._w, name)
+        if not callable(attr):
+            return attr
+
+        def call(*args, **kwargs):
+            out = attr(*args, **kwargs)
+            return _Writer(out, self._spark) if out is self._w or type(out) is type(self._w) else out
+        return call
+
+    def start(self, *args, **kwargs):
+        conf = self._spark.conf
+        n = conf.get(STATE_PARTITIONS_CONF, None) or str(self._spark.sparkContext.defaultParallelism)
+        old = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(n))
+        try:
+            return self._w.start(*args, **kwargs)
+        finally:
+            conf.set("spark.sql.shuffle.partitions", old)
+
+
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"availableNow": True}))
+    return _Writer(w.trigger(**(trigger or {"availableNow": True})), df.sparkSession)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
