@@ -73,11 +73,21 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def read_state(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame | None:
-    """The latest committed state version older than batch ``before`` (any, when None); None if there is none."""
+    """The latest committed state version older than batch ``before`` (any, when None); None if there is none.
+
+    Micro-batch ids follow each other, so the version of batch ``before - 1``
+    is tried first; the folder is listed only when it is missing.
+    """
+    base = path.rstrip("/")
+    if before is not None and before > 0:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{base}/batch_id={before - 1}/_SUCCESS")
+        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            return spark.read.schema(schema).parquet(f"{base}/batch_id={before - 1}")
     versions = [v for v in committed_versions(spark, path) if before is None or v < before]
     if not versions:
         return None
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{base}/batch_id={versions[-1]}")
 
 
 def totalize_batch(batch: DataFrame, state: DataFrame | None, keys: Sequence[str] = ("name",), rule: str = "add_reading",
