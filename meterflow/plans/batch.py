@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.functions import is_usable, reading_line
 from meterflow.operators import quality, totals, windows, words
 from meterflow.operators.cleaning import clean_readings, dedupe_readings, land_readings
+from meterflow.sinks.outputs import read_snapshot, write_snapshot
 from meterflow.sources import (
     read_counter_readings,
     read_meter_readings,
@@ -50,21 +51,21 @@ def landed_meter_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_meter_readings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write deduplicated, usable readings to a table partitioned by UTC event day.
-
-    Partitions are overwritten dynamically, so a rerun replaces the days it
-    touches and never adds a second copy.  The rows keep the spread of the
-    deduplicating aggregate, so a busy day is written by many tasks, each
-    sorting its rows by day first, rather than by one.  Returns the written
-    table.
+    """Write deduplicated, usable readings as a table partitioned by UTC event day.
+
+    Each run writes a complete new snapshot of the table under ``target``
+    (see ``sinks.write_snapshot``) and the table reads as its newest
+    snapshot, so a rerun replaces every day it covers and never adds a second
+    copy, and nothing written before is deleted.  The rows keep the spread of
+    the deduplicating aggregate, so a busy day is written by many tasks, each
+    sorting its rows by day first, rather than by one.  Returns the table.
     """
     from meterflow.session import run_folder
 
     target = target or run_folder(spark, "landed_meter_readings")
     rows = landed_meter_readings(spark, folder)
-    (rows.sortWithinPartitions("day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
-    back = spark.read.parquet(target)
+    write_snapshot(rows.sortWithinPartitions("day"), target, partition_by=["day"])
+    back = read_snapshot(spark, target)
     return back.select("device_id", "name", "tag", "value", "timestamp", "received_at", "seq", "day")
 
 
@@ -158,19 +159,19 @@ def sensor_window_stats(spark: SparkSession, folder: str, target: str | None = N
                         console_rows: int = 20) -> DataFrame:
     """The sensor job: 15 s minima, with 15 s averages and 5 s lows and highs written alongside.
 
-    The cleaned readings are read once per output; the averages go to
-    ``<target>/window_avg`` and the lows and highs to ``<target>/window_min_max``
-    as Parquet, the minima are printed and returned.
+    The averages go to ``<target>/window_avg``, the lows and highs to
+    ``<target>/window_min_max`` and the minima to ``<target>/window_min``, each
+    as a new snapshot (``sinks.write_snapshot``); the minima are printed and
+    returned.
     """
     from meterflow.session import run_folder
 
     target = target or run_folder(spark, "sensor_window_stats")
     clean = _clean_sensors(spark, folder)
-    windows.window_avg(clean, size="15 seconds").write.mode("overwrite").parquet(f"{target}/window_avg")
-    windows.window_min_max(clean, size="5 seconds").write.mode("overwrite").parquet(f"{target}/window_min_max")
-    minima = windows.window_min(clean, size="15 seconds")
-    minima.write.mode("overwrite").parquet(f"{target}/window_min")
-    result = spark.read.parquet(f"{target}/window_min")
+    write_snapshot(windows.window_avg(clean, size="15 seconds"), f"{target}/window_avg")
+    write_snapshot(windows.window_min_max(clean, size="5 seconds"), f"{target}/window_min_max")
+    write_snapshot(windows.window_min(clean, size="15 seconds"), f"{target}/window_min")
+    result = read_snapshot(spark, f"{target}/window_min")
     if console_rows:
         result.show(console_rows, truncate=False)
     return result
@@ -249,22 +250,17 @@ def ingest_meter_messages(spark: SparkSession, folder: str, target: str | None =
     """Validate gateway messages; write readings to ``<target>/readings`` and the rest to ``<target>/quarantine``.
 
     The payloads are parsed once: the parsed messages are checkpointed to
-    the shared checkpoint folder and both tables are written from there.
-    Returns the readings table.
+    the shared checkpoint folder and both tables are written from there, each
+    as a new snapshot.  Returns the readings table.
     """
     from meterflow.session import checkpoint_root, run_folder
 
     checkpoint_root(spark)
     target = target or run_folder(spark, "ingest_meter_messages")
     parsed = parse_messages(read_reading_messages(spark, folder)).checkpoint(eager=True)
-    valid_readings(parsed).write.mode("overwrite").parquet(f"{target}/readings")
-    quarantined(parsed).write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/readings")
-
-
-def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The gateway messages that fail validation, whole, with a reason."""
-    return quarantined(parse_messages(read_reading_messages(spark, folder)))
+    write_snapshot(valid_readings(parsed), f"{target}/readings")
+    write_snapshot(quarantined(parsed), f"{target}/quarantine")
+    return read_snapshot(spark, f"{target}/readings")
 
 
 # Words ---------------------------------------------------------------------

@@ -90,6 +90,38 @@ def deliver_rows(df: DataFrame, sink: RowSink, epoch_id: int = 0) -> None:
     df.foreachPartition(run)
 
 
+def write_snapshot(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new snapshot of the table at ``target`` and return its folder.
+
+    Each run adds ``<target>/snapshot=<epoch ms>-<id>`` and never overwrites
+    or removes anything; ``read_snapshot`` reads the newest committed one.  A
+    rerun on the same input therefore leaves the same table, and a failed run
+    leaves the previous snapshot in place.
+    """
+    import time
+    import uuid
+
+    path = f"{target.rstrip('/')}/snapshot={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return path
+
+
+def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
+    """The newest committed snapshot written by ``write_snapshot`` under ``target``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root)
+                   if st.getPath().getName().startswith("snapshot=")
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    if not names:
+        raise FileNotFoundError(f"no committed snapshot under {target}")
+    return spark.read.parquet(f"{target.rstrip('/')}/{names[-1]}")
+
+
 def write_lines(df: DataFrame, path: str, line: str = "line", max_records_per_file: int | None = None) -> None:
     """Write one text line per row (UTF-8) into ``path``, adding files to it.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_equal, spark_rows
 from meterflow.plans import batch, streams
+from meterflow.sinks.outputs import read_snapshot
 
 
 def test_landing_twice_leaves_the_same_table(spark, data_root, scratch):
@@ -15,24 +16,26 @@ def test_landing_twice_leaves_the_same_table(spark, data_root, scratch):
     second = batch.land_meter_readings(spark, folder, target)
     assert rows_equal(first, spark_rows(second))[0]
     assert second.groupBy("seq").count().filter("count > 1").count() == 0
-    days = {r["day"] for r in second.select("day").distinct().collect()}
-    assert {d.name.split("=", 1)[1] for d in os.scandir(target) if d.name.startswith("day=")} == {str(d) for d in days}
+    snapshots = sorted(d.path for d in os.scandir(target) if d.name.startswith("snapshot="))
+    assert len(snapshots) == 2
+    days = {str(r["day"]) for r in second.select("day").distinct().collect()}
+    assert {d.name.split("=", 1)[1] for d in os.scandir(snapshots[-1]) if d.name.startswith("day=")} == days
 
 
 def test_sensor_job_writes_its_side_tables(spark, data_root, scratch):
     folder, target = f"{data_root}/sf0.01", os.path.join(scratch, "sensor")
     minima = batch.sensor_window_stats(spark, folder, target, console_rows=0)
     assert rows_equal(spark_rows(minima), spark_rows(batch.window_min(spark, folder)))[0]
-    avg = spark.read.parquet(f"{target}/window_avg")
+    avg = read_snapshot(spark, f"{target}/window_avg")
     assert rows_equal(spark_rows(avg), spark_rows(batch.window_avg(spark, folder).select(*avg.columns)))[0]
-    mm = spark.read.parquet(f"{target}/window_min_max")
+    mm = read_snapshot(spark, f"{target}/window_min_max")
     assert rows_equal(spark_rows(mm), spark_rows(batch.window_min_max(spark, folder).select(*mm.columns)))[0]
 
 
 def test_ingest_writes_readings_and_quarantine(spark, data_root, scratch):
     folder, target = f"{data_root}/odd", os.path.join(scratch, "ingest")
     readings = batch.ingest_meter_messages(spark, folder, target)
-    bad = spark.read.parquet(f"{target}/quarantine")
+    bad = read_snapshot(spark, f"{target}/quarantine")
     total = spark.read.parquet(f"{folder}/reading_messages.parquet").count()
     assert readings.count() + bad.count() == total
     assert readings.join(bad, "msg_id").count() == 0
