@@ -51,14 +51,18 @@ def dedupe_readings(df: DataFrame, same: Sequence[str] = ("device_id", "name", "
     """One row per set of repeated deliveries, the one with the lowest ``keep_by``.
 
     Rows are copies when all ``same`` columns are equal, null equal to null and
-    NaN equal to NaN (grouping compares them so).  The aggregate keeps the
-    minimum of a struct led by ``keep_by``; it combines map-side, so a huge set
-    of copies is reduced before the shuffle.
+    NaN equal to NaN (grouping compares them so).  Every other column, and
+    every floating-point key (whose grouping value Spark normalises), is taken
+    from the kept row with ``min_by``; those buffers are fixed-width, so the
+    aggregate is a hash aggregate that combines map-side, and a huge set of
+    copies is reduced before the shuffle.
     """
-    cols = df.columns
-    rest = [c for c in cols if c != keep_by]
-    best = F.min(F.struct(F.col(keep_by), *[F.col(c) for c in rest])).alias("_best")
-    return df.groupBy(*same).agg(best).select(*[F.col(f"_best.{c}").alias(c) for c in cols])
+    types = dict(df.dtypes)
+    keys = [c for c in same if types[c] not in ("double", "float")]
+    groups = [F.col(c) if c in keys else F.col(c).alias(f"_group_{c}") for c in same]
+    aggs = [F.min(keep_by).alias(keep_by)]
+    aggs += [F.min_by(c, F.col(keep_by)).alias(c) for c in df.columns if c not in keys and c != keep_by]
+    return df.groupBy(*groups).agg(*aggs).select(*df.columns)
 
 
 def land_readings(df: DataFrame) -> DataFrame:
