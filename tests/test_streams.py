@@ -163,3 +163,32 @@ def test_ingest_stream_survives_restart(spark, scratch):
     good = [r["msg_id"] for r in KeyedLog(f"{out}/readings", ["msg_id"]).view(spark).collect()]
     bad = [r["msg_id"] for r in KeyedLog(f"{out}/quarantine", ["msg_id"]).view(spark).collect()]
     assert sorted(good) == sorted(VALID) and Counter(good + bad) == Counter(PAYLOADS.keys())
+
+
+def test_window_stream_restart_emits_each_window_once(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    files = [[(1, 10.0), (16, 20.0)], [(28, 30.0)], [(2, 5.0)], [(3, 1.0), (17, 2.0)], [(50, 40.0)]]
+    n = iter(range(100))
+    parts = [[("a", ms(t), v, received(0), next(n)) for t, v in f] for f in files]
+    write_parts(src, "sensor_readings", parts[:3], schemas.SENSOR_READINGS)
+    run(jobs.windowed_to_table(stream(spark, src, "sensor_readings"), windows.window_min, out, ckpt,
+                               "temperature", size="15 seconds"))
+    write_parts(src, "sensor_readings", parts[3:], schemas.SENSOR_READINGS)
+    run(jobs.windowed_to_table(stream(spark, src, "sensor_readings"), windows.window_min, out, ckpt,
+                               "temperature", size="15 seconds"))
+    got = sorted((r["window_end"] - ms(0), r["min_temperature"]) for r in spark.read.parquet(out).collect())
+    assert got == [(15000, 5.0), (30000, 2.0)]
+
+
+def test_idle_count_stream_timers_survive_restart(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    parts = [[("m", 5.0, ms(0), received(0), 1), ("m", 9.0, ms(10), received(10), 2)],
+             [("m", 1.0, ms(70), received(70), 3)],
+             [("m", 7.0, ms(200), received(200), 4)],
+             [("z", 1.0, ms(270), received(270), 5)]]
+    write_parts(src, "counter_readings", parts[:2], schemas.COUNTER_READINGS)
+    run(jobs.idle_count_stream(stream(spark, src, "counter_readings"), out, ckpt))
+    write_parts(src, "counter_readings", parts[2:], schemas.COUNTER_READINGS)
+    run(jobs.idle_count_stream(stream(spark, src, "counter_readings"), out, ckpt))
+    got = sorted((r["name"], r["count"], r["report_time"] - ms(0)) for r in spark.read.parquet(out).collect())
+    assert [g for g in got if g[0] == "m"] == [("m", 7.0, 130000), ("m", 8.0, 260000)]
