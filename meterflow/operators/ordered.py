@@ -37,22 +37,56 @@ _K = "_scan_key"
 _B = "_scan_bucket"
 
 
+DEFAULT_SEGMENT_ROWS = 1_000_000
+
+
+def _as_long(df: DataFrame, c: str) -> Column:
+    t = dict(df.dtypes)[c]
+    return F.unix_micros(F.col(c)) if t.startswith("timestamp") else F.col(c).cast("long")
+
+
+def adaptive_buckets(df: DataFrame, keys: Sequence[str], order_col: str,
+                     segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """``df`` with the scan key and a bucket sized per key to about ``segment_rows`` rows.
+
+    Per key, one aggregate (combined map-side) gives the first and last
+    position on ``order_col`` and the row count; the bucket width is the
+    key's span times ``segment_rows`` over its count.  A key with fewer rows
+    than that is one segment; a hot key is cut into pieces of about
+    ``segment_rows``, assuming a steady rate over its span.  The statistics
+    have one row per key and are joined back; adaptive execution broadcasts
+    them when small and splits a skewed key otherwise.
+    """
+    t = _as_long(df, order_col)
+    x = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn("_pos", t)
+    stats = x.groupBy(_K).agg(F.min("_pos").alias("_p0"), F.max("_pos").alias("_p1"),
+                              F.count(F.lit(1)).alias("_pn"))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_p1") - F.col("_p0") + 1) * F.lit(segment_rows) / F.col("_pn")))
+    stats = stats.select(_K, "_p0", width.cast("long").alias("_pw"))
+    y = x.join(stats, _K)
+    bucket = F.floor((F.col("_pos") - F.col("_p0")) / F.col("_pw")).cast("long")
+    return y.withColumn(_B, bucket).drop("_pos", "_p0", "_pw")
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None = None,
     values: Sequence[str] = (),
     step: Step | None = None,
     with_next: bool = False,
     step_uses_prev: bool = True,
+    segment_rows: int = DEFAULT_SEGMENT_ROWS,
 ) -> DataFrame:
     """Attach previous/next values and a running sum per key, in ``order``.
 
     ``keys``: the scan restarts for each distinct combination; a null is a key
     of its own.  ``order``: columns that order rows within a key; rows that tie
     on all of them must be interchangeable.  ``bucket``: a non-decreasing
-    function of ``order`` that cuts a key into segments.
+    function of ``order`` that cuts a key into segments; when None, segments
+    are sized per key to about ``segment_rows`` rows on the first order
+    column (see ``adaptive_buckets``).
 
     Adds ``prev_<c>`` for every ``c`` in ``values`` and ``has_prev``; with
     ``with_next``, ``next_<c>`` and ``has_next``.  With ``step``, a function
@@ -63,7 +97,11 @@ def ordered_scan(
     summary then needs no order and is a map-side-combined aggregate.
     """
     values = list(values)
-    x = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn(_B, bucket)
+    if bucket is None:
+        keyed = adaptive_buckets(df, keys, order[0], segment_rows)
+    else:
+        keyed = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn(_B, bucket)
+    x = keyed
     w = Window.partitionBy(_K, _B).orderBy(*order)
     x = x.withColumn("_rn", F.row_number().over(w))
     for c in values:
@@ -88,7 +126,7 @@ def ordered_scan(
     else:
         # Order-free summary straight from the input rows: it combines
         # map-side, so only one row per segment and partition is shuffled.
-        raw = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn(_B, bucket)
+        raw = keyed
         o = F.struct(*order)
         aggs = [F.count(F.lit(1)).alias("_n")]
         for c in values:

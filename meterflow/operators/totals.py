@@ -1,7 +1,9 @@
 """Running totals, drops, consumption and idle reports per meter.
 
 All of them are ordered scans per key (see ``ordered``): rows are cut into
-segments of ``segment_ms`` of event time, so no task holds a whole meter.
+segments, so no task holds a whole meter.  By default a key's segments are
+sized to about a million rows from its own row count and time span; pass
+``segment_ms`` for fixed segments of event time instead.
 """
 
 from __future__ import annotations
@@ -14,11 +16,16 @@ from pyspark.sql import functions as F
 from meterflow.functions import is_usable, utc_day
 from meterflow.operators.ordered import ordered_scan, time_bucket
 
-DEFAULT_SEGMENT_MS = 60_000
+DEFAULT_SEGMENT_MS = None
 
 RULES = ("add_reading", "restart")
 
 
+def _bucket(ts: str, segment_ms: int | None):
+    """Fixed event-time segments when ``segment_ms`` is given, else sized per key."""
+    return None if segment_ms is None else time_bucket(ts, segment_ms)
+
+
 def _drop_step(rule: str, v: str):
     """The part of a reading's contribution that does not telescope.
 
@@ -45,7 +52,7 @@ def _drop_step(rule: str, v: str):
 
 def totalize(df: DataFrame, keys: Sequence[str] = ("name",), rule: str = "add_reading",
              order: Sequence[str] = ("timestamp", "seq"), value: str = "value", ts: str = "timestamp",
-             segment_ms: int = DEFAULT_SEGMENT_MS) -> DataFrame:
+             segment_ms: int | None = DEFAULT_SEGMENT_MS) -> DataFrame:
     """Replace each reading's value with the running total of its key.
 
     ``rule="add_reading"``: total and previous start at 0; each reading ``v``
@@ -60,7 +67,7 @@ def totalize(df: DataFrame, keys: Sequence[str] = ("name",), rule: str = "add_re
     other columns pass through unchanged.
     """
     clean = df.filter(is_usable(value, ts))
-    scanned = ordered_scan(clean, keys, order, time_bucket(ts, segment_ms), values=[value],
+    scanned = ordered_scan(clean, keys, order, _bucket(ts, segment_ms), values=[value],
                            step=_drop_step(rule, value))
     cols = [F.col(c) for c in df.columns if c != value]
     at = df.columns.index(value)
@@ -69,27 +76,27 @@ def totalize(df: DataFrame, keys: Sequence[str] = ("name",), rule: str = "add_re
 
 
 def drops(df: DataFrame, keys: Sequence[str] = ("tag",), order: Sequence[str] = ("timestamp", "seq"),
-          value: str = "value", ts: str = "timestamp", segment_ms: int = DEFAULT_SEGMENT_MS) -> DataFrame:
+          value: str = "value", ts: str = "timestamp", segment_ms: int | None = DEFAULT_SEGMENT_MS) -> DataFrame:
     """Readings strictly lower than the previous reading of the same key.
 
     These are resets, glitches and negative readings: exactly the rows where
     the two totalizer rules add different amounts.  Adds ``previous_value``.
     """
     clean = df.filter(is_usable(value, ts))
-    scanned = ordered_scan(clean, keys, order, time_bucket(ts, segment_ms), values=[value])
+    scanned = ordered_scan(clean, keys, order, _bucket(ts, segment_ms), values=[value])
     return (scanned.filter(F.col("has_prev") & (F.col(value) < F.col(f"prev_{value}")))
             .withColumnRenamed(f"prev_{value}", f"previous_{value}").drop("has_prev"))
 
 
 def rises(df: DataFrame, threshold: float, keys: Sequence[str] = ("id",), order: Sequence[str] = ("timestamp", "seq"),
-          value: str = "temperature", ts: str = "timestamp", segment_ms: int = DEFAULT_SEGMENT_MS) -> DataFrame:
+          value: str = "temperature", ts: str = "timestamp", segment_ms: int | None = DEFAULT_SEGMENT_MS) -> DataFrame:
     """Readings that exceed the previous reading of the same key by more than ``threshold``.
 
     Adds ``previous_<value>`` and ``rise``.  Falls, and rises of exactly the
     threshold, give nothing; the first reading of a key never alerts.
     """
     clean = df.filter(is_usable(value, ts))
-    scanned = ordered_scan(clean, keys, order, time_bucket(ts, segment_ms), values=[value])
+    scanned = ordered_scan(clean, keys, order, _bucket(ts, segment_ms), values=[value])
     rise = F.col(value) - F.col(f"prev_{value}")
     return (scanned.filter(F.col("has_prev") & (rise > F.lit(threshold)))
             .withColumn("rise", rise)
@@ -97,7 +104,7 @@ def rises(df: DataFrame, threshold: float, keys: Sequence[str] = ("id",), order:
 
 
 def daily_consumption(df: DataFrame, keys: Sequence[str] = ("tag",), order: Sequence[str] = ("timestamp", "seq"),
-                      value: str = "value", ts: str = "timestamp", segment_ms: int = DEFAULT_SEGMENT_MS) -> DataFrame:
+                      value: str = "value", ts: str = "timestamp", segment_ms: int | None = DEFAULT_SEGMENT_MS) -> DataFrame:
     """Consumption per key and UTC day, counting across resets.
 
     Each reading's increment is 0 for the key's first reading, ``v - previous``
@@ -106,7 +113,7 @@ def daily_consumption(df: DataFrame, keys: Sequence[str] = ("tag",), order: Sequ
     per-day sums combine map-side before their shuffle.
     """
     clean = df.filter(is_usable(value, ts))
-    scanned = ordered_scan(clean, keys, order, time_bucket(ts, segment_ms), values=[value])
+    scanned = ordered_scan(clean, keys, order, _bucket(ts, segment_ms), values=[value])
     v, p = F.col(value), F.col(f"prev_{value}")
     inc = F.when(~F.col("has_prev"), F.lit(0.0)).when(v >= p, v - p).otherwise(v)
     return (scanned.withColumn("day", utc_day(ts))
@@ -116,7 +123,7 @@ def daily_consumption(df: DataFrame, keys: Sequence[str] = ("tag",), order: Sequ
 
 def idle_reports(df: DataFrame, keys: Sequence[str] = ("name",), gap_ms: int = 60_000,
                  order: Sequence[str] = ("timestamp", "seq"), value: str = "value", ts: str = "timestamp",
-                 segment_ms: int = DEFAULT_SEGMENT_MS) -> DataFrame:
+                 segment_ms: int | None = DEFAULT_SEGMENT_MS) -> DataFrame:
     """A running count per key, reported whenever the key falls silent.
 
     The count starts at the first row's value and each later row adds 1; it is
@@ -130,7 +137,7 @@ def idle_reports(df: DataFrame, keys: Sequence[str] = ("name",), gap_ms: int = 6
     def step(cur, prev, has_prev):
         return F.when(has_prev, F.lit(1.0)).otherwise(cur[value])
 
-    scanned = ordered_scan(clean, keys, order, time_bucket(ts, segment_ms), values=[ts, value], step=step,
+    scanned = ordered_scan(clean, keys, order, _bucket(ts, segment_ms), values=[ts, value], step=step,
                            with_next=True, step_uses_prev=False)
     silent = ~F.col("has_next") | ((F.col(f"next_{ts}") - F.col(ts)) > F.lit(gap_ms))
     return scanned.filter(silent).select(

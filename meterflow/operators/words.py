@@ -37,15 +37,17 @@ def word_count(df: DataFrame, text: str = "value", keep_empty: bool = False) ->
 
 
 def running_word_count(df: DataFrame, line_id: str = "line_id", text: str = "value",
-                       segment_lines: int = DEFAULT_SEGMENT_LINES) -> DataFrame:
+                       segment_lines: int | None = DEFAULT_SEGMENT_LINES) -> DataFrame:
     """Every occurrence of a non-empty word with the word's count so far.
 
     Occurrences are ordered by line, then position.  Frequent words are cut
-    into segments of ``segment_lines`` lines, so no task holds every occurrence
-    of a word (see ``ordered.ordered_scan``).
+    into segments of ``segment_lines`` lines, so no task holds every
+    occurrence of a word (see ``ordered.ordered_scan``).  Fixed line ranges
+    need no statistics pass, which would tokenize every line once more;
+    with ``segment_lines=None`` segments are sized per word instead.
     """
     toks = tokenize_lines(df, line_id, text).filter(F.col("word") != "")
-    bucket = F.floor(F.col(line_id) / F.lit(segment_lines)).cast("long")
+    bucket = None if segment_lines is None else F.floor(F.col(line_id) / F.lit(segment_lines)).cast("long")
     scanned = ordered_scan(toks, ["word"], [line_id, "position"], bucket,
                            step=lambda cur, prev, has_prev: F.lit(1).cast("long"), step_uses_prev=False)
     return scanned.select(line_id, "position", "word", F.col("running").alias("count"))

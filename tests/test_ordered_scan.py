@@ -22,11 +22,13 @@ def random_rows(seed, n, keys=("a", "b", None)):
 
 
 @settings(max_examples=12, deadline=None)
-@given(st.integers(0, 10 ** 6), st.integers(1, 60), st.sampled_from([1, 250, 1000, 10_000]))
+@given(st.integers(0, 10 ** 6), st.integers(1, 60), st.sampled_from([None, 1, 250, 1000, 10_000]))
 def test_prev_next_and_running_match_brute_force(spark, seed, n, width):
     rows = random_rows(seed, n)
     df = spark.createDataFrame(rows, "k string, v double, t long, seq long")
-    out = ordered_scan(df, ["k"], ["t", "seq"], time_bucket("t", width), values=["v"],
+    # width None: segments sized per key to about three rows
+    bucket = None if width is None else time_bucket("t", width)
+    out = ordered_scan(df, ["k"], ["t", "seq"], bucket, values=["v"], segment_rows=3,
                        step=lambda cur, prev, has_prev: cur["v"] * 2 + (F.coalesce(prev["v"], F.lit(0.0))),
                        with_next=True).collect()
     by_key = {}
