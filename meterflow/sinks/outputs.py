@@ -153,22 +153,71 @@ class KeyedLog:
         (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("append").partitionBy("batch_id").parquet(self.path))
 
+    def _compacted(self) -> str:
+        return f"{self.path}.compacted"
+
+    def _log(self, spark: SparkSession) -> DataFrame | None:
+        """The rows to resolve: the newest compaction plus the batches written after it."""
+        jvm = spark.sparkContext._jvm
+        fs_path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        comp_root = fs_path(self._compacted())
+        fs = comp_root.getFileSystem(conf)
+        through, base = -1, None
+        if fs.exists(comp_root):
+            done = sorted((int(st.getPath().getName().split("=", 1)[1]), st.getPath().toString())
+                          for st in fs.listStatus(comp_root)
+                          if st.getPath().getName().startswith("through=")
+                          and fs.exists(fs_path(st.getPath(), "_SUCCESS")))
+            if done:
+                through, snap = done[-1]
+                base = spark.read.parquet(snap)
+        if not _has_data(spark, self.path):
+            return base
+        if base is None:
+            return spark.read.parquet(self.path)
+        newer = [st.getPath().toString() for st in fs.listStatus(fs_path(self.path))
+                 if st.getPath().getName().startswith("batch_id=")
+                 and int(st.getPath().getName().split("=", 1)[1]) > through]
+        if not newer:
+            return base
+        rest = spark.read.option("basePath", self.path).parquet(*newer)
+        return base.unionByName(rest.select(*base.columns))
+
     def view(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame:
         """One row per key: the row of the highest batch id.
 
-        A log that nothing was written to yet reads as empty when the log was
-        given a ``schema``.
+        Reads the newest compaction (see ``compact``) and only the batches
+        written after it.  A log that nothing was written to yet reads as
+        empty when the log was given a ``schema``.
         """
-        if self.schema is not None and not _has_data(spark, self.path):
+        log = self._log(spark)
+        if log is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"nothing written to {self.path} yet")
             log = spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(0).cast("long"))
-        else:
-            log = spark.read.parquet(self.path)
         cols = list(columns) if columns else [c for c in log.columns if c != "batch_id"]
         rest = [c for c in cols if c not in self.keys]
         latest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("batch_id")).alias("_row")
         out = log.groupBy(*self.keys).agg(latest)
         return out.select(*[F.col(k) for k in self.keys], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*cols)
 
+    def compact(self, spark: SparkSession) -> str:
+        """Write the current view, with its batch ids, as ``<path>.compacted/through=<last batch id>``.
+
+        Later views start from it and read only newer batches.  Nothing is
+        removed; the batch folders stay as the history of the log.
+        """
+        log = self._log(spark)
+        if log is None:
+            raise FileNotFoundError(f"nothing written to {self.path} yet")
+        through = log.agg(F.max("batch_id")).first()[0]
+        rest = [c for c in log.columns if c not in self.keys]
+        latest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("batch_id")).alias("_row")
+        current = log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+        target = f"{self._compacted()}/through={int(through)}"
+        current.write.mode("errorifexists").parquet(target)
+        return target
 
 def _has_data(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm

@@ -57,3 +57,15 @@ def test_callback_sink_hooks(spark):
 def test_console_prints_batch(spark, capsys):
     console(spark.createDataFrame([("hello", 1)], "w string, n long"))
     assert "hello" in capsys.readouterr().out
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    log = KeyedLog(os.path.join(scratch, "log"), ["k"])
+    log.append(spark.createDataFrame([("x", 1), ("y", 2)], "k string, v long"), 0)
+    log.append(spark.createDataFrame([("x", 5)], "k string, v long"), 1)
+    log.compact(spark)
+    log.append(spark.createDataFrame([("y", 7), ("z", 3)], "k string, v long"), 2)
+    log.append(spark.createDataFrame([("y", 7), ("z", 3)], "k string, v long"), 2)
+    assert sorted(map(tuple, log.view(spark).collect())) == [("x", 5), ("y", 7), ("z", 3)]
+    log.compact(spark)
+    assert sorted(map(tuple, log.view(spark).collect())) == [("x", 5), ("y", 7), ("z", 3)]
