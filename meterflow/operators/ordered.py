@@ -14,9 +14,9 @@ time):
 3. a window over the summary per key carries the last value of the previous
    segment, the first value of the next one and the sum of all earlier
    segments;
-4. the summary is joined back on ``(key, bucket)``.  The row side is already
-   hash-partitioned on those columns, so only the summary moves; adaptive
-   execution broadcasts it when it is small.
+4. the summary is joined back on ``(key, bucket)`` with a sort-merge join.
+   The row side is already hash-partitioned and sorted on those columns by
+   the window, so only the summary moves.
 
 The largest task holds one segment, whose size is bounded by the bucket width
 and the data rate, not by the size of the key.  The summary has one row per
@@ -158,7 +158,10 @@ def ordered_scan(
         s = s.withColumn("_carry", F.coalesce(before, F.lit(0)))
         keep += ["_fc", "_carry"]
 
-    y = x.join(s.select(*keep), on=[_K, _B], how="inner")
+    # Sort-merge join: the rows are already hash-partitioned and sorted on
+    # (key, segment) by the window, so only the summary is shuffled; a
+    # broadcast would have to ship one side through the driver.
+    y = x.join(s.select(*keep).hint("merge"), on=[_K, _B], how="inner")
     is_first = F.col("_rn") == 1
     out = [F.col(c) for c in df.columns]
     for c in values:
