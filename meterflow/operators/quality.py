@@ -38,7 +38,8 @@ def late_readings(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts: str = "ti
     x = x.withColumn("_local", F.max(ts).over(w))
     summary = _earlier_max(x.groupBy("_seg").agg(F.max(ts).alias("_segmax")))
     seen = F.greatest(F.col("_local"), F.col("_before"))
-    y = x.join(summary, "_seg").withColumn("_seen", seen)
+    # the rows are already partitioned and sorted on _seg by the window
+    y = x.join(summary.hint("merge"), "_seg").withColumn("_seen", seen)
     mark = F.col("_seen") - F.lit(delay_ms)
     if window_ms is None:
         late = y.filter(F.col("_seen").isNotNull() & (F.col(ts) <= mark))
