@@ -59,3 +59,19 @@ def test_console_job_keeps_what_the_feeds_produced(spark, data_root):
     mark = t.filter(usable).agg(F.max("timestamp")).first()[0] - 5000
     closed = batch.window_min(spark, folder).filter(F.col("window_end") <= mark)
     assert len(by_job["window_min"]) == closed.count()
+
+
+def test_unknown_analytic_is_refused(spark, data_root):
+    import pytest
+
+    with pytest.raises(ValueError, match="unknown analytic"):
+        streams.run_named_analytic(spark, f"{data_root}/sf0.001", analytic="average")
+
+
+def test_named_analytic_keeps_only_its_input_name(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = streams.run_named_analytic(spark, folder)
+    assert {r["name"] for r in rows.select("name").distinct().collect()} <= {"FLOW_TOTAL_CUM"}
+    src = spark.read.parquet(f"{folder}/meter_readings.parquet")
+    usable = F.col("timestamp").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value")
+    assert rows.count() == src.filter(usable & (F.col("name") == "FLOW_TOTAL")).count()
