@@ -177,11 +177,17 @@ def console_sink(spark: SparkSession, folder: str, num_rows: int = 20) -> DataFr
     minima = windows.window_min(sensors)
     text = _stream(spark, folder, "text_lines")
     counts = text.select(F.explode(words("value")).alias("word")).groupBy("word").count()
-    results = []
+    started = []
     for name, df, mode, keys in (("totals", meters, "append", None), ("snapshots", snaps, "append", None),
                                  ("window_min", minima, "append", None), ("word_count", counts, "update", ["word"])):
         base = run_folder(spark, f"console_sink-{name}")
-        _run(jobs.print_and_keep(df, name, f"{base}/out", f"{base}/checkpoint", mode, keys, num_rows))
+        q = jobs.print_and_keep(df, name, f"{base}/out", f"{base}/checkpoint", mode, keys, num_rows)
+        started.append((name, df, keys, base, q))
+    # the four feeds run side by side; wait for all of them
+    for *_, q in started:
+        _run(q)
+    results = []
+    for name, df, keys, base, _ in started:
         if keys:
             kept = KeyedLog(f"{base}/out", keys).view(spark, df.columns)
             results.append(kept.select(F.lit(name).alias("job"), F.to_json(F.struct(*df.columns)).alias("row")))
