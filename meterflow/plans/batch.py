@@ -123,9 +123,16 @@ def _clean_sensors(spark, folder):
     return clean_readings(read_sensor_readings(spark, folder), value="temperature")
 
 
-def counter_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per counter and 60 s window: lowest reading labelled CUMULATIVE, window end, rows."""
-    return windows.counter_snapshot(_clean_counters(spark, folder), keys=("name",))
+def counter_snapshot_job(spark: SparkSession, folder: str, console_rows: int = 20) -> DataFrame:
+    """Per counter and 60 s window: lowest reading labelled CUMULATIVE, window end, rows.
+
+    Shows the first ``console_rows`` snapshots on the console (0 for none)
+    and returns all of them.
+    """
+    snaps = windows.counter_snapshot(_clean_counters(spark, folder), keys=("name",))
+    if console_rows:
+        snaps.show(console_rows, truncate=False)
+    return snaps
 
 
 def tagged_counter_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +142,7 @@ def tagged_counter_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_idle_count(spark: SparkSession, folder: str) -> DataFrame:
     """60 s counter snapshots, then a count reported when a counter's snapshots stop."""
-    snaps = counter_snapshot_job(spark, folder).select(
+    snaps = counter_snapshot_job(spark, folder, console_rows=0).select(
         "name", "value", F.col("window_end").alias("timestamp"))
     return totals.idle_reports(snaps, keys=("name",), gap_ms=60_000, order=("timestamp",))
 
@@ -270,9 +277,16 @@ def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 # Words ---------------------------------------------------------------------
 
-def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Occurrences of every token over all lines, the empty token included."""
-    return words.word_count(read_text_lines(spark, folder), keep_empty=True)
+def batch_word_count(spark: SparkSession, folder: str, console_rows: int = 20) -> DataFrame:
+    """Occurrences of every token over all lines, the empty token included.
+
+    Shows the first ``console_rows`` counts on the console (0 for none) and
+    returns all of them.
+    """
+    counts = words.word_count(read_text_lines(spark, folder), keep_empty=True)
+    if console_rows:
+        counts.show(console_rows, truncate=False)
+    return counts
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
