@@ -3,14 +3,18 @@
 A running total, a previous-row value or a next-row value needs the rows of a
 key in order.  ``Window.partitionBy(key)`` would put every row of a key into
 one task, and a single meter may hold a third of a table.  Instead the rows
-are cut into segments ``(key, bucket)``, where the bucket is a coarse,
-non-decreasing function of the order (for example the minute of the event
-time):
+are cut into segments ``(key, bucket)``, where the bucket is a non-decreasing
+function of the order: by default sized per key to about a million rows from
+one small statistics aggregate (``adaptive_buckets``), or a fixed width of
+event time or line numbers.
 
 1. one window pass per segment gives local previous/next values and a local
    running sum;
-2. a small summary, one row per segment, is aggregated on the same
-   partitioning (no second shuffle of the rows);
+2. a summary with one row per segment gives its first and last values and its
+   sum.  When the sum does not depend on the order inside the segment (a
+   count, or no sum at all) it is a map-side-combined aggregate of the input
+   rows; otherwise Spark re-reads the narrow key, order and value columns and
+   runs the segment window for them;
 3. a window over the summary per key carries the last value of the previous
    segment, the first value of the next one and the sum of all earlier
    segments;
@@ -18,10 +22,9 @@ time):
    The row side is already hash-partitioned and sorted on those columns by
    the window, so only the summary moves.
 
-The largest task holds one segment, whose size is bounded by the bucket width
-and the data rate, not by the size of the key.  The summary has one row per
-segment and its window per key holds at most ``time span / bucket width``
-rows.
+The largest task holds one segment of about the target size, whatever the
+size of the key.  The summary has one row per segment, so its window per key
+holds about ``key rows / segment rows`` rows.
 """
 
 from __future__ import annotations
