@@ -99,3 +99,14 @@ def test_drops_across_many_segments(spark):
         rs = [r for r in rows if r[2] == tag]
         want += [r[6] for i, r in enumerate(rs) if i and r[3] < rs[i - 1][3]]
     assert got == sorted(want)
+
+
+def test_stream_segment_width_cuts_a_batch_into_target_sized_pieces(spark):
+    from meterflow.streaming.state_table import segment_width_us
+
+    rows = [("k", 1.0, 1_700_000_000_000 + i * 7, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k string, v double, timestamp long, seq long")
+    width = segment_width_us(df, "timestamp", segment_rows=500)
+    sizes = (df.groupBy(F.floor(F.col("timestamp") * 1000 / F.lit(width))).count()
+             .agg(F.max("count"), F.count("*")).first())
+    assert sizes[0] <= 600 and sizes[1] >= 9
