@@ -71,5 +71,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Stateful processors need the RocksDB state store."""
+    """Stateful processors need the RocksDB state store.
+
+    With changelog checkpointing each micro-batch commits only the changed
+    keys; full snapshots are taken in the background.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
