@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from meterflow.session import run_folder
 
@@ -96,3 +97,25 @@ def keep_rows(docs: DataFrame, found: DataFrame, doc_id: str, text: str) -> Data
         one = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text_mark"]).select("document")
         kept = kept.union(one)
     return kept.select("document.*")
+
+
+def key_filter(keys: DataFrame, key: str, bits: int = 1 << 25) -> Callable[[Column], Column]:
+    """A test that every value of ``keys[key]`` (long) passes, and of other values the fewer the fewer keys there are.
+
+    It spares rows without a partner the shuffle of a join.  What is broadcast
+    never exceeds ``bits`` bits.
+    """
+    place = F.pmod(F.col(key), F.lit(bits))
+    pages = (keys.select(F.shiftright(place, 15).alias("page"), (place % 32768).alias("place"))
+             .groupBy("page").agg(F.bitmap_construct_agg("place").alias("bitmap")).collect())
+    table = np.zeros((max(1, bits >> 15), 4096), np.uint8)
+    for page in pages:
+        table[page.page] = np.frombuffer(page.bitmap, np.uint8)
+    known = keys.sparkSession.sparkContext.broadcast(table.ravel())
+
+    @F.arrow_udf(BooleanType())
+    def among(column: pa.Array) -> pa.Array:
+        at = column.to_numpy(zero_copy_only=False) % bits
+        return pa.array((known.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return among

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from meterflow.llm.common import keep_rows, mix64, slices, stored, text_mark, utf8_buffer
+from meterflow.llm.common import keep_rows, key_filter, mix64, slices, stored, text_mark, utf8_buffer
 from meterflow.llm.shingles import shingle_sets
 
 SIMILARITY = 0.75
@@ -38,7 +38,7 @@ _FACTORS = mix64(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0xA0761D6
 _SHIFTS = np.arange(PER_LONG, dtype=np.uint64) * np.uint64(BITS)
 
 
-def least_matches(similarity: float, spread: float = 4.5) -> int:
+def least_matches(similarity: float, spread: float = 4.0) -> int:
     """Equal b-bit minima that a pair of this similarity has at least, but for ``spread`` standard deviations."""
     chance = 1 / (1 << BITS)
     equal = similarity + (1 - similarity) * chance
@@ -106,6 +106,22 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def shingle_numbers(texts: DataFrame) -> DataFrame:
+    """Each node's shingles as 32-bit numbers, which all but prove how many two nodes share."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            sets = [np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in shingle_sets(*utf8_buffer(batch.column("text")))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int32()))], ["node", "shingles"])
+
+    return texts.mapInArrow(number, "node long, shingles array<int>")
+
+
+def must_link(a: str, b: str, similarity: float) -> Column:
+    """Whether the shingle numbers of two nodes leave room for ``similarity``, two numbers being taken twice at most."""
+    both = F.size(F.array_intersect(f"{a}.shingles", f"{b}.shingles")) + 2
+    return both >= F.lit(similarity) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - both)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``): each linked ``node`` with its ``root``, the least node it reaches.
 
@@ -144,6 +160,7 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     members = stored(uses.join(shared.filter("n > 1").drop("n"), "bucket"), "bucket-members")
     signs = stored(sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "n_shingles", "bits", "example"), "signatures")
     rows = docs.select(F.col(doc_id).alias("id"), text_mark(F.col(text)).alias("mark"), F.col(text).alias("text"))
+    rows = rows.filter(key_filter(signs.select("example.mark"), "mark")(F.col("mark")))
     same = rows["id"].eqNullSafe(F.col("example.doc_id")) & (rows["mark"] == F.col("example.mark"))
     texts = stored(rows.join(signs, same).select("node", "text").dropDuplicates(["node"]), "candidate-texts")
     signs = signs.drop("example")
@@ -166,12 +183,15 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     apart = stored(apart_in(components(links)), "open-buckets")
 
     # Compare what is still apart: members outside a bucket's largest component with all of the others.
+    # The join itself counts common shingles, so that only links come out of it.
     sizes = apart.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("top")).select("bucket", F.col("top.root").alias("top"))
-    signed = apart.select("bucket", "node", "root").join(signs, "node")
+    open_nodes = apart.select("node").distinct()
+    numbers = shingle_numbers(texts.join(open_nodes, "node", "left_semi"))
+    signed = apart.select("bucket", "node", "root").join(stored(signs.join(numbers, "node"), "open-signatures"), "node")
     minor = signed.join(largest, "bucket").filter("root != top")
     pairs = minor.alias("x").join(signed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
-                                  & may_link("x", "y", similarity))
+                                  & may_link("x", "y", similarity) & must_link("x", "y", similarity))
     pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     roots = components(links.union(confirmed(stored(pairs, "open-pairs"), texts, similarity)))
 
