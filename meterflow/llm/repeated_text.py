@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts
 earlier, in a document of smaller id or further up in the same one.
 
-Every such string is sent to the task that its least 24-byte hash names, so
+Every such string is sent to the task that its least 16-byte hash names, so
 equal strings meet, and neighbouring strings, which mostly share that hash,
 travel together as one segment.  Equal segments collapse before and after the
 shuffle.  Segments that are only partly equal are sorted by suffix, and equal
@@ -21,21 +21,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from meterflow.llm.common import mix64, slices, text_mark, utf8_buffer
+from meterflow.llm.common import key_filter, mix64, slices, stored, text_mark, utf8_buffer
 from meterflow.llm.suffixes import eight_bytes, equal_neighbours, suffix_order
 
 LENGTH = 100
-GRAM = 24
+GRAM = 16
 # Text bytes per task of the search; its segments take three to four times as much.
 ROUTE_BYTES = 3 << 20
 # Text bytes after which a scanning task sends its segments.
-SEND_BYTES = 12 << 20
+SEND_BYTES = 6 << 20
 
 _VALUE = mix64(np.arange(901, 1157, dtype=np.uint64))
 _BASE = 0x9E6C63D0676A9A99
 _PLACE_BITS = 28
 
 SEGMENT = ["anchor", "doc", "mark", "start", "strings", "text"]
+# As sent: an anchor needs few bits once a task is chosen.
+SENT = pa.schema(list(zip(SEGMENT, (pa.uint32(), pa.int64(), pa.int32(), pa.uint32(), pa.uint32(), pa.binary()))))
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -45,12 +47,9 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
         return left[:n] * np.uint64(pow(_BASE, size, 1 << 64)) + right[size:]
 
     h = _VALUE[data]
-    for size in (1, 2, 4):
+    for size in (1, 2, 4, 8):
         h = joined(h, h, size)
-    eight = h
-    sixteen = joined(h, h, 8)
-    n = len(data) - GRAM + 1
-    return mix64(sixteen[:n] * np.uint64(pow(_BASE, 8, 1 << 64)) + eight[16:16 + n])
+    return mix64(h)
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -69,7 +68,7 @@ def segments(batch: pa.RecordBatch, length: int) -> pa.Table:
     """All strings of ``length`` bytes in a batch of texts, neighbours with one anchor as one segment."""
     data, offsets = utf8_buffer(batch.column("text"))
     if len(data) < length:
-        return pa.table([pa.array([], t) for t in (pa.uint64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())], SEGMENT)
+        return pa.table([pa.array([], t) for t in (pa.uint64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())], SEGMENT)
     low = anchors(data, length)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = row[:len(low)] == row[length - 1:]
@@ -86,7 +85,8 @@ def segments(batch: pa.RecordBatch, length: int) -> pa.Table:
 
 
 def numbered(table: pa.Table) -> list[np.ndarray]:
-    return [table.column(c).to_numpy() for c in SEGMENT[:5]]
+    anchor, doc, mark, start, strings = (table.column(c).to_numpy() for c in SEGMENT[:5])
+    return [anchor, doc, mark, start.astype(np.int64), strings.astype(np.int64)]
 
 
 def later_copies(table: pa.Table) -> np.ndarray:
@@ -145,12 +145,14 @@ def find_repeats(table: pa.Table, length: int) -> pa.Table:
     parts = [(doc[of], mark[of], start[of] + inside[head], start[of] + inside[head] + count)]
     _, doc, mark, start, strings = numbered(whole)
     parts.append((doc, mark, start, start + strings))
-    return pa.table([np.concatenate(c).astype(np.int64) for c in zip(*parts)], ["doc", "mark", "start", "end"])
+    doc, mark, start, end = (np.concatenate(c) for c in zip(*parts))
+    return pa.table([doc.astype(np.int64), mark.astype(np.int32), start.astype(np.int64), end.astype(np.int64)],
+                    ["doc", "mark", "start", "end"])
 
 
 def packed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as writer:
         writer.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
 
@@ -169,7 +171,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     last = (1 << 63) - 1
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(last))
-    rows = docs.select(key.alias("doc"), text_mark(F.col(text)).alias("mark"), F.col(text).alias("text"))
+    mark = (text_mark(F.col(text)) % 32768).cast("int").alias("mark")
+    rows = docs.select(key.alias("doc"), mark, F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     routes = max(1, -(-total // route_bytes))
 
@@ -179,7 +182,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             # A segment that stands earlier in these texts is repeated, whatever others hold.
             again = pa.array(later_copies(table))
             table = table.set_column(5, "text", pc.if_else(again, pa.scalar(b"", pa.binary()), table.column("text")))
-            route = table.column("anchor").to_numpy() % np.uint64(routes)
+            anchor = table.column("anchor").to_numpy()
+            route = anchor % np.uint64(routes)
+            table = table.set_column(0, "anchor", pa.array(anchor // np.uint64(routes) % np.uint64(1 << 24))).cast(SENT)
             order = np.argsort(route, kind="stable")
             found, at = np.unique(route[order], return_index=True)
             blobs = [packed(table.take(pa.array(part))) for part in np.split(order, at[1:])]
@@ -187,7 +192,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
         tables: list[pa.Table] = []
         size = 0
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             tables.append(segments(batch, length))
             size += tables[-1].nbytes
             if size > 4 * SEND_BYTES:
@@ -200,9 +205,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return find_repeats(pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in group.column("segments").to_pylist()), length)
 
     sent = rows.mapInArrow(send, StructType([StructField("route", IntegerType()), StructField("segments", BinaryType())]))
-    places = StructType([StructField(c, LongType()) for c in ("doc", "mark", "start", "end")])
+    places = StructType([StructField(c, IntegerType() if c == "mark" else LongType()) for c in ("doc", "mark", "start", "end")])
     found = sent.groupBy("route").applyInArrow(search, places)
-    spans = found.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = stored(found.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -225,5 +230,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     out = StructType([StructField("doc_id", docs.schema[doc_id].dataType), *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                       StructField("kept", BinaryType())])
-    whole = docs.select(F.col(doc_id).alias("id"), key.alias("doc"), text_mark(F.col(text)).alias("mark"), F.col(text).alias("text"))
-    return whole.join(spans, ["doc", "mark"], "left").select("id", "text", "spans").mapInArrow(cut, out)
+    whole = docs.select(F.col(doc_id).alias("id"), key.alias("doc"), mark, F.col(text).alias("text"))
+    may_repeat = key_filter(spans.select(F.xxhash64("doc", "mark").alias("key")), "key")(F.xxhash64("doc", "mark"))
+    touched = whole.filter(may_repeat).join(spans, ["doc", "mark"], "left").select("id", "text", "spans")
+    rest = whole.filter(~may_repeat).select("id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return touched.union(rest).mapInArrow(cut, out)
