@@ -40,7 +40,8 @@ def chunk_recipes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     """
     value = F.coalesce(F.col(text), F.lit(""))
     bare = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
-                       text_mark(F.col(text)).alias("mark"), F.length(value).cast("long").alias("n_chars"), F.regexp_replace(value, SPACES, "").alias("bare"))
+                       text_mark(F.col(text)).alias("mark"), F.length(value).cast("long").alias("n_chars"),
+                       F.regexp_replace(value, SPACES, "").alias("bare"))
     cut = stored(bare.select("row", "doc_id", "mark", "n_chars", F.unhex(F.sha2("bare", 256)).alias("digest"),
                              F.transform(chunks(F.col("bare"), least, most), lambda c: F.unhex(F.sha2(c, 256)))
                              .alias("chunks")), "chunk-digests")
@@ -57,7 +58,8 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     recipes = stored(chunk_recipes(docs, doc_id, text), "recipes")
     order = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
     groups = recipes.groupBy("recipe").agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("group_size"))
-    groups = groups.select("recipe", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"))
+    groups = stored(groups.select("recipe", "group_size", F.col("best.doc_id").alias("keep_id"),
+                                  F.col("best.row").alias("keep_row")), "recipe-groups")
     return recipes.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"), "mark")
