@@ -41,6 +41,8 @@ _B = "_scan_bucket"
 
 
 DEFAULT_SEGMENT_ROWS = 1_000_000
+# Quantile ranges into which a key above the segment size is cut at least.
+PARTS = 32
 
 
 def _as_long(df: DataFrame, c: str) -> Column:
@@ -52,23 +54,24 @@ def adaptive_buckets(df: DataFrame, keys: Sequence[str], order_col: str,
                      segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
     """``df`` with the scan key and a bucket sized per key to about ``segment_rows`` rows.
 
-    Per key, one aggregate (combined map-side) gives the first and last
-    position on ``order_col`` and the row count; the bucket width is the
-    key's span times ``segment_rows`` over its count.  A key with fewer rows
-    than that is one segment; a hot key is cut into pieces of about
-    ``segment_rows``, assuming a steady rate over its span.  The statistics
-    have one row per key and are joined back; adaptive execution broadcasts
-    them when small and splits a skewed key otherwise.
+    Keys are counted first, combined map-side.  Only those above
+    ``segment_rows`` rows, of which there can be few, are cut: at approximate
+    quantiles of ``order_col``, so that bursts, gaps and stray times don't
+    matter, and evenly between two quantiles where those hold too many rows.
+    Rows are then spread by key and segment, whichever join attached the cuts.
     """
-    t = _as_long(df, order_col)
-    x = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn("_pos", t)
-    stats = x.groupBy(_K).agg(F.min("_pos").alias("_p0"), F.max("_pos").alias("_p1"),
-                              F.count(F.lit(1)).alias("_pn"))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_p1") - F.col("_p0") + 1) * F.lit(segment_rows) / F.col("_pn")))
-    stats = stats.select(_K, "_p0", width.cast("long").alias("_pw"))
-    y = x.join(stats, _K)
-    bucket = F.floor((F.col("_pos") - F.col("_p0")) / F.col("_pw")).cast("long")
-    return y.withColumn(_B, bucket).drop("_pos", "_p0", "_pw")
+    x = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn("_pos", _as_long(df, order_col))
+    hot = x.groupBy(_K).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > segment_rows)
+    quantiles = F.percentile_approx("_pos", [i / PARTS for i in range(PARTS + 1)], 10_000)
+    cuts = x.select(_K, "_pos").join(hot, _K).groupBy(_K).agg(quantiles.alias("_cuts"), F.max("_n").alias("_n"))
+    y = x.join(cuts, _K, "left")
+    part = F.aggregate(F.slice("_cuts", 2, PARTS - 1), F.lit(0), lambda n, cut: n + (cut < F.col("_pos")).cast("int"))
+    low, high = (F.element_at("_cuts", F.col("_part") + i).cast("double") for i in (1, 2))
+    pieces = F.ceil(F.col("_n") / (PARTS * segment_rows)).cast("double")
+    inside = F.floor((F.col("_pos") - low) / (high - low + 1) * pieces)
+    piece = F.greatest(F.lit(0), F.least(pieces - 1, inside))
+    bucket = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.col("_part") * pieces + piece).cast("long")
+    return y.withColumn("_part", part).withColumn(_B, bucket).drop("_pos", "_cuts", "_n", "_part").repartition(_K, _B)
 
 
 def ordered_scan(

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import counters, meters, ms, received
+from meterflow.operators.ordered import adaptive_buckets, ordered_scan
 from meterflow.operators import totals, words
 from meterflow.operators.ordered import ordered_scan, time_bucket
 
@@ -101,12 +102,21 @@ def test_drops_across_many_segments(spark):
     assert got == sorted(want)
 
 
-def test_stream_segment_width_cuts_a_batch_into_target_sized_pieces(spark):
-    from meterflow.streaming.state_table import segment_width_us
-
-    rows = [("k", 1.0, 1_700_000_000_000 + i * 7, i) for i in range(5000)]
-    df = spark.createDataFrame(rows, "k string, v double, timestamp long, seq long")
-    width = segment_width_us(df, "timestamp", segment_rows=500)
-    sizes = (df.groupBy(F.floor(F.col("timestamp") * 1000 / F.lit(width))).count()
-             .agg(F.max("count"), F.count("*")).first())
-    assert sizes[0] <= 600 and sizes[1] >= 9
+def test_a_hot_key_is_spread_whatever_its_times(spark):
+    """One meter holds all rows but a few, with stray times; no join is broadcast."""
+    times = [-(10 ** 15), 0, *(1_700_000_000_000 + i * 7 for i in range(20_000)), 253_402_300_000_000, 10 ** 17]
+    df = spark.createDataFrame([("hot", float(i % 50), t, i) for i, t in enumerate(times)] + [("cold", 1.0, 5, -1)],
+                               "name string, value double, timestamp long, seq long").repartition(4)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cut = adaptive_buckets(df, ["name"], "timestamp", segment_rows=1000).withColumn("task", F.spark_partition_id())
+        assert cut.filter("name = 'hot'").groupBy("_scan_bucket").count().agg(F.max("count")).first()[0] <= 1500
+        assert cut.filter("name = 'hot'").select("task").distinct().count() == 8
+        got = ordered_scan(df, ["name"], ["timestamp", "seq"], values=["value"], segment_rows=1000)
+        rows = {r["seq"]: r["prev_value"] for r in got.collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert rows == {-1: None, 0: None} | {i: float((i - 1) % 50) for i in range(1, len(times))}
