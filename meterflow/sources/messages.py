@@ -30,10 +30,15 @@ def parse_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     the message breaks.  A message is valid when the payload is a JSON object
     whose ``device_id``, ``name`` and ``tag`` are strings, ``device_id`` and
     ``name`` are not empty, ``value`` is a finite JSON number and
-    ``timestamp`` a JSON integer.  Other fields, field order and spacing do
-    not matter.  Strings are kept exactly as sent.
+    ``timestamp`` a JSON integer.  Other fields, repeated ones included, field
+    order and spacing do not matter.  Strings are kept exactly as sent.
     """
-    x = df.withColumn("_v", F.expr(f"try_parse_json({payload})"))
+    # The parser stops at the end of the first value.  Inside an array in front of a 0, only a payload
+    # that is one whole value leaves that 0 in second place.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    x = df.withColumn("_a", F.expr(f"try_parse_json(concat('[', {payload}, ',0]'))"))
+    whole = "try_variant_get(_a, '$[1]', 'int') = 0 and variant_get(_a, '$[2]') is null"
+    x = x.withColumn("_v", F.expr(f"case when {whole} then variant_get(_a, '$[0]') end"))
     kinds = {f: _kind(f) for f in READING_FIELDS}
     x = x.select("*", *[k.alias(f"_t_{f}") for f, k in kinds.items()],
                  F.expr("schema_of_variant(_v)").alias("_t_root"))

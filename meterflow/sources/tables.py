@@ -40,16 +40,14 @@ def read_table(spark: SparkSession, folder: str, name: str, stream: bool = False
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one of the raw tables kept as ``<folder>/<name>.parquet``.
 
-    A stream reads the folder and keeps only files named like the table, so
-    that a table split into ``<name>.parquet`` parts can also be replayed.
+    The table may be one file or a folder of part files; a stream also reads
+    tables split into several ``<name>*.parquet``.
     """
     schema = schemas.TABLES[name]
     if not stream:
         return read_readings(spark, table_path(folder, name), schema)
-    options = {"pathGlobFilter": f"{name}*.parquet"}
-    if max_files_per_trigger:
-        options["maxFilesPerTrigger"] = max_files_per_trigger
-    return read_readings(spark, folder, schema, stream=True, options=options)
+    options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else None
+    return read_readings(spark, f"{folder.rstrip('/')}/{name}*.parquet", schema, stream=True, options=options)
 
 
 def read_meter_readings(spark: SparkSession, folder: str, stream: bool = False, **kw) -> DataFrame:

@@ -23,8 +23,13 @@ PAYLOADS = {
     16: '{"device_id": 5, "name": "TOTAL", "tag": "A-1.TOTAL", "value": 1, "timestamp": 1}',
     17: '{"device_id": "A-1", "name": "TOTAL", "tag": "A-1.TOTAL", "value": 1, "timestamp": 1.5}',
     18: GOOD,
+    19: GOOD + " junk",
+    20: GOOD + GOOD,
+    21: GOOD + "}",
+    22: GOOD + ",0",
+    23: GOOD.replace("{", '{"unit": "m3", "unit": "l", '),
 }
-VALID = {1, 2, 18}
+VALID = {1, 2, 18, 23}
 
 
 def test_validation(spark):

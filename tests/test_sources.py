@@ -4,12 +4,13 @@ from helpers import meters, ms, received
 from meterflow import schemas
 from meterflow.operators.cleaning import select_measure
 from meterflow.sinks.outputs import KeyedLog, write_lines
-from meterflow.sources import read_line_stream, read_lines, read_readings
+from meterflow.sources import read_line_stream, read_lines, read_readings, read_table
 from meterflow.streaming import jobs
 
 ROWS = [("d1", "TOTAL", "d1.TOTAL", 1020.5, ms(0), received(0), 1),
         ("d1", "TOTAL", None, None, None, received(1), 2),
         ("d 2", "FLOW, RATE", "d 2.FLOW, RATE", float("nan"), ms(2), received(2), 3)]
+from meterflow.sources import read_table
 
 
 def test_json_and_csv_read_back_with_the_declared_schema(spark, scratch):
@@ -51,3 +52,12 @@ def test_write_lines_rolls_files(spark, scratch):
     files = [n for n in os.listdir(path) if n.endswith(".txt")]
     assert len(files) == 4
     assert sorted(int(r["value"]) for r in spark.read.text(path).collect()) == list(range(10))
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    rows = [(i, f"line {i}") for i in range(20)]
+    spark.createDataFrame(rows, "line_id long, value string").repartition(3).write.parquet(f"{scratch}/text_lines.parquet")
+    query = (read_table(spark, scratch, "text_lines", stream=True).writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == rows
