@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from meterflow.functions import is_usable, reading_line
 from meterflow.operators import quality, totals, windows, words
 from meterflow.operators.cleaning import clean_readings, dedupe_readings, land_readings
-from meterflow.sinks.outputs import read_snapshot, write_snapshot
+from meterflow.session import run_folder
+from meterflow.sinks.outputs import console, read_snapshot, write_snapshot
 from meterflow.sources import (
     read_counter_readings,
     read_meter_readings,
@@ -56,15 +57,13 @@ def land_meter_readings(spark: SparkSession, folder: str, target: str | None = N
     Each run writes a complete new snapshot of the table under ``target``
     (see ``sinks.write_snapshot``) and the table reads as its newest
     snapshot, so a rerun replaces every day it covers and never adds a second
-    copy, and nothing written before is deleted.  The rows keep the spread of
-    the deduplicating aggregate, so a busy day is written by many tasks, each
-    sorting its rows by day first, rather than by one.  Returns the table.
+    copy, and nothing written before is deleted.  Rows are gathered by day
+    before the write, a busy day in several tasks, so the number of files
+    follows the size of the data.  Returns the table.
     """
-    from meterflow.session import run_folder
-
     target = target or run_folder(spark, "landed_meter_readings")
     rows = landed_meter_readings(spark, folder)
-    write_snapshot(rows.sortWithinPartitions("day"), target, partition_by=["day"])
+    write_snapshot(rows.hint("rebalance", "day"), target, partition_by=["day"])
     back = read_snapshot(spark, target)
     return back.select("device_id", "name", "tag", "value", "timestamp", "received_at", "seq", "day")
 
@@ -123,16 +122,23 @@ def _clean_sensors(spark, folder):
     return clean_readings(read_sensor_readings(spark, folder), value="temperature")
 
 
-def counter_snapshot_job(spark: SparkSession, folder: str, console_rows: int = 20) -> DataFrame:
-    """Per counter and 60 s window: lowest reading labelled CUMULATIVE, window end, rows.
+def _printed(rows: DataFrame, job: str) -> DataFrame:
+    """Write ``rows`` once, print every one of them, and return the written table."""
+    path = f"{run_folder(rows.sparkSession, job)}/rows"
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    console(rows)
+    return rows
+
+
+def counter_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Per counter and 60 s window: lowest reading labelled CUMULATIVE, window end, rows."""
+    return windows.counter_snapshot(_clean_counters(spark, folder), keys=("name",))
 
-    Shows the first ``console_rows`` snapshots on the console (0 for none)
-    and returns all of them.
-    """
-    snaps = windows.counter_snapshot(_clean_counters(spark, folder), keys=("name",))
-    if console_rows:
-        snaps.show(console_rows, truncate=False)
-    return snaps
+
+def counter_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The counter snapshots, printed and returned."""
+    return _printed(counter_snapshots(spark, folder), "counter_snapshot_job")
 
 
 def tagged_counter_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +148,7 @@ def tagged_counter_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_idle_count(spark: SparkSession, folder: str) -> DataFrame:
     """60 s counter snapshots, then a count reported when a counter's snapshots stop."""
-    snaps = counter_snapshot_job(spark, folder, console_rows=0).select(
+    snaps = counter_snapshots(spark, folder).select(
         "name", "value", F.col("window_end").alias("timestamp"))
     return totals.idle_reports(snaps, keys=("name",), gap_ms=60_000, order=("timestamp",))
 
@@ -162,8 +168,7 @@ def window_min_max(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_min_max(_clean_sensors(spark, folder), size="5 seconds")
 
 
-def sensor_window_stats(spark: SparkSession, folder: str, target: str | None = None,
-                        console_rows: int = 20) -> DataFrame:
+def sensor_window_stats(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The sensor job: 15 s minima, with 15 s averages and 5 s lows and highs written alongside.
 
     The averages go to ``<target>/window_avg``, the lows and highs to
@@ -171,16 +176,13 @@ def sensor_window_stats(spark: SparkSession, folder: str, target: str | None = N
     as a new snapshot (``sinks.write_snapshot``); the minima are printed and
     returned.
     """
-    from meterflow.session import run_folder
-
     target = target or run_folder(spark, "sensor_window_stats")
     clean = _clean_sensors(spark, folder)
     write_snapshot(windows.window_avg(clean, size="15 seconds"), f"{target}/window_avg")
     write_snapshot(windows.window_min_max(clean, size="5 seconds"), f"{target}/window_min_max")
     write_snapshot(windows.window_min(clean, size="15 seconds"), f"{target}/window_min")
     result = read_snapshot(spark, f"{target}/window_min")
-    if console_rows:
-        result.show(console_rows, truncate=False)
+    console(result)
     return result
 
 
@@ -277,16 +279,9 @@ def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 # Words ---------------------------------------------------------------------
 
-def batch_word_count(spark: SparkSession, folder: str, console_rows: int = 20) -> DataFrame:
-    """Occurrences of every token over all lines, the empty token included.
-
-    Shows the first ``console_rows`` counts on the console (0 for none) and
-    returns all of them.
-    """
-    counts = words.word_count(read_text_lines(spark, folder), keep_empty=True)
-    if console_rows:
-        counts.show(console_rows, truncate=False)
-    return counts
+def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every token over all lines, the empty token included, printed and returned."""
+    return _printed(words.word_count(read_text_lines(spark, folder), keep_empty=True), "batch_word_count")
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.functions import is_usable, words
-from meterflow.operators import windows
+from meterflow.operators import totals, windows
 from meterflow.operators.cleaning import with_event_time
 from meterflow.session import run_folder
-from meterflow.sinks.outputs import KeyedLog
+from meterflow.sinks.outputs import KeyedLog, read_batches
 from meterflow.sources import read_table
 from meterflow.streaming import jobs
 
@@ -34,23 +34,38 @@ def _stream(spark, folder, table, max_files_per_trigger=None):
     return read_table(spark, folder, table, stream=True, max_files_per_trigger=max_files_per_trigger)
 
 
-def cumulative_analytic(spark: SparkSession, folder: str, input_name: str | None = None,
-                        output_name: str | None = None, max_files_per_trigger: int | None = None,
-                        console_rows: int = 20) -> DataFrame:
+def _finished_totals(spark: SparkSession, folder: str, base: str, keys: tuple[str, ...], input_name: str | None = None,
+                     output_name: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Totals of the stored readings, computed and written once, as a table and as a stream."""
+    readings = read_table(spark, folder, "meter_readings")
+    if input_name is not None:
+        readings = readings.filter(F.col("name") == F.lit(input_name))
+    rows = totals.totalize(readings, keys=keys).select("device_id", "name", "tag", "value", "timestamp", "seq")
+    if output_name is not None:
+        rows = rows.withColumn("name", F.lit(output_name))
+    rows.write.parquet(f"{base}/totals")
+    return spark.read.schema(rows.schema).parquet(f"{base}/totals"), spark.readStream.schema(rows.schema).parquet(f"{base}/totals")
+
+
+def cumulative_analytic(spark: SparkSession, folder: str, input_name: str | None = None, output_name: str | None = None,
+                        keys: tuple[str, ...] = ("name",), printed: bool = True) -> DataFrame:
     """Totalize tagged readings per name and deliver them to a callback, text files and the console.
 
-    Returns the delivered rows; the text lines are under ``<run>/out/lines``.
+    The totals come from one ordered scan of the stored table; a checkpointed
+    stream then takes them to the sinks.  ``input_name`` keeps only readings of
+    that exact name; ``output_name`` relabels the totals.  Returns the
+    delivered rows; the text lines are under ``<run>/out/lines``.
     """
     base = run_folder(spark, "cumulative_analytic")
+    rows, stream = _finished_totals(spark, folder, base, keys, input_name, output_name)
     delivered = spark.sparkContext.accumulator(0)
-    q = jobs.cumulative_analytic(_stream(spark, folder, "meter_readings", max_files_per_trigger),
-                                 f"{base}/out", f"{base}/checkpoint", sink=jobs.CountingSink(delivered),
-                                 input_name=input_name, output_name=output_name, console_rows=console_rows)
-    _run(q)
-    rows = jobs.read_rows(spark, f"{base}/out")
-    if output_name is not None:
-        rows = rows.withColumn("name", F.lit(output_name))
-    return rows.select("device_id", "name", "tag", "value", "timestamp", "seq")
+    _run(jobs.deliver_totals(stream, f"{base}/out", f"{base}/checkpoint", jobs.CountingSink(delivered), printed))
+    return rows
+
+
+def cumulative_analytic_tagged(spark: SparkSession, folder: str) -> DataFrame:
+    """The same totals and sinks per tag, so that devices sharing a measurement name keep separate totals."""
+    return cumulative_analytic(spark, folder, keys=("tag",))
 
 
 def run_named_analytic(spark: SparkSession, folder: str, analytic: str = "cumulative",
@@ -162,14 +177,13 @@ def ingest_meter_messages_stream(spark: SparkSession, folder: str,
         spark, ["msg_id", "gateway", "received_at", "device_id", "name", "tag", "value", "timestamp"])
 
 
-def console_sink(spark: SparkSession, folder: str, num_rows: int = 20) -> DataFrame:
+def console_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the four feeds on the console: totals, snapshots, window minima and word counts.
 
-    Each stream job shows its micro-batches as they complete and keeps what
-    it showed; the rows are returned as ``job`` and a JSON ``row``.
+    Each stream job prints all rows of its micro-batches as they complete and
+    keeps them; the rows are returned as ``job`` and a JSON ``row``.
     """
-    meters = jobs.totalize_stream(_stream(spark, folder, "meter_readings"))
-    meters = meters.select("device_id", "name", "tag", "value", "timestamp", "seq")
+    _, meters = _finished_totals(spark, folder, run_folder(spark, "console_sink"), ("name",))
     counters = with_event_time(_stream(spark, folder, "counter_readings").filter(is_usable()), delay="5 seconds")
     snaps = windows.counter_snapshot(counters, keys=("name",))
     sensors = with_event_time(_stream(spark, folder, "sensor_readings").filter(is_usable("temperature")),
@@ -181,7 +195,7 @@ def console_sink(spark: SparkSession, folder: str, num_rows: int = 20) -> DataFr
     for name, df, mode, keys in (("totals", meters, "append", None), ("snapshots", snaps, "append", None),
                                  ("window_min", minima, "append", None), ("word_count", counts, "update", ["word"])):
         base = run_folder(spark, f"console_sink-{name}")
-        q = jobs.print_and_keep(df, name, f"{base}/out", f"{base}/checkpoint", mode, keys, num_rows)
+        q = jobs.print_and_keep(df, name, f"{base}/out", f"{base}/checkpoint", mode, keys)
         started.append((name, df, keys, base, q))
     # the four feeds run side by side; wait for all of them
     for *_, q in started:
@@ -192,7 +206,7 @@ def console_sink(spark: SparkSession, folder: str, num_rows: int = 20) -> DataFr
             kept = KeyedLog(f"{base}/out", keys).view(spark, df.columns)
             results.append(kept.select(F.lit(name).alias("job"), F.to_json(F.struct(*df.columns)).alias("row")))
         else:
-            results.append(spark.read.parquet(f"{base}/out").select("job", "row"))
+            results.append(read_batches(spark, f"{base}/out").select("job", "row"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

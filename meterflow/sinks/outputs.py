@@ -2,13 +2,15 @@
 
 ``foreachBatch`` gives at-least-once delivery: after a failure Spark may run
 a micro-batch again with the same id and the same rows.  The sinks here are
-written so that a replay is harmless: text files go to a folder per batch id,
-and a ``KeyedLog`` is read through a view that keeps one row per key.
+written so that a replay is harmless: each batch counts once, by its id,
+whatever interrupted attempts left behind.
 """
 
 from __future__ import annotations
 
 import sys
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
@@ -20,23 +22,6 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def console(df: DataFrame, num_rows: int = 20, truncate: bool = False, output_mode: str = "append",
-            checkpoint: str | None = None):
-    """Print rows as they are produced.
-
-    A stream gets Spark's console sink and the started query is returned; a
-    batch DataFrame is shown at once.
-    """
-    if df.isStreaming:
-        w = (df.writeStream.format("console").outputMode(output_mode)
-             .option("numRows", num_rows).option("truncate", str(truncate).lower()))
-        if checkpoint:
-            w = w.option("checkpointLocation", checkpoint)
-        return w.start()
-    df.show(num_rows, truncate=truncate)
-    return None
-
-
 class RowSink:
     """A callback sink: ``open`` once per partition, ``process`` per row, ``close`` at the end.
 
@@ -60,7 +45,7 @@ class PrintingSink(RowSink):
     """Prints each row on the executor's standard output."""
 
     def process(self, row) -> None:
-        print(row)
+        print(row, flush=True)
 
 
 def deliver_rows(df: DataFrame, sink: RowSink, epoch_id: int = 0) -> None:
@@ -90,6 +75,57 @@ def deliver_rows(df: DataFrame, sink: RowSink, epoch_id: int = 0) -> None:
     df.foreachPartition(run)
 
 
+def console(df: DataFrame) -> None:
+    """Print every row of a batch DataFrame, from the executors that hold them."""
+    deliver_rows(df, PrintingSink())
+
+
+def committed_batches(spark: SparkSession, path: str, batch_id: int | None = None) -> dict[int, str]:
+    """Folders of finished micro-batches under ``path`` by batch id; only that of ``batch_id`` if given."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batch = "*" if batch_id is None else int(batch_id)
+    found = {}
+    for status in fs.globStatus(hadoop_path(root, f"batch_id={batch}/attempt=*/_SUCCESS")) or []:
+        folder = status.getPath().getParent()
+        found.setdefault(int(folder.getParent().getName().split("=", 1)[1]), folder.toString())
+    return found
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", **options) -> str:
+    """Write a micro-batch under ``path`` unless it was written before; returns its folder.
+
+    Every attempt has a folder of its own, ``batch_id=<id>/attempt=<random>``,
+    and counts once Spark's writer has marked it as finished.  A replay of a
+    finished batch writes nothing, and what an interrupted attempt left behind
+    is never read (see ``read_batches``).
+    """
+    done = committed_batches(df.sparkSession, path, batch_id)
+    if done:
+        return done[batch_id]
+    df.write.format(fmt).options(**options).save(target := f"{path.rstrip('/')}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
+    return target
+
+
+def read_batches(spark: SparkSession, path: str, after: int = -1) -> DataFrame | None:
+    """All finished micro-batches under ``path`` with their ``batch_id``; None if there is none after ``after``."""
+    folders = [f for i, f in committed_batches(spark, path).items() if i > after]
+    return spark.read.option("basePath", path).parquet(*folders).drop("attempt") if folders else None
+
+
+def deliver_once(df: DataFrame, sink: RowSink, done: str, batch_id: int) -> None:
+    """Hand a micro-batch to ``sink`` unless that is noted under ``done``, and note it there afterwards.
+
+    A delivery that breaks off is repeated with the same epoch and partition
+    numbers, by which ``RowSink.open`` can skip partitions it has finished.
+    """
+    if not committed_batches(df.sparkSession, done, batch_id):
+        deliver_rows(df, sink, batch_id)
+        write_batch_once(df.sparkSession.range(1), done, batch_id)
+
+
 def write_snapshot(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new snapshot of the table at ``target`` and return its folder.
 
@@ -98,9 +134,6 @@ def write_snapshot(df: DataFrame, target: str, partition_by: Sequence[str] = ())
     rerun on the same input therefore leaves the same table, and a failed run
     leaves the previous snapshot in place.
     """
-    import time
-    import uuid
-
     path = f"{target.rstrip('/')}/snapshot={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     w = df.write.mode("errorifexists")
     if partition_by:
@@ -139,8 +172,8 @@ class KeyedLog:
 
     ``append`` adds a micro-batch's rows under ``batch_id=<id>``; ``view``
     keeps, for every key, the row of the highest batch id.  Upserts are thus
-    merged on read, and a replayed batch, which writes the same rows again,
-    changes nothing in the view.  The view is one aggregate per key, which
+    merged on read, and a replayed batch finds itself written and adds
+    nothing.  The view is one aggregate per key, which
     Spark combines map-side.
     """
 
@@ -150,8 +183,7 @@ class KeyedLog:
         self.schema = schema
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("append").partitionBy("batch_id").parquet(self.path))
+        write_batch_once(df, self.path, batch_id)
 
     def _compacted(self) -> str:
         return f"{self.path}.compacted"
@@ -172,17 +204,10 @@ class KeyedLog:
             if done:
                 through, snap = done[-1]
                 base = spark.read.parquet(snap)
-        if not _has_data(spark, self.path):
-            return base
-        if base is None:
-            return spark.read.parquet(self.path)
-        newer = [st.getPath().toString() for st in fs.listStatus(fs_path(self.path))
-                 if st.getPath().getName().startswith("batch_id=")
-                 and int(st.getPath().getName().split("=", 1)[1]) > through]
-        if not newer:
-            return base
-        rest = spark.read.option("basePath", self.path).parquet(*newer)
-        return base.unionByName(rest.select(*base.columns))
+        newer = read_batches(spark, self.path, after=through)
+        if base is None or newer is None:
+            return base if newer is None else newer
+        return base.unionByName(newer.select(*base.columns))
 
     def view(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame:
         """One row per key: the row of the highest batch id.
@@ -218,11 +243,3 @@ class KeyedLog:
         target = f"{self._compacted()}/through={int(through)}"
         current.write.mode("errorifexists").parquet(target)
         return target
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))

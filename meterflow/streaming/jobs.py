@@ -22,13 +22,16 @@ from meterflow.functions import is_usable, reading_line, words
 from meterflow.operators import windows
 from meterflow.operators.cleaning import with_event_time
 from meterflow.session import use_rocksdb_state
-from meterflow.sinks.outputs import KeyedLog, RowSink, deliver_rows
+from meterflow.sinks.outputs import KeyedLog, RowSink, console, deliver_once, read_batches, write_batch_once
 from meterflow.sources.messages import parse_messages, quarantined, valid_readings
 from meterflow.streaming import state_table
 from meterflow.streaming.processors import BalanceProcessor, IdleCountProcessor, TotalizerProcessor
 
 DEFAULT_DELAY = "5 seconds"
 
+# Text files roll over after so many lines, about 1 GiB.
+LINES_PER_FILE = 25_000_000
+
 # Callback sinks defined here run on the executors; send them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,18 +85,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch_once(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write a micro-batch to ``<path>/batch_id=<id>`` unless that batch was already committed.
-
-    Spark's writer marks a finished folder with ``_SUCCESS``; a replay of a
-    committed batch finds the marker and writes nothing.
-    """
-    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    df.write.mode("append").format(fmt).save(target)
-
-
 # Totals ----------------------------------------------------------------------
 
 def totalize_stream(readings: DataFrame, keys: Sequence[str] = ("name",), rule: str = "add_reading",
@@ -140,11 +131,9 @@ def totalize_with_state_table(readings: DataFrame, out: str, checkpoint: str, ke
 
     Each micro-batch is totalized by ``state_table.totalize_batch`` from the
     state left by the batches before it; the rows go to ``<out>/rows`` and the
-    new state to ``<out>/state``, each written once per batch id.  Segments
-    are sized per micro-batch to about ``segment_rows`` rows (see
-    ``state_table.segment_width_us``).  ``deliver``, if given, is called as
-    ``deliver(rows, batch_id)`` with the persisted rows to hand them to
-    further sinks.
+    new state to ``<out>/state``, each written once per batch id.  ``deliver``,
+    if given, is called as ``deliver(rows, batch_id)`` with the written rows to
+    hand them to further sinks.
     """
     spark = readings.sparkSession
     key_schema = StructType([readings.schema[k] for k in keys])
@@ -152,28 +141,18 @@ def totalize_with_state_table(readings: DataFrame, out: str, checkpoint: str, ke
 
     def each(batch: DataFrame, batch_id: int) -> None:
         state = state_table.read_state(spark, f"{out}/state", sschema, before=batch_id)
-        batch = batch.persist()
-        totals = None
-        try:
-            width = state_table.segment_width_us(batch.filter(is_usable()), order[0], segment_rows)
-            totals = state_table.totalize_batch(batch, state, keys, rule, order, segment_us=width).persist()
-            rows = totals.select(*batch.columns, "reading")
-            write_batch_once(rows, f"{out}/rows", batch_id)
-            if deliver is not None:
-                deliver(rows, batch_id)
-            new_state = state_table.next_state(totals, state, keys, order)
-            write_batch_once(new_state.coalesce(1), f"{out}/state", batch_id)
-        finally:
-            if totals is not None:
-                totals.unpersist()
-            batch.unpersist()
+        totals = state_table.totalize_batch(batch, state, keys, rule, order, segment_rows=segment_rows)
+        totals = spark.read.schema(totals.schema).parquet(write_batch_once(totals, f"{out}/rows", batch_id))
+        if deliver is not None:
+            deliver(totals.drop("running"), batch_id)
+        write_batch_once(state_table.next_state(totals, state, keys, order), f"{out}/state", batch_id)
 
     return _writer(readings, checkpoint, trigger).foreachBatch(each).start()
 
 
 def read_rows(spark: SparkSession, out: str) -> DataFrame:
     """The rows written by ``totalize_with_state_table`` (or ``cumulative_analytic``)."""
-    return spark.read.parquet(f"{out}/rows").drop("batch_id")
+    return read_batches(spark, f"{out}/rows").drop("batch_id", "running")
 
 
 def read_latest_state(spark: SparkSession, out: str, key_schema: StructType) -> DataFrame:
@@ -185,15 +164,14 @@ def read_latest_state(spark: SparkSession, out: str, key_schema: StructType) ->
 
 def cumulative_analytic(readings: DataFrame, out: str, checkpoint: str, sink: RowSink | None = None,
                         input_name: str | None = None, output_name: str | None = None,
-                        console_rows: int = 20, trigger: dict | None = None):
-    """Totalize tagged readings per name once and deliver them to every sink.
+                        printed: bool = True, trigger: dict | None = None):
+    """Totalize a live feed of tagged readings per name once and deliver the totals to every sink.
 
     Readings of a name are taken in event order (``timestamp``, ``seq``)
-    within a micro-batch and in arrival order across micro-batches.  The
-    totals of each micro-batch are written to ``<out>/rows`` (Parquet) and
-    ``<out>/lines`` (``name:value:timestamp`` text), handed to ``sink``
-    (open/process/close hooks, the batch id as epoch) and shown on the
-    console.  ``input_name`` keeps only readings of that exact name;
+    within a micro-batch and in arrival order across micro-batches, so a late
+    reading counts where it arrives.  The totals of each micro-batch are
+    written to ``<out>/rows`` (Parquet) and go on to the sinks of
+    ``deliver_totals``.  ``input_name`` keeps only readings of that exact name;
     ``output_name`` relabels the totals in the sinks.
     """
     if input_name is not None:
@@ -202,17 +180,37 @@ def cumulative_analytic(readings: DataFrame, out: str, checkpoint: str, sink: Ro
     def deliver(rows: DataFrame, batch_id: int) -> None:
         if output_name is not None:
             rows = rows.withColumn("name", F.lit(output_name))
-        rows = rows.select("device_id", "name", "tag", "value", "timestamp", "seq")
-        write_batch_once(rows.select(reading_line().alias("value")), f"{out}/lines", batch_id, "text")
-        if sink is not None:
-            deliver_rows(rows, sink, batch_id)
-        if console_rows:
-            rows.show(console_rows, truncate=False)
+        deliver_batch(rows, batch_id, out, sink, printed)
 
     return totalize_with_state_table(readings, out, checkpoint, ("name",), "add_reading", ("timestamp", "seq"),
                                      deliver=deliver, trigger=trigger)
 
 
+def deliver_batch(rows: DataFrame, batch_id: int, out: str, sink: RowSink | None, printed: bool) -> None:
+    """Hand finished totals to the text files, the callback sink and the console, each once per batch id."""
+    rows = rows.select("device_id", "name", "tag", "value", "timestamp", "seq")
+    lines = rows.select(reading_line().alias("value"))
+    write_batch_once(lines, f"{out}/lines", batch_id, "text", maxRecordsPerFile=LINES_PER_FILE)
+    if sink is not None:
+        deliver_once(rows, sink, f"{out}/delivered", batch_id)
+    if printed:
+        console(rows)
+
+
+def deliver_totals(totals: DataFrame, out: str, checkpoint: str, sink: RowSink | None = None, printed: bool = True,
+                   trigger: dict | None = None):
+    """Stream finished totals to every sink.
+
+    The text lines (``name:value:timestamp``) go to ``<out>/lines``, a new file
+    starting after ``LINES_PER_FILE`` lines; ``sink`` gets every row between
+    its open and close hooks, the batch id as epoch; every row is printed.
+    The totals themselves are already computed, so neither the cut into
+    micro-batches nor a restart changes them.
+    """
+    return _writer(totals, checkpoint, trigger).foreachBatch(
+        lambda rows, batch_id: deliver_batch(rows, batch_id, out, sink, printed)).start()
+
+
 def totalize_to_table(readings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """The totalizer (a drop adds the reading again) per name in delivery order (``received_at``, ``seq``).
 
@@ -390,33 +388,16 @@ def ingest_messages_stream(messages: DataFrame, out: str, checkpoint: str, trigg
 
 
 def print_and_keep(df: DataFrame, job: str, out: str, checkpoint: str, output_mode: str = "append",
-                   keys: Sequence[str] | None = None, num_rows: int = 20, trigger: dict | None = None):
-    """Show each micro-batch on the console and keep its rows under ``out``.
+                   keys: Sequence[str] | None = None, trigger: dict | None = None):
+    """Keep each micro-batch's rows under ``out`` and print every one of them on the console.
 
     Rows are kept as ``job`` and a JSON ``row``.  In ``update`` mode give the
-    result's ``keys``: rows go to a ``KeyedLog`` and the latest per key wins;
-    otherwise each batch is written once to its own folder.
+    result's ``keys``: rows are kept as they are, for a ``KeyedLog`` in which
+    the latest per key wins.
     """
-    log = KeyedLog(out, list(keys)) if keys else None
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.show(num_rows, truncate=False)
-            if log is not None:
-                log.append(batch, batch_id)
-            else:
-                rows = batch.select(F.lit(job).alias("job"), F.to_json(F.struct(*batch.columns)).alias("row"))
-                write_batch_once(rows, out, batch_id)
-        finally:
-            batch.unpersist()
+        if not keys:
+            batch = batch.select(F.lit(job).alias("job"), F.to_json(F.struct(*batch.columns)).alias("row"))
+        console(batch.sparkSession.read.schema(batch.schema).parquet(write_batch_once(batch, out, batch_id)))
 
     return _writer(df, checkpoint, trigger, output_mode).foreachBatch(each).start()
-
-
-def console_stream(df: DataFrame, checkpoint: str, output_mode: str = "append", num_rows: int = 20,
-                   trigger: dict | None = None):
-    """Print a stream's result rows on the console as micro-batches complete."""
-    return (_writer(df, checkpoint, trigger, output_mode).format("console")
-            .option("numRows", num_rows).option("truncate", "false").start())
-

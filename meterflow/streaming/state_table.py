@@ -24,30 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
 from meterflow.functions import is_usable
-from meterflow.operators.ordered import ordered_scan
+from meterflow.operators.ordered import DEFAULT_SEGMENT_ROWS, ordered_scan
 from meterflow.operators.totals import _drop_step
+from meterflow.sinks.outputs import committed_batches
 
 _SEED = "_seed_carry"
 _EARLIEST = dt.datetime(1, 1, 2, tzinfo=dt.timezone.utc)
 _EARLIEST_SEQ = -(2 ** 63)
-DEFAULT_SEGMENT_US = 60_000_000
-DEFAULT_SEGMENT_ROWS = 1_000_000
-
-
-def segment_width_us(batch: DataFrame, time_col: str, segment_rows: int = DEFAULT_SEGMENT_ROWS) -> int:
-    """Segment width, in microseconds of ``time_col``, that gives about ``segment_rows`` rows per segment.
-
-    Sized as if one key held every row of the batch, assuming a steady rate
-    across the batch's time span, so a hot key is still cut into pieces of
-    about ``segment_rows``.  One small aggregate over the batch.
-    """
-    t = F.col(time_col)
-    micros = F.unix_micros(t) if dict(batch.dtypes)[time_col] == "timestamp" else t * F.lit(1000)
-    lo, hi, n = batch.agg(F.min(micros), F.max(micros), F.count(F.lit(1))).first()
-    if not n or lo is None:
-        return DEFAULT_SEGMENT_US
-    span = hi - lo + 1
-    return int(max(1_000, -(-span * segment_rows // n)))
 
 
 def state_schema(keys_schema: StructType) -> StructType:
@@ -57,56 +40,34 @@ def state_schema(keys_schema: StructType) -> StructType:
         StructField("last_received_at", TimestampType())])
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids under ``path`` whose folder was committed (has ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def read_state(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame | None:
     """The latest committed state version older than batch ``before`` (any, when None); None if there is none.
 
     Micro-batch ids follow each other, so the version of batch ``before - 1``
-    is tried first; the folder is listed only when it is missing.
+    is tried first; all folders are listed only when it is missing.
     """
-    base = path.rstrip("/")
-    if before is not None and before > 0:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{base}/batch_id={before - 1}/_SUCCESS")
-        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-            return spark.read.schema(schema).parquet(f"{base}/batch_id={before - 1}")
-    versions = [v for v in committed_versions(spark, path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{base}/batch_id={versions[-1]}")
+    found = committed_batches(spark, path, before - 1) if before else {}
+    found = found or {i: f for i, f in committed_batches(spark, path).items() if before is None or i < before}
+    return spark.read.schema(schema).parquet(found[max(found)]) if found else None
 
 
 def totalize_batch(batch: DataFrame, state: DataFrame | None, keys: Sequence[str] = ("name",), rule: str = "add_reading",
                    order: Sequence[str] = ("received_at", "seq"), value: str = "value",
-                   segment_us: int = DEFAULT_SEGMENT_US) -> DataFrame:
+                   segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
     """Totals for one micro-batch, continuing from ``state``.
 
     Returns the usable rows of the batch with ``value`` replaced by the total
     and two more columns: ``reading`` (the raw value) and ``running`` (the
     carried part of the total).  ``order`` must start with a time column
-    (delivery or event time) and end with ``seq``; segments are ``segment_us``
-    of the first column.
+    (delivery or event time) and end with ``seq``.
     """
     rows = batch.filter(is_usable(value, "timestamp")).withColumn(_SEED, F.lit(None).cast("double"))
     first, last = order[0], order[-1]
     both = rows
     if state is not None:
         seeds = state.select(*keys, F.col("previous_value").alias(value), F.col("carry").alias(_SEED))
-        seeds = seeds.withColumn(first, F.lit(_EARLIEST).cast(rows.schema[first].dataType))
+        earliest = F.lit(_EARLIEST if dict(rows.dtypes)[first] == "timestamp" else _EARLIEST_SEQ)
+        seeds = seeds.withColumn(first, earliest.cast(rows.schema[first].dataType))
         seeds = seeds.withColumn(last, F.lit(_EARLIEST_SEQ).cast("long"))
         both = rows.unionByName(seeds, allowMissingColumns=True)
     base = _drop_step(rule, value)
@@ -114,12 +75,7 @@ def totalize_batch(batch: DataFrame, state: DataFrame | None, keys: Sequence[str
     def step(cur, prev, has_prev):
         return F.when(cur[_SEED].isNotNull(), cur[_SEED]).otherwise(base(cur, prev, has_prev))
 
-    if dict(rows.dtypes)[first] == "timestamp":
-        micros = F.unix_micros(F.col(first))
-    else:
-        micros = F.col(first) * F.lit(1000)
-    bucket = F.floor(micros / F.lit(segment_us)).cast("long")
-    scanned = ordered_scan(both, keys, order, bucket, values=[value, _SEED], step=step)
+    scanned = ordered_scan(both, keys, order, values=[value, _SEED], step=step, segment_rows=segment_rows)
     out = scanned.filter(F.col(_SEED).isNull())
     return out.select(*batch.columns, F.col(value).alias("reading"), "running").withColumn(
         value, F.col("reading") + F.col("running"))

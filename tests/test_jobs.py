@@ -24,7 +24,7 @@ def test_landing_twice_leaves_the_same_table(spark, data_root, scratch):
 
 def test_sensor_job_writes_its_side_tables(spark, data_root, scratch):
     folder, target = f"{data_root}/sf0.01", os.path.join(scratch, "sensor")
-    minima = batch.sensor_window_stats(spark, folder, target, console_rows=0)
+    minima = batch.sensor_window_stats(spark, folder, target)
     assert rows_equal(spark_rows(minima), spark_rows(batch.window_min(spark, folder)))[0]
     avg = read_snapshot(spark, f"{target}/window_avg")
     assert rows_equal(spark_rows(avg), spark_rows(batch.window_avg(spark, folder).select(*avg.columns)))[0]
@@ -43,7 +43,7 @@ def test_ingest_writes_readings_and_quarantine(spark, data_root, scratch):
 
 def test_console_job_keeps_what_the_feeds_produced(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    rows = streams.console_sink(spark, folder, num_rows=1)
+    rows = streams.console_sink(spark, folder)
     by_job = {}
     for r in rows.collect():
         by_job.setdefault(r["job"], []).append(json.loads(r["row"]))

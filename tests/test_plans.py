@@ -10,7 +10,7 @@ def plan_text(df):
 def test_scans_are_pruned_and_filtered(spark, data_root):
     from meterflow.plans import batch
 
-    text = plan_text(batch.counter_snapshot_job(spark, f"{data_root}/sf0.001"))
+    text = plan_text(batch.counter_snapshots(spark, f"{data_root}/sf0.001"))
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", text).group(1)
     assert "received_at" not in schema and "seq" not in schema
     assert "IsNotNull(timestamp)" in text and "IsNotNull(value)" in text

@@ -1,11 +1,12 @@
 import os
+import subprocess
 import sys
 
 from pyspark import cloudpickle
 
 from helpers import meters, ms, received
 from meterflow.functions import reading_line
-from meterflow.sinks.outputs import KeyedLog, RowSink, console, deliver_rows
+from meterflow.sinks.outputs import KeyedLog, RowSink, deliver_once, deliver_rows, read_batches, write_batch_once
 
 
 def test_lines_parse_back(spark):
@@ -54,9 +55,30 @@ def test_callback_sink_hooks(spark):
     assert acc.value == 1000
 
 
-def test_console_prints_batch(spark, capsys):
-    console(spark.createDataFrame([("hello", 1)], "w string, n long"))
-    assert "hello" in capsys.readouterr().out
+def test_console_prints_every_row(scratch):
+    # Rows are printed by the executors, so a session of its own lets the test read their output.
+    code = ("from meterflow.session import build_session\n"
+            "from meterflow.sinks import console\n"
+            "console(build_session('local[2]').range(1000, 1050))\n")
+    env = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    run = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, env=env, cwd=scratch, timeout=120)
+    assert run.returncode == 0, run.stderr[-2000:]
+    assert all(f"Row(id={i})" in run.stdout + run.stderr for i in range(1000, 1050))
+
+
+def test_interrupted_batch_is_written_once(spark, scratch):
+    path = os.path.join(scratch, "rows")
+    # What a writer leaves when it dies before it marks its files as finished.
+    spark.range(5).write.parquet(f"{path}/batch_id=0/attempt=dead")
+    os.remove(f"{path}/batch_id=0/attempt=dead/_SUCCESS")
+    for _ in range(3):
+        write_batch_once(spark.range(5), path, 0)
+    write_batch_once(spark.range(5, 7), path, 1)
+    assert sorted(r["id"] for r in read_batches(spark, path).collect()) == list(range(7))
+    acc = spark.sparkContext.accumulator(0)
+    for _ in range(2):
+        deliver_once(spark.range(9), Collect(acc), os.path.join(scratch, "done"), 4)
+    assert acc.value == 9
 
 
 def test_compacted_log_reads_the_same(spark, scratch):

@@ -63,10 +63,10 @@ def test_cumulative_analytic_delivers_every_row_once(spark, scratch):
     acc = spark.sparkContext.accumulator(0)
     write_parts(src, "meter_readings", [p1, p2], schemas.METER_READINGS)
     run(jobs.cumulative_analytic(stream(spark, src, "meter_readings"), out, ckpt, sink=jobs.CountingSink(acc),
-                                 console_rows=0))
+                                 printed=False))
     write_parts(src, "meter_readings", [p3], schemas.METER_READINGS)
     run(jobs.cumulative_analytic(stream(spark, src, "meter_readings"), out, ckpt, sink=jobs.CountingSink(acc),
-                                 console_rows=0))
+                                 printed=False))
     rows = spark.read.parquet(f"{out}/rows").collect()
     kept = [r for r in p1 + p2 + p3 if r[4] is not None and r[3] == r[3]]
     assert len(rows) == len(kept) == acc.value
