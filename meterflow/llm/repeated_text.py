@@ -27,7 +27,7 @@ from meterflow.llm.suffixes import eight_bytes, equal_neighbours, suffix_order
 LENGTH = 100
 GRAM = 16
 # Text bytes per task of the search; its segments take three to four times as much.
-ROUTE_BYTES = 3 << 20
+ROUTE_BYTES = 3 << 19
 # Text bytes after which a scanning task sends its segments.
 SEND_BYTES = 6 << 20
 
@@ -202,6 +202,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield flush(tables)
 
     def search(group: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return find_repeats(pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in group.column("segments").to_pylist()), length)
 
     sent = rows.mapInArrow(send, StructType([StructField("route", IntegerType()), StructField("segments", BinaryType())]))

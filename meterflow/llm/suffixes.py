@@ -44,7 +44,7 @@ def sort_directly(starts: np.ndarray, eight: np.ndarray, depth: int) -> np.ndarr
 
 
 def suffix_order(text: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``text`` in the order of their suffixes, exact for ``depth`` bytes.
+    """Positions of ``text`` in the order of their suffixes, exact for ``depth`` bytes before a separator.
 
     ``ends`` are the positions of separators, which sort before every byte and
     close the suffixes in front of them; the last position is one.
