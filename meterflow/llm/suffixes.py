@@ -28,7 +28,7 @@ def sort_directly(starts: np.ndarray, eight: np.ndarray, depth: int) -> np.ndarr
     out = starts.copy()
     place = np.arange(len(starts))
     group = np.zeros(len(starts), np.int64)
-    for step in range(0, depth, 8):
+    for step in range(0, depth if len(starts) else 0, 8):
         at = out[place] + step
         key = np.where(at < len(eight), eight[np.minimum(at, len(eight) - 1)], 0)
         order = np.lexsort((key, group))
