@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from meterflow.llm.common import key_filter, mix64, slices, stored, text_mark, utf8_buffer
+from meterflow.llm.common import key_filter, mix64, return_memory, slices, stored, text_mark, utf8_buffer
 from meterflow.llm.suffixes import eight_bytes, equal_neighbours, suffix_order
 
 LENGTH = 100
@@ -29,7 +29,7 @@ GRAM = 16
 # Text bytes per task of the search; its segments take three to four times as much.
 ROUTE_BYTES = 3 << 19
 # Text bytes after which a scanning task sends its segments.
-SEND_BYTES = 6 << 20
+SEND_BYTES = 5 << 20
 
 _VALUE = mix64(np.arange(901, 1157, dtype=np.uint64))
 _BASE = 0x9E6C63D0676A9A99
@@ -192,18 +192,22 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
         tables: list[pa.Table] = []
         size = 0
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 1 << 19):
             tables.append(segments(batch, length))
             size += tables[-1].nbytes
             if size > 4 * SEND_BYTES:
                 yield flush(tables)
                 tables, size = [], 0
+                return_memory()
         if sum(map(len, tables)):
             yield flush(tables)
+        del tables
+        return_memory()
 
     def search(group: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
-        return find_repeats(pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in group.column("segments").to_pylist()), length)
+        found = find_repeats(pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in group.column("segments").to_pylist()), length)
+        return_memory()
+        return found
 
     sent = rows.mapInArrow(send, StructType([StructField("route", IntegerType()), StructField("segments", BinaryType())]))
     places = StructType([StructField(c, IntegerType() if c == "mark" else LongType()) for c in ("doc", "mark", "start", "end")])
