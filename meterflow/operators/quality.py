@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_DELAY_MS = 5_000
 DEFAULT_SEGMENT_US = 1_000_000
 
 
-def late_readings(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts: str = "timestamp",
-                  delivered: str = "received_at", tiebreak: str = "seq",
-                  segment_us: int = DEFAULT_SEGMENT_US, window_ms: int | None = None) -> DataFrame:
-    """Rows at or below the watermark of everything delivered before them.
+def with_highest_before(df: DataFrame, ts: str = "timestamp", delivered: str = "received_at", tiebreak: str = "seq",
+                        segment_us: int = DEFAULT_SEGMENT_US) -> DataFrame:
+    """``df`` with ``seen``: the highest event time among all rows delivered before this one, of every key.
 
-    In delivery order (``delivered``, then ``tiebreak``) the watermark of a row
-    is the highest event time among all earlier rows, of every key, minus
-    ``delay_ms``.  Adds ``behind_ms``: that highest earlier time minus the
-    row's own.  Rows without a time are ignored and are not seen.
-
-    With ``window_ms``, a row is late when its tumbling window of that length
-    has already closed, that is when the window end is at or below the
-    watermark: the rows a windowed stream job drops.  ``window_end`` and
-    ``watermark`` are then added.
+    Delivery order is ``delivered``, then ``tiebreak``.  Rows without an event
+    time are left out.
 
     The prefix maximum runs over the whole table, so it is computed in
     delivery-time segments of ``segment_us``: a running maximum inside each
@@ -37,17 +29,57 @@ def late_readings(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts: str = "ti
     w = Window.partitionBy("_seg").orderBy(delivered, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_local", F.max(ts).over(w))
     summary = _earlier_max(x.groupBy("_seg").agg(F.max(ts).alias("_segmax")))
-    seen = F.greatest(F.col("_local"), F.col("_before"))
     # the rows are already partitioned and sorted on _seg by the window
-    y = x.join(summary.hint("merge"), "_seg").withColumn("_seen", seen)
-    mark = F.col("_seen") - F.lit(delay_ms)
+    y = x.join(summary.hint("merge"), "_seg").withColumn("seen", F.greatest("_local", "_before"))
+    return y.drop("_seg", "_local", "_before")
+
+
+def late_readings(df: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts: str = "timestamp",
+                  delivered: str = "received_at", tiebreak: str = "seq",
+                  segment_us: int = DEFAULT_SEGMENT_US, window_ms: int | None = None) -> DataFrame:
+    """Rows at or below the watermark of everything delivered before them.
+
+    The watermark of a row is the highest event time delivered before it (see
+    ``with_highest_before``) minus ``delay_ms``.  Adds ``behind_ms``: that
+    highest earlier time minus the row's own.  Rows without a time are ignored
+    and are not seen.
+
+    With ``window_ms``, a row is late when its tumbling window of that length
+    has already closed, that is when the window end is at or below the
+    watermark: the rows a windowed stream job drops.  ``window_end`` and
+    ``watermark`` are then added.
+    """
+    y = with_highest_before(df, ts, delivered, tiebreak, segment_us)
+    mark = F.col("seen") - F.lit(delay_ms)
     if window_ms is None:
-        late = y.filter(F.col("_seen").isNotNull() & (F.col(ts) <= mark))
+        late = y.filter(F.col(ts) <= mark)
     else:
-        end = F.col(ts) - F.pmod(F.col(ts), F.lit(window_ms)) + F.lit(window_ms)
-        late = (y.withColumn("window_end", end).withColumn("watermark", mark)
-                .filter(F.col("_seen").isNotNull() & (F.col("window_end") <= F.col("watermark"))))
-    return late.withColumn("behind_ms", F.col("_seen") - F.col(ts)).drop("_seg", "_local", "_before", "_seen")
+        late = (y.withColumn("window_end", closing_time(ts, window_ms)).withColumn("watermark", mark)
+                .filter(F.col("window_end") <= F.col("watermark")))
+    return late.withColumn("behind_ms", F.col("seen") - F.col(ts)).drop("seen")
+
+
+def closing_time(ts: str, window_ms: int) -> Column:
+    """End of the epoch-aligned window that holds an event time, in epoch milliseconds."""
+    return F.col(ts) - F.pmod(F.col(ts), F.lit(window_ms)) + F.lit(window_ms)
+
+
+def late_by_delivery_hour(df: DataFrame, earlier: int | None, delay_ms: int = DEFAULT_DELAY_MS, window_ms: int = 60_000,
+                          ts: str = "timestamp", delivered: str = "received_at") -> DataFrame:
+    """``df`` with ``window_end`` and ``late``, judged as if each delivery hour came as one batch.
+
+    A row is late when its window ended at or before the highest event time of
+    all earlier delivery hours minus ``delay_ms``; ``earlier`` is the highest
+    event time of hours before ``df``.  Rows of an unknown delivery time count
+    as delivered first.  The running maximum is over one row per hour.
+    """
+    hour = F.coalesce(F.floor(F.unix_seconds(F.col(delivered)) / 3600), F.lit(-1 << 62)).alias("_hour")
+    tops = df.groupBy(hour).agg(F.max(ts).alias("_top"))
+    before = F.max("_top").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+    tops = tops.select("_hour", F.greatest(before, F.lit(earlier).cast("long")).alias("_seen"))
+    x = df.select("*", hour, closing_time(ts, window_ms).alias("window_end")).join(tops, "_hour")
+    late = F.coalesce(F.col("window_end") <= F.col("_seen") - F.lit(delay_ms), F.lit(False))
+    return x.withColumn("late", late).drop("_hour", "_seen")
 
 
 def _earlier_max(summary: DataFrame, block: int = 4096) -> DataFrame:

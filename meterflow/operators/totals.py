@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions import is_usable, utc_day
@@ -18,6 +18,10 @@ from meterflow.operators.ordered import ordered_scan, time_bucket
 
 DEFAULT_SEGMENT_MS = None
 
+HOUR_MS = 3_600_000
+# Hours that one step of a long gap is cut into, so that no row ever holds a whole gap.
+GAP_HOURS = 1024
+
 RULES = ("add_reading", "restart")
 
 
@@ -103,6 +107,12 @@ def rises(df: DataFrame, threshold: float, keys: Sequence[str] = ("id",), order:
             .withColumnRenamed(f"prev_{value}", f"previous_{value}").drop("has_prev"))
 
 
+def _increment(value: str) -> Column:
+    """What a scanned reading adds to consumption: nothing at first, its rise, or after a drop all of it."""
+    v, previous = F.col(value), F.col(f"prev_{value}")
+    return F.when(~F.col("has_prev"), F.lit(0.0)).when(v >= previous, v - previous).otherwise(v)
+
+
 def daily_consumption(df: DataFrame, keys: Sequence[str] = ("tag",), order: Sequence[str] = ("timestamp", "seq"),
                       value: str = "value", ts: str = "timestamp", segment_ms: int | None = DEFAULT_SEGMENT_MS) -> DataFrame:
     """Consumption per key and UTC day, counting across resets.
@@ -114,11 +124,53 @@ def daily_consumption(df: DataFrame, keys: Sequence[str] = ("tag",), order: Sequ
     """
     clean = df.filter(is_usable(value, ts))
     scanned = ordered_scan(clean, keys, order, _bucket(ts, segment_ms), values=[value])
-    v, p = F.col(value), F.col(f"prev_{value}")
-    inc = F.when(~F.col("has_prev"), F.lit(0.0)).when(v >= p, v - p).otherwise(v)
     return (scanned.withColumn("day", utc_day(ts))
             .groupBy(*keys, "day")
-            .agg(F.sum(inc).alias("consumption"), F.count(F.lit(1)).alias("readings")))
+            .agg(F.sum(_increment(value)).alias("consumption"), F.count(F.lit(1)).alias("readings")))
+
+
+def hourly_load(df: DataFrame, keys: Sequence[str] = ("tag",), order: Sequence[str] = ("timestamp", "seq"),
+                value: str = "value", ts: str = "timestamp", segment_ms: int | None = DEFAULT_SEGMENT_MS) -> DataFrame:
+    """Consumption per key and UTC clock hour without gaps, counting across resets.
+
+    A reading's increment (see ``daily_consumption``) is spread evenly over the
+    time since the key's previous reading, so a reporting gap is filled with
+    the load that it must have had.  Returns keys, ``hour_start``,
+    ``consumption`` and ``readings`` for every hour from the key's first
+    reading to its last.
+    """
+    scanned = ordered_scan(df.filter(is_usable(value, ts)), keys, order, _bucket(ts, segment_ms), values=[value, ts])
+    x = scanned.select(*keys, _increment(value).alias("_increment"), F.col(ts).alias("_to"),
+                       F.coalesce(f"prev_{ts}", ts).alias("_from"))
+    x = x.withColumn("_first", time_bucket("_from", HOUR_MS)).withColumn("_last", time_bucket("_to", HOUR_MS))
+    x = x.withColumn("_step", F.explode(F.sequence("_first", "_last", F.lit(GAP_HOURS).cast("long"))))
+    x = x.withColumn("_hour", F.explode(F.sequence("_step", F.least(F.col("_step") + GAP_HOURS - 1, "_last"))))
+    start = F.col("_hour") * HOUR_MS
+    inside = F.least("_to", start + HOUR_MS) - F.greatest("_from", start)
+    share = F.when(F.col("_first") == F.col("_last"), F.col("_increment")).otherwise(
+        F.col("_increment") * inside / (F.col("_to") - F.col("_from")))
+    return (x.groupBy(*keys, F.timestamp_millis(start).alias("hour_start"))
+            .agg(F.sum(share).alias("consumption"), F.count_if(F.col("_hour") == F.col("_last")).alias("readings")))
+
+
+def running_counts(df: DataFrame, keys: Sequence[str] = ("name",), order: Sequence[str] = ("timestamp", "seq"),
+                   value: str = "value", ts: str = "timestamp", segment_ms: int | None = DEFAULT_SEGMENT_MS) -> DataFrame:
+    """Keys, ``ts``, ``count`` and ``next_<ts>`` of each reading.
+
+    The count starts at a key's first value and each later row adds 1;
+    ``next_<ts>`` is null on a key's last row.
+    """
+    def step(cur, prev, has_prev):
+        return F.when(has_prev, F.lit(1.0)).otherwise(cur[value])
+
+    scanned = ordered_scan(df.filter(is_usable(value, ts)), keys, order, _bucket(ts, segment_ms), values=[ts, value],
+                           step=step, with_next=True, step_uses_prev=False)
+    return scanned.select(*keys, ts, F.col("running").cast("double").alias("count"), f"next_{ts}")
+
+
+def silent_after(gap_ms: int, ts: str = "timestamp") -> Column:
+    """Whether a row of ``running_counts`` has no successor within ``gap_ms``."""
+    return F.col(f"next_{ts}").isNull() | (F.col(f"next_{ts}") - F.col(ts) > F.lit(gap_ms))
 
 
 def idle_reports(df: DataFrame, keys: Sequence[str] = ("name",), gap_ms: int = 60_000,
@@ -132,14 +184,5 @@ def idle_reports(df: DataFrame, keys: Sequence[str] = ("name",), gap_ms: int = 6
     and ``report_time`` = the row's time + ``gap_ms``.  A gap of exactly
     ``gap_ms`` reports nothing.
     """
-    clean = df.filter(is_usable(value, ts))
-
-    def step(cur, prev, has_prev):
-        return F.when(has_prev, F.lit(1.0)).otherwise(cur[value])
-
-    scanned = ordered_scan(clean, keys, order, _bucket(ts, segment_ms), values=[ts, value], step=step,
-                           with_next=True, step_uses_prev=False)
-    silent = ~F.col("has_next") | ((F.col(f"next_{ts}") - F.col(ts)) > F.lit(gap_ms))
-    return scanned.filter(silent).select(
-        *keys, F.col("running").cast("double").alias("count"), (F.col(ts) + F.lit(gap_ms)).alias("report_time")
-    )
+    counts = running_counts(df, keys, order, value, ts, segment_ms).filter(silent_after(gap_ms, ts))
+    return counts.select(*keys, "count", (F.col(ts) + F.lit(gap_ms)).alias("report_time"))

@@ -101,6 +101,11 @@ def daily_meter_consumption(spark: SparkSession, folder: str) -> DataFrame:
         "tag", "day", "consumption", "readings")
 
 
+def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumption per tag and UTC clock hour, with what a reporting gap hides spread over its hours."""
+    return totals.hourly_load(read_meter_readings(spark, folder), keys=("tag",))
+
+
 def idle_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per counter, reported after more than 60 s of silence."""
     return totals.idle_reports(read_counter_readings(spark, folder), keys=("name",), gap_ms=60_000)

@@ -147,6 +147,30 @@ def idle_count_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return spark.read.parquet(f"{base}/out")
 
 
+def idle_count_stream_exact(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running counts of on-time readings, reported after each silence of more than 60 s."""
+    base = run_folder(spark, "idle_count_stream_exact")
+    _run(jobs.exact_idle_count_stream(_stream(spark, folder, "counter_readings", max_files_per_trigger),
+                                      f"{base}/out", f"{base}/checkpoint"))
+    return jobs.exact_idle_reports(spark, f"{base}/out")
+
+
+def late_row_side_output_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings that came too late for their 60 s snapshot, each delivery hour judged as one batch."""
+    base = run_folder(spark, "late_row_side_output_stream")
+    _run(jobs.snapshots_with_late_output(_stream(spark, folder, "meter_readings", max_files_per_trigger),
+                                         f"{base}/out", f"{base}/checkpoint"))
+    return read_batches(spark, f"{base}/out/late").drop("batch_id")
+
+
+def totalize_messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Gateway messages validated, totalized per tag and published as messages again."""
+    base = run_folder(spark, "totalize_messages")
+    _run(jobs.totalize_messages_stream(_stream(spark, folder, "reading_messages", max_files_per_trigger),
+                                       f"{base}/out", f"{base}/checkpoint"))
+    return read_batches(spark, f"{base}/out/feed").drop("batch_id")
+
+
 def cumulative_window_delta_stream(spark: SparkSession, folder: str,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Window deltas per tag and their running balance from 10000, on a stream."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from meterflow.functions import is_usable, reading_line, words
-from meterflow.operators import windows
+from meterflow.operators import quality, totals, windows
 from meterflow.operators.cleaning import with_event_time
 from meterflow.session import use_rocksdb_state
 from meterflow.sinks.outputs import KeyedLog, RowSink, console, deliver_once, read_batches, write_batch_once
@@ -123,31 +123,34 @@ class CountingSink(RowSink):
             self.accumulator.add(self.n)
 
 
+def totalize_micro_batch(batch: DataFrame, batch_id: int, out: str, keys: Sequence[str], rule: str, order: Sequence[str],
+                         deliver=None, segment_rows: int = state_table.DEFAULT_SEGMENT_ROWS) -> None:
+    """Totalize one micro-batch from the state left by those before it.
+
+    The rows go to ``<out>/rows`` and the new state to ``<out>/state``, each
+    written once per batch id.  ``deliver``, if given, is called as
+    ``deliver(rows, batch_id)`` with the written rows before the state moves on.
+    """
+    spark = batch.sparkSession
+    state = state_table.read_state(spark, f"{out}/state", state_table.state_schema(StructType([batch.schema[k] for k in keys])),
+                                   before=batch_id)
+    rows = state_table.totalize_batch(batch, state, keys, rule, order, segment_rows=segment_rows)
+    rows = spark.read.schema(rows.schema).parquet(write_batch_once(rows, f"{out}/rows", batch_id))
+    if deliver is not None:
+        deliver(rows.drop("running"), batch_id)
+    write_batch_once(state_table.next_state(rows, state, keys, order), f"{out}/state", batch_id)
+
+
 def totalize_with_state_table(readings: DataFrame, out: str, checkpoint: str, keys: Sequence[str] = ("name",),
                               rule: str = "add_reading", order: Sequence[str] = ("received_at", "seq"),
                               deliver=None, trigger: dict | None = None,
                               segment_rows: int = state_table.DEFAULT_SEGMENT_ROWS):
     """Running totals per key on a stream, spread over many tasks, with state in a table.
 
-    Each micro-batch is totalized by ``state_table.totalize_batch`` from the
-    state left by the batches before it; the rows go to ``<out>/rows`` and the
-    new state to ``<out>/state``, each written once per batch id.  ``deliver``,
-    if given, is called as ``deliver(rows, batch_id)`` with the written rows to
-    hand them to further sinks.
+    Each micro-batch goes through ``totalize_micro_batch``.
     """
-    spark = readings.sparkSession
-    key_schema = StructType([readings.schema[k] for k in keys])
-    sschema = state_table.state_schema(key_schema)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        state = state_table.read_state(spark, f"{out}/state", sschema, before=batch_id)
-        totals = state_table.totalize_batch(batch, state, keys, rule, order, segment_rows=segment_rows)
-        totals = spark.read.schema(totals.schema).parquet(write_batch_once(totals, f"{out}/rows", batch_id))
-        if deliver is not None:
-            deliver(totals.drop("running"), batch_id)
-        write_batch_once(state_table.next_state(totals, state, keys, order), f"{out}/state", batch_id)
-
-    return _writer(readings, checkpoint, trigger).foreachBatch(each).start()
+    return _writer(readings, checkpoint, trigger).foreachBatch(
+        lambda batch, batch_id: totalize_micro_batch(batch, batch_id, out, keys, rule, order, deliver, segment_rows)).start()
 
 
 def read_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -266,6 +269,59 @@ def idle_count_stream(counters: DataFrame, out: str, checkpoint: str, gap_ms: in
     return _writer(reports, checkpoint, trigger).format("parquet").option("path", out).start()
 
 
+def exact_idle_count_stream(counters: DataFrame, out: str, checkpoint: str, gap_ms: int = 60_000, delay_ms: int = 5_000,
+                            trigger: dict | None = None):
+    """Running counts of on-time readings, reported after each silence of more than ``gap_ms``.
+
+    A reading is late, and dropped, when it lies ``delay_ms`` or more behind
+    the highest event time delivered before it, so the result does not depend
+    on how the feed is cut into micro-batches.  Readings wait until nothing
+    earlier can arrive on time any more; then an ordered scan counts them,
+    each counter going on from the last row of its name in the micro-batch
+    before.  ``exact_idle_reports`` reads the result.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = quality.with_highest_before(batch.filter(is_usable("value", "timestamp")))
+        waiting, counted = _idle_state(spark, out, delay_ms, before=batch_id)
+        # The highest reading is never late and always waits, so it carries the watermark on.
+        seen = None if waiting is None else waiting.agg(F.max("timestamp")).first()[0]
+        limit = F.greatest("seen", F.lit(seen).cast("long")) - F.lit(delay_ms)
+        rows = rows.filter(limit.isNull() | (F.col("timestamp") > limit)).select("name", "value", "timestamp", "seq")
+        rows = rows if waiting is None else rows.unionByName(waiting)
+        rows = spark.read.schema(rows.schema).parquet(write_batch_once(rows, f"{out}/on_time", batch_id))
+        top = rows.agg(F.max("timestamp")).first()[0]
+        ready = rows.filter(F.col("timestamp") <= F.lit(None if top is None else top - delay_ms).cast("long"))
+        counts = totals.running_counts(ready if counted is None else ready.unionByName(counted))
+        write_batch_once(counts.filter(totals.silent_after(gap_ms)), f"{out}/silences", batch_id)
+
+    return _writer(counters, checkpoint, trigger).foreachBatch(each).start()
+
+
+def _idle_state(spark: SparkSession, out: str, delay_ms: int,
+                before: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+    """What ``exact_idle_count_stream`` carries on: readings still waiting, and each name's last count as a reading."""
+    reading = "name string, value double, timestamp long, seq long"
+    rows = state_table.read_state(spark, f"{out}/on_time", reading, before)
+    counts = state_table.read_state(spark, f"{out}/silences", "name string, timestamp long, count double, next_timestamp long",
+                                    before)
+    if rows is not None:
+        top = rows.agg(F.max("timestamp")).first()[0]
+        rows = rows.filter(F.col("timestamp") > F.lit(None if top is None else top - delay_ms).cast("long"))
+    if counts is not None:
+        counts = counts.filter("next_timestamp is null").select(
+            "name", F.col("count").alias("value"), "timestamp", F.lit(-(1 << 63)).cast("long").alias("seq"))
+    return rows, counts
+
+
+def exact_idle_reports(spark: SparkSession, out: str, gap_ms: int = 60_000, delay_ms: int = 5_000) -> DataFrame:
+    """``name``, ``count`` and ``report_time`` of each silence so far; the end of the feed counts as one."""
+    waiting, counted = _idle_state(spark, out, delay_ms)
+    ended = read_batches(spark, f"{out}/silences").filter("next_timestamp is not null")
+    ended = ended.select("name", "count", (F.col("timestamp") + F.lit(gap_ms)).alias("report_time"))
+    return ended.unionByName(totals.idle_reports(waiting.unionByName(counted), gap_ms=gap_ms))
+
+
 def window_delta_balance_stream(readings: DataFrame, out: str, checkpoint: str, opening: float = 10000.0,
                                 size: str = "60 seconds", delay: str = DEFAULT_DELAY,
                                 trigger: dict | None = None):
@@ -331,6 +387,38 @@ def window_min_with_late_output(stream: DataFrame, out: str, checkpoint: str, ke
     return _writer(stream, checkpoint, trigger).foreachBatch(each).start()
 
 
+def snapshots_with_late_output(readings: DataFrame, out: str, checkpoint: str, delay_ms: int = 5_000, size_ms: int = 60_000,
+                               trigger: dict | None = None):
+    """Snapshots per tag and window, with the readings that come too late for their window in a side table.
+
+    Each delivery hour is judged as one batch (``quality.late_by_delivery_hour``).
+    A micro-batch may bring many of them but must hold whole hours, in order.
+    Late readings go to ``<out>/late``; all others add to the lowest value and
+    number of rows of their window in ``<out>/snapshots``, which
+    ``merged_snapshots`` reads.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tops = state_table.read_state(spark, f"{out}/highest", "timestamp long", batch_id)
+        earlier = None if tops is None else tops.first()[0]
+        rows = quality.late_by_delivery_hour(batch.filter(is_usable("value", "timestamp")), earlier, delay_ms, size_ms)
+        write_batch_once(rows.filter("late").drop("late"), f"{out}/late", batch_id)
+        on_time = rows.filter("not late").groupBy("tag", "window_end")
+        write_batch_once(on_time.agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("rows")), f"{out}/snapshots", batch_id)
+        top = batch.filter(is_usable("value", "timestamp")).agg(F.max("timestamp").alias("timestamp"))
+        top = top.select(F.greatest("timestamp", F.lit(earlier).cast("long")).alias("timestamp"))
+        write_batch_once(top, f"{out}/highest", batch_id)
+
+    return _writer(readings, checkpoint, trigger).foreachBatch(each).start()
+
+
+def merged_snapshots(spark: SparkSession, out: str) -> DataFrame:
+    """The snapshot table of ``snapshots_with_late_output``: one row per tag and window."""
+    parts = read_batches(spark, f"{out}/snapshots").groupBy("tag", "window_end")
+    merged = parts.agg(F.min("value").alias("value"), F.sum("rows").alias("rows"))
+    return merged.select("tag", F.lit("CUMULATIVE").alias("label"), "value", "window_end", "rows")
+
+
 def late_output_views(spark: SparkSession, out: str, schema: StructType, keys: Sequence[str] = ("id",),
                       value: str = "temperature", delay_ms: int = 5_000):
     """``(closed window minima, late rows)`` of ``window_min_with_late_output``.
@@ -387,6 +475,29 @@ def ingest_messages_stream(messages: DataFrame, out: str, checkpoint: str, trigg
     return _writer(messages, checkpoint, trigger).foreachBatch(each).start()
 
 
+def totalize_messages_stream(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """From gateway messages to published totals: validate, total per tag in ``msg_id`` order, publish.
+
+    Each valid message gives one message in ``<out>/feed`` whose ``payload`` is
+    the reading with its tag's running total for a value, itself a valid
+    gateway payload.  Invalid messages go to ``<out>/quarantine`` with a reason
+    and change no total.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = parse_messages(batch)
+        parsed = spark.read.schema(parsed.schema).parquet(write_batch_once(parsed, f"{out}/parsed", batch_id))
+        write_batch_once(quarantined(parsed), f"{out}/quarantine", batch_id)
+        totalize_micro_batch(valid_readings(parsed), batch_id, f"{out}/totals", ("tag",), "add_reading", ("msg_id",),
+                             deliver=publish)
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        payload = F.to_json(F.struct("device_id", "name", "tag", "value", "timestamp")).alias("payload")
+        write_batch_once(rows.select("msg_id", "tag", "timestamp", "value", payload), f"{out}/feed", batch_id)
+
+    return _writer(messages, checkpoint, trigger).foreachBatch(each).start()
+
+
 def print_and_keep(df: DataFrame, job: str, out: str, checkpoint: str, output_mode: str = "append",
                    keys: Sequence[str] | None = None, trigger: dict | None = None):
     """Keep each micro-batch's rows under ``out`` and print every one of them on the console.

@@ -17,6 +17,7 @@ BATCH = {
     "totalize_per_tag": batch.totalize_per_tag,
     "meter_reset_events": batch.meter_reset_events,
     "daily_meter_consumption": batch.daily_meter_consumption,
+    "hourly_load_profile": batch.hourly_load_profile,
     "idle_count": batch.idle_count,
     "temperature_jump_alerts": batch.temperature_jump_alerts,
     "counter_snapshot_job": batch.counter_snapshot_job,
@@ -46,6 +47,8 @@ STREAMS = {
     "socket_word_count": streams.socket_word_count,
     "ingest_meter_messages": streams.ingest_meter_messages_stream,
     "window_min": batch.sensor_window_stats,
+    "idle_count_stream_exact": streams.idle_count_stream_exact,
+    "late_row_side_output_stream": streams.late_row_side_output_stream,
 }
 
 

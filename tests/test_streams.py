@@ -1,11 +1,16 @@
+import json
 import os
 from collections import Counter
+from random import Random
+
+from pyspark.sql import functions as F
 
 from helpers import ms, received, write_parts
 from meterflow import schemas
 from meterflow.operators import windows
 from meterflow.sinks.outputs import KeyedLog
 from meterflow.sources import read_table
+from meterflow.sources.messages import parse_messages
 from meterflow.streaming import jobs
 
 
@@ -192,3 +197,65 @@ def test_idle_count_stream_timers_survive_restart(spark, scratch):
     run(jobs.idle_count_stream(stream(spark, src, "counter_readings"), out, ckpt))
     got = sorted((r["name"], r["count"], r["report_time"] - ms(0)) for r in spark.read.parquet(out).collect())
     assert [g for g in got if g[0] == "m"] == [("m", 7.0, 130000), ("m", 8.0, 260000)]
+
+
+def test_exact_idle_counts_do_not_depend_on_batches(spark, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    random = Random(4)
+    rows, at = [], 0.0
+    for i in range(120):
+        at += random.choice([0.5, 2, 40, 61])
+        rows.append((random.choice("ab"), float(random.randint(1, 9)), ms(at - random.choice([0, 0, 3, 5, 90])), received(i), i))
+    rows[3:3] = [("a", None, ms(9000), received(3), 900), ("b", 1.0, None, received(3), 901)]
+    for part, size in enumerate((1, 50, 7, 64)):  # a stop and restart after each part
+        src = os.path.join(scratch, "src")
+        write_parts(src, "counter_readings", [rows[:size]], schemas.COUNTER_READINGS)
+        rows = rows[size:] or rows
+        run(jobs.exact_idle_count_stream(stream(spark, src, "counter_readings"), out, ckpt))
+    every = spark.read.schema(schemas.COUNTER_READINGS).parquet(src).collect()
+    seen, on_time = None, {}
+    for r in sorted((r for r in every if r.value is not None and r.timestamp is not None), key=lambda r: r.seq):
+        if seen is None or r.timestamp > seen - 5000:
+            on_time.setdefault(r["name"], []).append((r.timestamp, r.seq, r.value))
+        seen = max(seen or 0, r.timestamp)
+    want = []
+    for name, found in on_time.items():
+        found.sort()
+        for i, (t, _, _) in enumerate(found):
+            if i + 1 == len(found) or found[i + 1][0] - t > 60_000:
+                want.append((name, found[0][2] + i, t + 60_000))
+    assert len(want) > 10 and sorted(map(tuple, jobs.exact_idle_reports(spark, out).collect())) == sorted(want)
+
+
+def test_each_reading_is_in_a_snapshot_or_late(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+
+    def reading(seq, at, delivered, value=1.0):
+        return "d", "N", "d.N", value, ms(at), received(delivered), seq
+
+    hours = [[reading(0, 10, 10), reading(1, 3500, 3500), reading(2, 20, 3599, 0.5)],  # the first hour drops nothing
+             [reading(3, 30, 3600), reading(4, 3434, 3601), reading(5, 3480, 3602), reading(6, 7000, 7000, None)],
+             [reading(7, 3450, 7200), reading(8, 9000, 7201)]]
+    for hour in hours:
+        write_parts(src, "meter_readings", [hour], schemas.METER_READINGS)
+        run(jobs.snapshots_with_late_output(stream(spark, src, "meter_readings"), out, ckpt))
+    late = {r.seq: r.window_end - ms(0) for r in spark.read.parquet(f"{out}/late").collect()}
+    assert late == {3: 60_000, 4: 3_480_000, 7: 3_480_000}
+    found = {r.window_end - ms(0): (r.value, r.rows) for r in jobs.merged_snapshots(spark, out).collect()}
+    assert found == {60_000: (0.5, 2), 3_540_000: (1.0, 2), 9_060_000: (1.0, 1)}
+
+
+def test_published_totals_are_valid_messages(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    # Made-up gateway messages.
+    values = [("t", 100), ("t", 110.5), ("u", -3), ("t", 5), (None, 1), ("t", "9"), ("", 2), ("u", 4)]
+    rows = [(i, received(i), "gw", json.dumps({"device_id": 'd"1', "name": "é", "tag": tag, "value": v, "timestamp": 7 + i}))
+            for i, (tag, v) in enumerate(values)]
+    for part in (rows[:3], rows[3:]):
+        write_parts(src, "reading_messages", [part], schemas.READING_MESSAGES)
+        run(jobs.totalize_messages_stream(stream(spark, src, "reading_messages"), out, ckpt))
+    feed = spark.read.parquet(f"{out}/feed")
+    assert {r.msg_id: r.value for r in feed.collect()} == {0: 100, 1: 110.5, 2: -6, 3: 10, 6: 2, 7: 1}
+    again = parse_messages(feed.select("msg_id", F.col("value").alias("total"), F.col("timestamp").alias("at"), "payload"))
+    assert all(r.reason is None and r.value == r.total and r.timestamp == r.at and r.device_id == 'd"1' for r in again.collect())
+    assert {r.msg_id for r in spark.read.parquet(f"{out}/quarantine").collect()} == {4, 5}

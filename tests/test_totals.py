@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -134,3 +135,15 @@ def test_drops_rises_and_daily_consumption(spark):
     assert days[("d.T", "2024-01-01")] == (20.0, 3)
     assert days[("d.T", "2024-01-02")] == (5.0 + 10.0, 2)
     assert days[(None, "2024-01-01")] == (0.0, 1)
+
+
+def test_hourly_load_fills_reporting_gaps(spark):
+    hour = 3600
+    rows = [("d", "N", tag, value, ms(at * hour), received(0), i) for i, (tag, value, at) in enumerate([
+        ("a", 100.0, 10.5), ("a", 140.0, 12.5), ("a", 7.0, 12.5), ("a", 8.0, 14), (None, 3.0, 1.25), (None, 4.0, 2000.25)])]
+    found = {(r.tag, (r.hour_start - received(0).replace(tzinfo=None)).total_seconds() / hour): (r.consumption, r.readings)
+             for r in totals.hourly_load(meters(spark, rows)).collect()}
+    assert {k[1]: v for k, v in found.items() if k[0]} == {
+        10: (10.0, 1), 11: (20.0, 0), 12: (17.0 + 1 / 3, 2), 13: (pytest.approx(2 / 3), 0), 14: (0.0, 1)}
+    gap = [v for k, v in found.items() if k[0] is None]
+    assert len(gap) == 2000 and sum(c for c, _ in gap) == pytest.approx(1.0) and sum(n for _, n in gap) == 2
