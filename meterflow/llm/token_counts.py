@@ -24,6 +24,8 @@ from meterflow.llm.encoding import PLAIN_SPLIT, UNUSUAL, load_encoder
 SAMPLE_ROWS = 20_000
 FREQUENT = 50_000
 WORKER_CACHE = 500_000
+# Longer pre-tokens hardly ever come again, and would fill the worker's memory.
+CACHED_CHARS = 100
 
 
 class PretokenLengths(dict):
@@ -35,6 +37,8 @@ class PretokenLengths(dict):
 
     def __missing__(self, word: str) -> int:
         n = len(self.encode(word, add_special_tokens=False).ids)
+        if len(word) > CACHED_CHARS:
+            return n
         if len(self) >= len(self.frequent) + self.most:
             self.clear()
             self.update(self.frequent)
@@ -59,7 +63,7 @@ def frequent_pretokens(docs: DataFrame, tokenizer: str, text: str = "text", samp
             for value in batch.column("text").to_pylist():
                 if value and not UNUSUAL.search(value):
                     found.update(PLAIN_SPLIT.findall(value))
-        top = found.most_common(most)
+        top = [(w, n) for w, n in found.most_common(most) if len(w) <= CACHED_CHARS]
         yield pa.RecordBatch.from_arrays(
             [pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
 

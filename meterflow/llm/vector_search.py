@@ -82,7 +82,7 @@ class BallTree:
 
     def search(self, query: np.ndarray, bounds: list[float], k: int, least: float,
                skip: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores that can be among the ``k`` best, all ties of the last one included, but row ``skip``."""
+        """Rows and scores of the ``k`` best but row ``skip``, ties to the first rows."""
         heap = [(-bounds[0], 0)]
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
         while heap and -heap[0][0] >= least:
@@ -100,7 +100,8 @@ class BallTree:
             if len(scores) >= k:
                 least = max(least, np.partition(scores, -k)[-k])
                 rows, scores = rows[scores >= least], scores[scores >= least]
-        return rows, scores
+        best = np.lexsort((rows, -scores))[:k]
+        return rows[best], scores[best]
 
 
 def top_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0,
@@ -146,7 +147,8 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, scal
     held = rows.select("row", "id", "vector", shard, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found: list[list] = [[], [], [], []]
+        found: list[list] = [[], [], []]
+        held = held.sort_by("id")  # so that ties go to the smaller id, a null id last
         if asked.num_rows and held.num_rows:
             tree = BallTree(matrix(held.column("vector"), width, scale))
             q = matrix(asked.column("vector"), width, scale)
@@ -157,7 +159,7 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, scal
                 found[0].append(np.full(len(near), i))
                 found[1].append(near)
                 found[2].append(scores)
-        asks, near, scores = (np.concatenate(c) if c else np.zeros(0) for c in found[:3])
+        asks, near, scores = (np.concatenate(c) if c else np.zeros(0) for c in found)
         asks, near = asks.astype(np.int64), near.astype(np.int64)
         return pa.table([asked.column("row").take(asks), asked.column("id").take(asks), held.column("id").take(near),
                          pa.array(scores.astype(np.int64))], names=["row", "query_id", "vec_id", "score"])
