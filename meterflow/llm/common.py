@@ -108,23 +108,33 @@ def keep_rows(docs: DataFrame, found: DataFrame, doc_id: str, text: str) -> Data
     return kept.select("document.*")
 
 
-def key_filter(keys: DataFrame, key: str, bits: int = 1 << 25) -> Callable[[Column], Column]:
-    """A test that every value of ``keys[key]`` (long) passes, and of other values the fewer the fewer keys there are.
-
-    It spares rows without a partner the shuffle of a join.  What is broadcast
-    never exceeds ``bits`` bits.
-    """
+def key_bitmap(keys: DataFrame, key: str, bits: int = 1 << 25) -> np.ndarray:
+    """One bit per remainder of ``keys[key]`` (long) by ``bits``, in bytes; its size does not grow with the keys."""
     place = F.pmod(F.col(key), F.lit(bits))
     pages = (keys.select(F.shiftright(place, 15).alias("page"), (place % 32768).alias("place"))
              .groupBy("page").agg(F.bitmap_construct_agg("place").alias("bitmap")).collect())
     table = np.zeros((max(1, bits >> 15), 4096), np.uint8)
     for page in pages:
         table[page.page] = np.frombuffer(page.bitmap, np.uint8)
-    known = keys.sparkSession.sparkContext.broadcast(table.ravel())
+    return table.ravel()
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which ``keys`` a ``key_bitmap`` may hold: all that it was made of, and few others."""
+    at = keys % (8 * len(bitmap))
+    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def key_filter(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A test that every value of ``keys[key]`` (long) passes, and of other values the fewer the fewer keys there are.
+
+    It spares rows without a partner the shuffle of a join.  What is broadcast
+    is a ``key_bitmap``, so it has a fixed size.
+    """
+    known = keys.sparkSession.sparkContext.broadcast(key_bitmap(keys, key))
 
     @F.arrow_udf(BooleanType())
     def among(column: pa.Array) -> pa.Array:
-        at = column.to_numpy(zero_copy_only=False) % bits
-        return pa.array((known.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+        return pa.array(in_bitmap(known.value, column.to_numpy(zero_copy_only=False)))
 
     return among

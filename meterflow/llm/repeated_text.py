@@ -8,6 +8,11 @@ equal strings meet, and neighbouring strings, which mostly share that hash,
 travel together as one segment.  Equal segments collapse before and after the
 shuffle.  Segments that are only partly equal are sorted by suffix, and equal
 strings are neighbours with a common prefix of ``length`` or more.
+
+Around the edges of a passage that very many documents share, one hash has
+a different segment in each of them.  Such hashes are found in a small share
+of the documents beforehand, and their strings travel one by one, each to the
+task that its whole content names.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from meterflow.llm.common import key_filter, mix64, return_memory, slices, stored, text_mark, utf8_buffer
+from meterflow.llm.common import in_bitmap, key_bitmap, key_filter, mix64, return_memory, slices, stored, text_mark, utf8_buffer
 from meterflow.llm.suffixes import eight_bytes, equal_neighbours, suffix_order
 
 LENGTH = 100
@@ -30,6 +35,10 @@ GRAM = 16
 ROUTE_BYTES = 3 << 19
 # Text bytes after which a scanning task sends its segments.
 SEND_BYTES = 5 << 20
+# Different segments of one anchor that a task may get; beyond about so many they are split into strings.
+MOST_VARIANTS = 100_000
+# So many of them are expected among the documents looked at beforehand, and half as many count.
+VARIANTS_SEEN = 10
 
 _VALUE = mix64(np.arange(901, 1157, dtype=np.uint64))
 _BASE = 0x9E6C63D0676A9A99
@@ -84,6 +93,54 @@ def segments(batch: pa.RecordBatch, length: int) -> pa.Table:
                      batch.column("mark").take(pa.array(doc)), start - offsets[doc], strings, text.cast(pa.binary())], SEGMENT)
 
 
+def crowded_anchors(rows: DataFrame, length: int, most_variants: int) -> np.ndarray:
+    """A bitmap of the anchors with about ``most_variants`` different segments or more.
+
+    It is judged from a share of ``rows`` and only decides how strings travel.
+    """
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 19):
+            table = segments(batch, length).select(["anchor", "text"])
+            yield from table.set_column(0, "anchor", table.column("anchor").cast(pa.int64())).to_batches()
+
+    seen = rows.sample(min(1.0, VARIANTS_SEEN / most_variants), seed=1).mapInArrow(anchored, "anchor long, text binary")
+    variants = seen.select("anchor", F.xxhash64("text").alias("variant")).distinct().groupBy("anchor").count()
+    return key_bitmap(variants.filter(F.col("count") >= VARIANTS_SEEN // 2), "anchor")
+
+
+def split_crowded(table: pa.Table, crowded: np.ndarray, length: int) -> pa.Table:
+    """Segments with those of ``crowded`` anchors cut into single strings, each with a hash of its own as anchor."""
+    split = in_bitmap(crowded, table.column("anchor").to_numpy().astype(np.int64))
+    if not split.any():
+        return table
+    part = table.filter(pa.array(split)).combine_chunks()
+    _, doc, mark, start, strings = numbered(part)
+    of = np.repeat(np.arange(len(part)), strings)
+    inside = np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings)
+    sizes = strings + length - 1
+    data = np.frombuffer(b"".join(part.column("text").to_pylist()), np.uint8)
+    at = (np.cumsum(sizes) - sizes)[of] + inside
+    text = np.empty((len(of), length), np.uint8)
+    content = np.zeros(len(of), np.uint64)
+    for i in range(length):
+        text[:, i] = data[at + i]
+        content = content * np.uint64(_BASE) + _VALUE[text[:, i]]
+    ends = np.arange(0, text.size + 1, length, dtype=np.int64)
+    text = pa.Array.from_buffers(pa.large_binary(), len(of), [None, pa.py_buffer(ends), pa.py_buffer(text)])
+    single = pa.table([mix64(content) >> np.uint64(_PLACE_BITS), doc[of], mark[of], start[of] + inside,
+                       np.ones(len(of), np.int64), text.cast(pa.binary())], SEGMENT)
+    return pa.concat_tables([table.filter(pa.array(~split)), single.cast(table.schema)])
+
+
+def joined_neighbours(table: pa.Table) -> pa.Table:
+    """Segments without text, those that follow one another in a document as one."""
+    _, doc, mark, start, strings = numbered(table)
+    follows = (doc[1:] == doc[:-1]) & (mark[1:] == mark[:-1]) & (start[1:] == start[:-1] + strings[:-1])
+    head = np.flatnonzero(np.r_[True, ~follows])
+    out = table.take(pa.array(head))
+    return out.set_column(4, "strings", pa.array(np.add.reduceat(strings, head)))
+
+
 def numbered(table: pa.Table) -> list[np.ndarray]:
     anchor, doc, mark, start, strings = (table.column(c).to_numpy() for c in SEGMENT[:5])
     return [anchor, doc, mark, start.astype(np.int64), strings.astype(np.int64)]
@@ -158,7 +215,7 @@ def packed(table: pa.Table) -> bytes:
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
-                   route_bytes: int = ROUTE_BYTES) -> DataFrame:
+                   route_bytes: int = ROUTE_BYTES, most_variants: int = MOST_VARIANTS) -> DataFrame:
     """Texts as UTF-8 bytes without their repeated strings.
 
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
@@ -175,25 +232,32 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = docs.select(key.alias("doc"), mark, F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     routes = max(1, -(-total // route_bytes))
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_anchors(rows, length, most_variants))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(tables: list[pa.Table]) -> pa.RecordBatch:
             table = pa.concat_tables(tables).combine_chunks()
-            # A segment that stands earlier in these texts is repeated, whatever others hold.
-            again = pa.array(later_copies(table))
-            table = table.set_column(5, "text", pc.if_else(again, pa.scalar(b"", pa.binary()), table.column("text")))
+            # A segment that stands earlier in these texts is repeated, whatever others hold, and any task may report it.
+            again = later_copies(table)
+            known = table.filter(pa.array(again))
+            table = table.filter(pa.array(~again))
             anchor = table.column("anchor").to_numpy()
             route = anchor % np.uint64(routes)
             table = table.set_column(0, "anchor", pa.array(anchor // np.uint64(routes) % np.uint64(1 << 24))).cast(SENT)
             order = np.argsort(route, kind="stable")
             found, at = np.unique(route[order], return_index=True)
             blobs = [packed(table.take(pa.array(part))) for part in np.split(order, at[1:])]
+            if len(known):
+                any_route = mix64(known.column("doc").to_numpy()[:1].astype(np.uint64)) % np.uint64(routes)
+                known = joined_neighbours(known.set_column(0, "anchor", pa.array(np.zeros(len(known), np.uint64)))
+                                          .set_column(5, "text", pa.array([b""] * len(known), pa.binary())))
+                found, blobs = np.r_[found, any_route], [*blobs, packed(known.cast(SENT))]
             return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(blobs, pa.binary())], ["route", "segments"])
 
         tables: list[pa.Table] = []
         size = 0
         for batch in slices(batches, "text", 1 << 19):
-            tables.append(segments(batch, length))
+            tables.append(split_crowded(segments(batch, length), crowded.value, length))
             size += tables[-1].nbytes
             if size > 4 * SEND_BYTES:
                 yield flush(tables)

@@ -126,9 +126,10 @@ def test_near_duplicates(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
-def test_repeated_strings_are_removed(docs, rows, empty):
+@pytest.mark.parametrize("most_variants", [4, repeated_text.MOST_VARIANTS])
+def test_repeated_strings_are_removed(docs, rows, empty, most_variants):
     seen = set()
-    found = {r.doc_id: r for r in repeated_text.remove_repeats(docs, route_bytes=20_000).collect()}
+    found = {r.doc_id: r for r in repeated_text.remove_repeats(docs, route_bytes=20_000, most_variants=most_variants).collect()}
     for i, t, *_ in rows:
         data = (t or "").encode()
         gone = np.zeros(len(data), bool)
