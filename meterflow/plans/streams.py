@@ -197,8 +197,8 @@ def ingest_meter_messages_stream(spark: SparkSession, folder: str,
     q = jobs.ingest_messages_stream(_stream(spark, folder, "reading_messages", max_files_per_trigger),
                                     f"{base}/out", f"{base}/checkpoint")
     _run(q)
-    return KeyedLog(f"{base}/out/readings", ["msg_id"]).view(
-        spark, ["msg_id", "gateway", "received_at", "device_id", "name", "tag", "value", "timestamp"])
+    return read_batches(spark, f"{base}/out/readings").select(
+        "msg_id", "gateway", "received_at", "device_id", "name", "tag", "value", "timestamp")
 
 
 def console_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -263,7 +263,7 @@ def idle_count_stream(counters: DataFrame, out: str, checkpoint: str, gap_ms: in
     clean = with_event_time(counters.filter(is_usable("value", "timestamp")), delay=delay)
     schema = StructType([StructField("name", StringType()), StructField("count", DoubleType()),
                          StructField("report_time", LongType())])
-    reports = clean.groupBy("name").transformWithStateInPandas(
+    reports = clean.drop("received_at").groupBy("name").transformWithStateInPandas(
         statefulProcessor=IdleCountProcessor("name", gap_ms), outputStructType=schema,
         outputMode="Append", timeMode="EventTime")
     return _writer(reports, checkpoint, trigger).format("parquet").option("path", out).start()
@@ -458,17 +458,14 @@ def word_count_stream(lines: DataFrame, out: str, checkpoint: str, text: str = "
 def ingest_messages_stream(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Validate gateway messages as they arrive: readings to ``<out>/readings``, the rest to ``<out>/quarantine``.
 
-    Both outputs are keyed by ``msg_id``, so a replayed batch leaves each
-    message once in the views.
+    Each micro-batch is written once per batch id, so a replay repeats no
+    message; ``read_batches`` reads both outputs.
     """
-    good = KeyedLog(f"{out}/readings", ["msg_id"])
-    bad = KeyedLog(f"{out}/quarantine", ["msg_id"])
-
     def each(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch).persist()
         try:
-            good.append(valid_readings(parsed), batch_id)
-            bad.append(quarantined(parsed), batch_id)
+            write_batch_once(valid_readings(parsed), f"{out}/readings", batch_id)
+            write_batch_once(quarantined(parsed), f"{out}/quarantine", batch_id)
         finally:
             parsed.unpersist()
 

@@ -103,6 +103,10 @@ class IdleCountProcessor(StatefulProcessor):
     ``last + gap_ms``.  A gap seen between rows inside the data is reported
     at once; a ``reported`` flag keeps a silence from being reported twice.
     Rows behind the watermark never reach the processor.
+
+    No silence fits inside a stretch of ``gap_ms``, so of each stretch only
+    its first and last row and their number are held, however many rows a key
+    brings.
     """
 
     def __init__(self, key_name: str = "name", gap_ms: int = 60_000, ts: str = "timestamp",
@@ -116,26 +120,38 @@ class IdleCountProcessor(StatefulProcessor):
     def _frame(self, key, counts, times) -> pd.DataFrame:
         return pd.DataFrame({self.key_name: [key[0]] * len(counts), "count": counts, "report_time": times})
 
+    def _stretches(self, chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+        """Per stretch of ``gap_ms`` with rows, in order: its first row, ``last`` time and number of ``rows``."""
+        found = None
+        for chunk in chunks:
+            part = chunk[list(dict.fromkeys([*self.order, self.ts, self.value]))].assign(last=chunk[self.ts], rows=1)
+            part = part if found is None else pd.concat([found, part], ignore_index=True)
+            part = part.sort_values(self.order, kind="mergesort")
+            stretch = part.groupby(part[self.ts] // self.gap)
+            found = stretch.head(1).reset_index(drop=True)
+            found["last"], found["rows"] = stretch["last"].max().to_numpy(), stretch["rows"].sum().to_numpy()
+        return found
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, self.order)
-        ts = pdf[self.ts].to_numpy(dtype="int64")
-        v = pdf[self.value].to_numpy(dtype="float64")
-        n = len(ts)
+        found = self._stretches(rows)
+        first, latest = found[self.ts].to_numpy(dtype="int64"), found["last"].to_numpy(dtype="int64")
+        total = np.cumsum(found["rows"].to_numpy(dtype="int64"))
         if self.state.exists():
             count, last, reported = self.state.get()
-            before = count + np.arange(n, dtype="float64")          # count before row i
         else:
-            count, last, reported = None, None, True
-            before = v[0] + np.arange(-1, n - 1, dtype="float64")  # row 0 has no count before it
-        # highest time seen before row i (rows are sorted by time)
-        seen = np.empty(n, dtype="int64")
+            # the first row has no count before it and starts at its own value
+            count, last, reported = float(found[self.value].iloc[0]) - 1.0, None, True
+        before = count + np.r_[0, total[:-1]]
+        # highest time seen before each stretch
+        seen = np.empty(len(first), dtype="int64")
         seen[0] = last if last is not None else np.iinfo("int64").min
-        seen[1:] = np.maximum(ts[:-1], seen[0])
-        silent = (seen != np.iinfo("int64").min) & (ts - seen > self.gap)
+        seen[1:] = np.maximum(latest[:-1], seen[0])
+        silent = seen != np.iinfo("int64").min
+        silent[silent] = first[silent] - seen[silent] > self.gap
         if last is not None and reported:
             silent &= seen != last  # that silence was already reported by the timer
-        new_count = float(before[-1] + 1.0)
-        new_last = int(ts.max()) if last is None else max(int(last), int(ts.max()))
+        new_count = float(count + total[-1])
+        new_last = int(latest[-1]) if last is None else max(int(last), int(latest[-1]))
         if last is None or new_last > last:
             new_reported = False
         else:

@@ -3,6 +3,7 @@ import os
 from collections import Counter
 from random import Random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from helpers import ms, received, write_parts
@@ -12,6 +13,7 @@ from meterflow.sinks.outputs import KeyedLog
 from meterflow.sources import read_table
 from meterflow.sources.messages import parse_messages
 from meterflow.streaming import jobs
+from meterflow.streaming.processors import IdleCountProcessor
 
 
 def stream(spark, folder, table):
@@ -259,3 +261,16 @@ def test_published_totals_are_valid_messages(spark, scratch):
     again = parse_messages(feed.select("msg_id", F.col("value").alias("total"), F.col("timestamp").alias("at"), "payload"))
     assert all(r.reason is None and r.value == r.total and r.timestamp == r.at and r.device_id == 'd"1' for r in again.collect())
     assert {r.msg_id for r in spark.read.parquet(f"{out}/quarantine").collect()} == {4, 5}
+
+
+def test_idle_count_holds_stretches_instead_of_rows():
+    random = Random(9)
+    rows = [(random.choice([1, 1, 1, 5]) * random.randrange(-40, 400) * 1000, i, float(i)) for i in range(500)]
+    chunks = [pd.DataFrame(rows[i:i + 90], columns=["timestamp", "seq", "value"]) for i in range(0, 500, 90)]
+    found = IdleCountProcessor()._stretches(iter(chunks))
+    want = {}
+    for t, seq, value in sorted(rows):
+        first, _, n = want.get(t // 60_000, ((t, seq, value), t, 0))
+        want[t // 60_000] = (first, t, n + 1)
+    got = [((r.timestamp, r.seq, r.value), r["last"], r["rows"]) for _, r in found.iterrows()]
+    assert got == [want[k] for k in sorted(want)]
