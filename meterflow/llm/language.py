@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from meterflow.llm.common import learns_from, mix64, slices, utf8_buffer
+from meterflow.llm.common import learns_from, mix64, slices, stored, utf8_buffer
 
 GRAM = 4
-LANGUAGES = 64
 SAMPLE_ROWS = 5_000
 GRAMS = 40_000
 CELLS = 1 << 20
@@ -56,7 +55,11 @@ def cells_of(gram: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """``masks`` has a bit per language in each cell; ``chance`` is each language's false-positive rate."""
+    """``masks`` has a bit per language in each cell; ``chance`` is each language's false-positive rate.
+
+    A cell takes as many 64-bit words as the languages need: ``masks[w]`` holds
+    word ``w`` of every cell, with languages ``64 * w`` to ``64 * w + 63``.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -65,13 +68,21 @@ class LanguageFilter:
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text and how clearly it leads, 0 to 1."""
         gram, row = grams_of(column)
-        a, b = cells_of(gram, len(self.masks))
-        found = self.masks[a] & self.masks[b]
+        a, b = cells_of(gram, self.masks.shape[1])
         total = np.bincount(row, minlength=len(column))
-        share = np.zeros((len(column), max(2, len(self.languages))))
-        for i, chance in enumerate(self.chance):
-            hits = np.bincount(row, found >> np.uint64(i) & np.uint64(1), len(column)) / np.maximum(total, 1)
-            share[:, i] = np.clip((hits - chance) / (1 - chance), 0, 1)
+        width = len(self.languages)
+        hits = np.zeros(len(column) * width)
+        for word, masks in enumerate(self.masks):
+            found, at = masks[a] & masks[b], row * width + 64 * word
+            # One set bit of every n-gram at a time, so the work follows the bits and not the number of languages.
+            while (on := found != 0).any():
+                found, at = found[on], at[on]
+                lowest = found & (~found + np.uint64(1))
+                hits += np.bincount(at + np.log2(lowest).astype(np.int64), minlength=len(hits))
+                found = found ^ lowest
+        hits = hits.reshape(len(column), width) / np.maximum(total, 1)[:, None]
+        share = np.zeros((len(column), max(2, width)))
+        share[:, :width] = np.clip((hits - self.chance) / (1 - self.chance), 0, 1)
         best = share.argmax(1)
         ranked = np.sort(share, 1)
         lead = np.where(ranked[:, -1] > 0, 1 - ranked[:, -2] / np.maximum(ranked[:, -1], 1e-12) / 2, 0.0)
@@ -82,20 +93,17 @@ def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     sample_rows: int = SAMPLE_ROWS, grams: int = GRAMS, cells: int = CELLS) -> LanguageFilter:
     """Fit the filter on about ``sample_rows`` texts of each language that ``learns_from`` allows.
 
-    Of each language, the ``grams`` most frequent n-grams count that are at
+    Every language with such texts is learned.  Of each, the ``grams`` most frequent n-grams count that are at
     least a third as frequent there as in any other language.
     """
     known = docs.filter(F.col(lang).isNotNull() & learns_from(F.col(doc_id)))
     known = known.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(doc_id).alias("id"))
-    rows = {r.lang: r.n for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang")
-            .limit(LANGUAGES).collect()}
+    rows = {r.lang: r.n for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(rows)
     if not languages:
-        return LanguageFilter([UNKNOWN], np.zeros(cells, np.uint64), np.zeros(1))
+        return LanguageFilter([UNKNOWN], np.zeros((1, cells), np.uint64), np.zeros(1))
     part = F.pmod(F.xxhash64(F.col("id"), F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
-    chosen = F.lit(False)
-    for name, n in rows.items():
-        chosen = chosen | ((F.col("lang") == name) & (part < min(1.0, sample_rows / n)))
+    sizes = F.broadcast(docs.sparkSession.createDataFrame(list(rows.items()), "lang string, size long"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -106,19 +114,21 @@ def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                              ["lang", "gram", "n"])
 
     schema = StructType([StructField(c, LongType()) for c in ("lang", "gram", "n")])
-    found = known.filter(chosen).select("lang", "text").mapInArrow(count, schema)
+    found = known.join(sizes, "lang").filter(part * F.col("size") < sample_rows).select("lang", "text").mapInArrow(count, schema)
     found = found.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     found = found.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
     own = F.col("rate") * 3 >= F.max("rate").over(Window.partitionBy("gram"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     found = found.withColumn("own", own).filter("own and n > 1").withColumn("rank", rank).filter(F.col("rank") <= grams)
-    table = found.select("lang", "gram").toPandas()
-
-    masks = np.zeros(cells, np.uint64)
-    bits = np.uint64(1) << table["lang"].to_numpy(np.uint64)
-    for cell in cells_of(table["gram"].to_numpy(np.uint64), cells):
-        np.bitwise_or.at(masks, cell, bits)
-    fill = np.array([(masks >> np.uint64(i) & np.uint64(1)).mean() for i in range(len(languages))])
+    found = stored(found.select("lang", "gram"), "language-grams")
+
+    masks = np.zeros((-(-len(languages) // 64), cells), np.uint64)
+    for word, mask in enumerate(masks):
+        table = found.filter(F.shiftright("lang", 6) == word).toPandas()
+        bits = np.uint64(1) << (table["lang"].to_numpy(np.uint64) & np.uint64(63))
+        for cell in cells_of(table["gram"].to_numpy(np.uint64), cells):
+            np.bitwise_or.at(mask, cell, bits)
+    fill = np.array([(masks[i >> 6] >> np.uint64(i & 63) & np.uint64(1)).mean() for i in range(len(languages))])
     return LanguageFilter(languages, masks, fill**2)
 
 

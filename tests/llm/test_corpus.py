@@ -207,3 +207,15 @@ def test_language_and_quality_on_held_out_rows(spark):
     assert all((scores[i] >= 0.5) == (label == 1) for i, label in labels) and all(0 <= s <= 1 for s in scores.values())
     assert {r.score for r in quality.score_quality(df, known.limit(0)).collect()} == {0.5}
     assert language.identify_languages(df.limit(0)).count() == 0
+
+
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with syllables of its own; the last ones have the fewest texts.
+    random = np.random.default_rng(9)
+    rows = []
+    for lang in range(70):
+        a, b = "bcdfghjklm"[lang // 7], "npqrstv"[lang % 7]
+        words = [f"{a}{v}{b}{w}{a}" for v in "aeiou" for w in "aeiou"]
+        rows += [(len(rows) + i, prose(random, 40, words), f"x{lang:02}", None, 1, None) for i in range(20 if lang < 64 else 12)]
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {r[0]: r[2] for r in rows}
