@@ -1,37 +1,36 @@
 """Main text of web pages by template deduction.
 
-Pages of one host come from one template.  On a bounded sample of them, the
-tokens of a page (elements by their place in the page, and stretches of text)
-are grouped by occurrence vector: how often each occurs on every sampled page.
-Tokens with equal vectors belong together, and classes that hold enough
-tokens, on enough pages, in one order everywhere, nest into the host's
-template.  What a page has beside the template fills its slots, and the slots
-that hold the article are extracted.
+Pages of one host come from one or more templates.  Over all pages of a host,
+and over those of each of its layouts, it is counted on how many pages a text
+occurs at the same place and equally often.  What is on more than half of them
+belongs to the template; what the pages have beside it fills the template's
+slots, and the slots that hold the article are extracted.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from meterflow.llm.common import slices, stored
 
-SAMPLE_PAGES = 40
+LEAST_PAGES = 3
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|object|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|</[^>]*(?:>|\Z)|(?P<text>[^<]+|<)", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that stand inside a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong "
@@ -42,39 +41,55 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SELF_CLOSING = set("p li dt dd tr td th option".split())
 # Elements that never hold an article's text.
 NOISE = set("head nav footer aside form button select dialog menu menuitem".split())
-# Words of class, id and role that mark parts beside the article.
-NOISE_NAMES = set("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs combobox comment commentlist "
-                  "comments complementary consent contentinfo cookie cookies copyright disqus footer form gdpr login masthead "
+# Class names, ids and roles of parts beside the article.  They are only hints: an article inside such a part still counts.
+NOISE_NAMES = set("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs combobox complementary consent "
+                  "contentinfo cookie cookies cookie-banner cookie-consent cookie-notice copyright footer form gdpr login masthead "
                   "menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promotion "
-                  "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
-                  "toolbar widget".split())
-PAGE_HEADERS = {"header", "banner", "masthead"}
+                  "related related-posts search share share-buttons sharing sidebar signup site-footer site-header social "
+                  "social-share sponsor sponsored subscribe toolbar widget".split())
+# Those of reader comments, which are often article elements themselves.
+COMMENT_NAMES = set("comment comments commentlist comment-list comments-area disqus disqus_thread replies reply respond".split())
+HINT, NOISY = 1, 2
+ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that hold an article's sentences.
+PROSE = HEADINGS | set("p li dt dd td th blockquote pre figcaption".split())
+# Elements that lay out a page.
+FRAME = ARTICLE | set("div table section header footer nav aside form".split())
 
 
 @dataclass
 class Element:
     name: str
+    block: str  # name of the nearest element that isn't inline
     role: str  # labels of the elements around it, inline ones left out
     main: bool
-    noise: bool
+    noise: int  # 0, HINT or NOISY
     link: bool
+    hidden: int = 0  # number of the article around it that stands in a part with a noise name
 
 
 def open_element(name: str, rest: str, above: Element) -> Element:
     """The element that a start tag opens under ``above``."""
-    names = [n for m in NAMES.findall(rest) for n in " ".join(m).lower().split()] if "=" in rest else []
-    words = set(names) if name in ("article", "main", "html", "body") else {w for n in names for w in re.split(r"[^a-z]+", n)}
-    noise = above.noise or name in NOISE or (name not in ("main", "html", "body") and bool(words & NOISE_NAMES))
-    if name == "header" and not above.main:
-        noise = True
-    main = above.main or name in ("article", "main") or "main" in names
-    role = above.role if name in INLINE else f"{above.role}>{name}{''.join('.' + n for n in names[:2])}"
-    return Element(name, role, main, noise, above.link or name == "a")
+    names = [(m[0].lower(), n) for m in NAMES.findall(rest) for n in "".join(m[1:]).lower().split()] if "=" in rest else []
+    main = above.main or name in ARTICLE or ("role", "main") in names or ("id", "main") in names
+    noise = above.noise
+    if name in NOISE:
+        noise = NOISY
+    elif name not in ("main", "html", "body"):
+        words = {w for _, n in names for w in ([n] if name == "article" else re.split(r"[^a-z]+", n))}
+        if words & (NOISE_NAMES | COMMENT_NAMES) or (name == "header" and not above.main):
+            noise = NOISY
+    if name in INLINE:
+        return Element(name, above.block, above.role, main, noise, above.link or name == "a", above.hidden)
+    labels = [n for kind, n in names if kind != "id" and not re.search(r"\d", n)][:2]
+    return Element(name, name, f"{above.role}>{name}{''.join('.' + n for n in labels)}", main, noise, above.link, above.hidden)
 
 
 def page_tokens(page: str) -> Iterator[tuple[Element, str | None]]:
     """Start tags and block ends (with text None) and texts of a page, each with the element around it."""
-    stack = [Element("", "", False, False, False)]
+    stack = [Element("", "", "", False, 0, False)]
+    hidden = 0
     for m in TOKEN.finditer(page):
         text, name = m["text"], m["name"]
         if text is not None:
@@ -93,120 +108,129 @@ def page_tokens(page: str) -> Iterator[tuple[Element, str | None]]:
                 if stack[at].name == name:
                     del stack[at:]
             element = open_element(name, m["rest"], stack[-1])
+            if name in ARTICLE and element.noise == HINT:
+                hidden += 1
+                element.noise, element.hidden = 0, element.hidden or hidden
             if name not in INLINE:
                 yield element, None
             if name not in VOID and not m["rest"].endswith("/"):
                 stack.append(element)
 
 
+def number(*parts: object) -> int:
+    """A 64-bit number for a group of pages or a token."""
+    return int.from_bytes(blake2b("\n".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 @dataclass
-class Template:
-    """Slots of a host's pages: the roles that hold the article, those that don't, and texts that are the template's own."""
+class Page:
+    """What may be article text on a page, block by block, and what tells its template.
 
-    main: set[str] = field(default_factory=set)
-    other: set[str] = field(default_factory=set)
-    fixed: set[str] = field(default_factory=set)
+    A block goes if its ``keys`` or ``roles`` number is one of the template's.
+    """
 
+    groups: list[int]  # the host, and the layout by the page's frame and by the text it begins with
+    texts: list[str]
+    keys: list[int]
+    roles: list[int]
 
-def learn_template(pages: list[str], least_tokens: int = 3) -> Template:
-    """Deduce the template of pages that come from the same host.
 
-    With fewer than three pages nothing is deduced.
-    """
-    template = Template()
-    if len(pages) < 3:
-        return template
-    vectors: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0] * len(pages))
-    first: dict[tuple[str, str], dict[int, int]] = defaultdict(dict)
-    elements: dict[str, Element] = {}
-    linked: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    for i, page in enumerate(pages):
-        for at, (element, text) in enumerate(page_tokens(page)):
-            token = (element.role, " ".join((text or "").split()))
-            if text is None or token[1]:
-                vectors[token][i] += 1
-                first[token].setdefault(i, at)
-                elements.setdefault(element.role, element)
-            if text is not None:
-                linked[element.role][element.link] += len(token[1])
-    classes = defaultdict(list)
-    for token, vector in vectors.items():
-        if 2 * sum(n > 0 for n in vector) > len(pages):
-            classes[tuple(vector)].append(token)
-
-    def ordered(tokens: list[tuple[str, str]]) -> bool:
-        orders = {tuple(sorted((t for t in tokens if i in first[t]), key=lambda t: first[t][i]))
-                  for i in range(len(pages)) if all(i in first[t] for t in tokens)}
-        return len(orders) <= 1
-
-    valid = [tokens for tokens in classes.values() if len(tokens) >= least_tokens and ordered(tokens)]
-    roles = {role for tokens in classes.values() for role, text in tokens if not text}
-    article = any(elements[r].main and not elements[r].noise for r in roles)
-    for tokens in valid:
-        template.fixed.update(f"{role}\n{text}" for role, text in tokens if text and not elements[role].main)
-    for role in roles:
-        plain, link = linked[role]
-        e = elements[role]
-        holds = not e.noise and (e.main if article else link <= plain)
-        (template.main if holds else template.other).add(role)
-    return template
-
-
-def main_text(page: str | None, template: Template) -> str:
-    """The article's text: blocks in page order, each with single spaces, joined by one space."""
+def read_page(host: str, page: str | None) -> Page:
     found = list(page_tokens(page or ""))
-    article = any(e.main and not e.noise for e, _ in found)
-    words: list[str] = []
-    block: list[str] = []
-    for e, text in found:
-        if text is None:
-            words += "".join(block).split()
-            block = []
-        elif not e.noise and (e.role in template.main or e.role not in template.other) and (e.main or not article):
-            if e.main or f"{e.role}\n{' '.join(text.split())}" not in template.fixed:
-                block.append(text)
-    return " ".join(words + "".join(block).split())
+    hidden: dict[int, set[str]] = defaultdict(set)
+    for e, _ in found:
+        if e.hidden and e.name in ARTICLE:
+            hidden[e.hidden].add(e.name)
+    # Several articles in parts with noise names are teasers; a single one is the page's article.
+    shown = not any(e.name == "article" and not e.noise and not e.hidden for e, _ in found) and (
+        len(hidden) == 1 or any("main" in names for names in hidden.values()))
+
+    def usable(e: Element) -> bool:
+        return not e.noise and (shown or not e.hidden)
+
+    article = any(e.main and usable(e) for e, _ in found)
+    blocks: list[tuple[Element, str, bool]] = []
+    frame: set[str] = set()
+    begin = ""
+    parts: list[tuple[Element, str]] = []
+    for e, text in [*found, (Element("", "", "", False, 0, False), None)]:
+        if text is not None:
+            if usable(e) and (e.main or not article):
+                parts.append((e, text))
+            if not begin and not e.main and e.block not in HEADINGS | {"p"}:
+                begin = " ".join(text.split())
+            continue
+        if e.name in FRAME and not e.main and e.role.count(">") <= 4:
+            frame.add(e.role)
+        whole = " ".join("".join(t for _, t in parts).split())
+        if whole:
+            linked = sum(len(t.strip()) for e, t in parts if e.link)
+            blocks.append((next(e for e, t in parts if t.strip()), whole, 2 * linked > len(whole)))
+        parts = []
+
+    times = Counter((e.role, text) for e, text, _ in blocks)
+    slots: dict[str, list[str]] = defaultdict(list)
+    links: dict[str, int] = defaultdict(int)
+    for e, text, linked in blocks:
+        slots[e.role].append(text)
+        links[e.role] += len(text) if linked else -len(text)
+    keys, roles = [], []
+    for e, text, linked in blocks:
+        keys.append(0 if e.main else number("text", e.role, times[e.role, text], text))
+        roles.append(number("links", e.role) if not e.main and links[e.role] > 0 else 0)
+    groups = [number(host), number(host, "frame", *sorted(frame)), number(host, "begin", begin)]
+    return Page(groups, [text for _, text, _ in blocks], keys, roles)
 
 
 def extract_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html",
-                  sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+                  least_pages: int = LEAST_PAGES) -> DataFrame:
     """Per page: ``page_id``, ``url`` and the ``text`` of its article.
 
     Left out are menus, page headers, footers, side bars, notices, adverts,
     forms, scripts, styles, markup and reader comments.  Character references
-    are decoded.  Templates come from about ``sample_pages`` pages of each
-    host; pages without a url share one.  A null or empty page has an empty
-    text; repeated rows and null ids keep a row each; other columns are left
-    out.
+    are decoded.  Templates come from all pages of a host and of each of its
+    layouts; pages with the same text count once, and what fewer than
+    ``least_pages`` share is no template.  Pages without a url share a host.
+    A null or empty page has an empty text; repeated rows and null ids keep a
+    row each; other columns are left out.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host")
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), host, F.col(page).alias("html"))
-    hosts = stored(rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages")), "hosts")
-    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.filter("html is not null").join(hosts, "host").filter(part * F.col("pages") < sample_pages).select("host", "html")
-
-    def learn(group: pa.Table) -> pa.Table:
-        t = learn_template(sorted(group.column("html").to_pylist()))
-        return pa.table({"of": group.column("host").slice(0, 1), "main": [sorted(t.main)], "other": [sorted(t.other)],
-                         "fixed": [sorted(t.fixed)]}, schema=pa.schema(
-                             [("of", pa.string()), *((c, pa.list_(pa.string())) for c in ("main", "other", "fixed"))]))
-
-    texts = ArrayType(StringType())
-    schema = StructType([StructField("of", StringType()), *(StructField(c, texts) for c in ("main", "other", "fixed"))])
-    templates = stored(sample.groupBy("host").applyInArrow(learn, schema), "page-templates")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, Template] = {}
+    numbers = ArrayType(LongType())
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            found = [read_page(*row) for row in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p.groups for p in found], pa.list_(pa.int64())), pa.array([number(*p.texts) for p in found], pa.int64()),
+                 pa.array([list({0, *p.keys, *p.roles}) for p in found], pa.list_(pa.int64()))], ["groups", "mark", "tokens"])
+
+    # Token 0 is on every page, so it counts the pages of a group.
+    seen = rows.filter("html is not null").select("host", "html").mapInArrow(
+        tokens, StructType([StructField("groups", numbers), StructField("mark", LongType()), StructField("tokens", numbers)]))
+    seen = seen.select(F.explode("groups").alias("of"), "mark", "tokens").dropDuplicates(["of", "mark"])
+    counts = seen.select("of", F.explode("tokens").alias("token")).groupBy("of", "token").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(counts.filter(F.col("n") >= least_pages), "page-tokens")
+    sizes = counts.filter("token = 0").select("of", F.col("n").alias("pages"))
+    common = counts.filter("token != 0").join(sizes, "of").filter("2 * n > pages")
+    templates = stored(common.groupBy("of").agg(F.collect_list("token").alias("template")), "page-templates")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            out = []
-            for i, (name, value) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
-                if name not in known:
-                    known = known if len(known) < 1000 else {}
-                    known[name] = Template(*(set(batch.column(c)[i].as_py() or ()) for c in ("main", "other", "fixed")))
-                out.append(main_text(value, known[name]))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(out, pa.string())],
-                                             ["page_id", "url", "text"])
-
-    out = StructType([StructField("page_id", pages.schema[page_id].dataType), StructField("url", StringType()),
-                      StructField("text", StringType())])
-    return rows.join(templates, F.col("host") == F.col("of"), "left").drop("of").mapInArrow(extract, out)
+            found = [read_page(*row) for row in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), *(pa.array([p.groups[i] for p in found], pa.int64()) for i in range(3)),
+                 pa.array([p.texts for p in found], pa.list_(pa.string())), pa.array([p.keys for p in found], pa.list_(pa.int64())),
+                 pa.array([p.roles for p in found], pa.list_(pa.int64()))], blocks.names)
+
+    blocks = StructType([StructField("page_id", pages.schema[page_id].dataType), StructField("url", StringType()),
+                         *(StructField(f"of{i}", LongType()) for i in range(3)), StructField("texts", ArrayType(StringType())),
+                         StructField("keys", numbers), StructField("roles", numbers)])
+    found = rows.mapInArrow(read, blocks)
+    for i in range(3):
+        found = found.join(templates.select(F.col("of").alias(f"of{i}"), F.col("template").alias(f"template{i}")), f"of{i}", "left")
+    template = F.concat(*(F.coalesce(f"template{i}", F.array().cast(numbers)) for i in range(3)))
+    own = F.filter(F.arrays_zip("texts", "keys", "roles"),
+                   lambda b: ~F.array_contains("template", b["keys"]) & ~F.array_contains("template", b["roles"]))
+    article = F.array_join(F.transform(own, lambda b: b["texts"]), " ")
+    return found.withColumn("template", template).select("page_id", "url", article.alias("text"))

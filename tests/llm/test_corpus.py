@@ -188,6 +188,20 @@ def test_page_text(spark):
     assert found == want | {10 + i: f"Story {i} text" for i in range(6)} | {20: "", 21: "", 22: "plain < text"}
 
 
+def texts_of(spark, pages):
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_texts(df).orderBy("page_id").collect()]
+
+
+def test_every_layout_has_a_template(spark):
+    layouts = ["<div>Shop<div>Offers</div></div><div>Story %d</div>", "<div>Blog<div>Writers</div></div><div>Story %d</div>",
+               "<table><tr><td>Forum<td>Rules<tr><td>Story %d</table>", "<table><tr><td>Wiki<td>Index<tr><td>Story %d</table>"]
+    pages = [("http://one.example/", layouts[i % 4] % i) for i in range(200)]
+    # A story that is there many times is no template.
+    pages += [("http://one.example/", "<div>Shop<div>Offers</div></div><div>Story again</div>")] * 300
+    assert texts_of(spark, pages) == [f"Story {i}" for i in range(200)] + ["Story again"] * 300
+
+
 def test_language_and_quality_on_held_out_rows(spark):
     random = np.random.default_rng(8)
     vocabularies = {"en": "the river and stone with bridge where".split(), "de": "der fluss und stein mit brücke wohin".split()}
