@@ -174,9 +174,12 @@ def read_page(host: str, page: str | None) -> Page:
     for e, text, linked in blocks:
         slots[e.role].append(text)
         links[e.role] += len(text) if linked else -len(text)
+    slot = {role: number("slot", role, *texts) for role, texts in slots.items()}
     keys, roles = [], []
     for e, text, linked in blocks:
-        keys.append(0 if e.main else number("text", e.role, times[e.role, text], text))
+        # A sentence that an article shares with others stays, unless everything at its place is the same on them.
+        prose = e.main and e.block in PROSE and not linked
+        keys.append(slot[e.role] if prose else number("text", e.role, times[e.role, text], text))
         roles.append(number("links", e.role) if not e.main and links[e.role] > 0 else 0)
     groups = [number(host), number(host, "frame", *sorted(frame)), number(host, "begin", begin)]
     return Page(groups, [text for _, text, _ in blocks], keys, roles)

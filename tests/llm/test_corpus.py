@@ -193,6 +193,13 @@ def texts_of(spark, pages):
     return [r.text for r in page_text.extract_texts(df).orderBy("page_id").collect()]
 
 
+def test_template_inside_the_article_goes(spark):
+    page = ('<main><ul><li><a href="/">Home</a><li><a href="/n">News</a></ul><div>Read by many</div><p>Tell your friends</p>'
+            "<article><h1>Title %d</h1><h2>Summary</h2><p>Story %d</p><p>To be continued</p></article></main>")
+    pages = [("http://one.example/", page % (i, i)) for i in range(5)]
+    assert texts_of(spark, pages) == [f"Title {i} Story {i} To be continued" for i in range(5)]
+
+
 def test_every_layout_has_a_template(spark):
     layouts = ["<div>Shop<div>Offers</div></div><div>Story %d</div>", "<div>Blog<div>Writers</div></div><div>Story %d</div>",
                "<table><tr><td>Forum<td>Rules<tr><td>Story %d</table>", "<table><tr><td>Wiki<td>Index<tr><td>Story %d</table>"]
