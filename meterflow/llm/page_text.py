@@ -75,11 +75,14 @@ def open_element(name: str, rest: str, above: Element) -> Element:
     main = above.main or name in ARTICLE or ("role", "main") in names or ("id", "main") in names
     noise = above.noise
     if name in NOISE:
-        noise = NOISY
-    elif name not in ("main", "html", "body"):
-        words = {w for _, n in names for w in ([n] if name == "article" else re.split(r"[^a-z]+", n))}
-        if words & (NOISE_NAMES | COMMENT_NAMES) or (name == "header" and not above.main):
+        noise = max(noise, HINT if name == "form" else NOISY)
+    elif name not in ARTICLE and name not in ("html", "body"):
+        # Ids of headings, and of sections in an article, are often made from their titles.
+        marks = {n for kind, n in names if kind != "id" or (name not in HEADINGS and (not above.main or n in COMMENT_NAMES))}
+        if marks & COMMENT_NAMES:
             noise = NOISY
+        elif marks & NOISE_NAMES or (name == "header" and not above.main):
+            noise = max(noise, HINT)
     if name in INLINE:
         return Element(name, above.block, above.role, main, noise, above.link or name == "a", above.hidden)
     labels = [n for kind, n in names if kind != "id" and not re.search(r"\d", n)][:2]

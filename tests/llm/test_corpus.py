@@ -193,6 +193,17 @@ def texts_of(spark, pages):
     return [r.text for r in page_text.extract_texts(df).orderBy("page_id").collect()]
 
 
+def test_names_never_drop_an_article(spark):
+    story = ('<h1>Trees</h1><section id="related-work"><h2 id="search-trees">Search trees</h2><p>Old</section>'
+             '<section id="search"><h2 id="search">Search</h2><p>New</section>')
+    want = "Trees Search trees Old Search New"
+    wraps = ['<div class="content-sidebar-wrap">%s</div>', '<div class="widget">%s</div>', "<form>%s</form>",
+             '<main><div class="widget">%s</div></main>']
+    pages = [(f"http://h{i}.example/", wrap % f"<{tag}>{story}</{tag}>") for i, wrap in enumerate(wraps) for tag in ("article", "main")]
+    pages.append(("http://c.example/", '<div><p>Story</div><div class="comments"><article>Nice!</article></div>'))
+    assert texts_of(spark, pages) == [want] * (len(pages) - 1) + ["Story"]
+
+
 def test_template_inside_the_article_goes(spark):
     page = ('<main><ul><li><a href="/">Home</a><li><a href="/n">News</a></ul><div>Read by many</div><p>Tell your friends</p>'
             "<article><h1>Title %d</h1><h2>Summary</h2><p>Story %d</p><p>To be continued</p></article></main>")
