@@ -107,19 +107,19 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 
 def shingle_numbers(texts: DataFrame) -> DataFrame:
-    """Each node's shingles as 32-bit numbers, which all but prove how many two nodes share."""
+    """Each node's shingles as the 64-bit numbers that ``confirmed`` compares too."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            sets = [np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in shingle_sets(*utf8_buffer(batch.column("text")))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int32()))], ["node", "shingles"])
+            sets = [s.view(np.int64) for s in shingle_sets(*utf8_buffer(batch.column("text")))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    return texts.mapInArrow(number, "node long, shingles array<int>")
+    return texts.mapInArrow(number, "node long, shingles array<long>")
 
 
 def must_link(a: str, b: str, similarity: float) -> Column:
-    """Whether the shingle numbers of two nodes leave room for ``similarity``, two numbers being taken twice at most."""
-    both = F.size(F.array_intersect(f"{a}.shingles", f"{b}.shingles")) + 2
-    return both >= F.lit(similarity) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - both)
+    """Whether the common shingles of two nodes reach ``similarity``."""
+    both = F.size(F.array_intersect(f"{a}.shingles", f"{b}.shingles"))
+    return 100 * both >= round(100 * similarity) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - both)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -126,6 +126,14 @@ def test_near_duplicates(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_long_near_duplicates_stay_candidates(spark):
+    # 400,000 and 300,000 shingles, of which 300,000 are common: 75 % exactly.
+    texts = [(n, " ".join(map(str, range(n + 4)))) for n in (400_000, 300_000)]
+    sets = near_dedup.shingle_numbers(spark.createDataFrame(texts, "node long, text string")).withColumnRenamed("node", "n_shingles")
+    pairs = sets.alias("x").join(sets.alias("y"), near_dedup.must_link("x", "y", 0.75)).select("x.n_shingles", "y.n_shingles")
+    assert len(pairs.collect()) == 4
+
+
 @pytest.mark.parametrize("most_variants", [4, repeated_text.MOST_VARIANTS])
 def test_repeated_strings_are_removed(docs, rows, empty, most_variants):
     seen = set()
