@@ -21,7 +21,9 @@ from meterflow.llm import (
     page_text,
     quality,
     repeated_text,
+    token_alignment,
     token_counts,
+    toxicity,
     vector_search,
 )
 from meterflow.llm.common import held_out
@@ -98,3 +100,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that also start earlier, as sizes and a digest."""
     found = repeated_text.remove_repeats(documents(spark, folder))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, with a digest of the groups."""
+    files = tokenizer_path(), tokenizer_path("piece_bpe_32k.model")
+    aligned = token_alignment.align_documents(documents(spark, folder), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.count_links(aligned, len(token_alignment.load_pair(*files).second))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, learned from the labels of four fifths of them."""
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    scored = toxicity.score_toxicity(documents(spark, folder), labels.filter(fifth != 0))
+    return scored.select("doc_id", F.coalesce(fifth == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
