@@ -64,19 +64,29 @@ def closing_time(ts: str, window_ms: int) -> Column:
     return F.col(ts) - F.pmod(F.col(ts), F.lit(window_ms)) + F.lit(window_ms)
 
 
-def late_by_delivery_hour(df: DataFrame, earlier: int | None, delay_ms: int = DEFAULT_DELAY_MS, window_ms: int = 60_000,
+def highest_by_delivery_hour(df: DataFrame, earlier: DataFrame | None = None, ts: str = "timestamp",
+                             delivered: str = "received_at") -> DataFrame:
+    """The highest event time (``top``) of each delivery ``hour`` of ``df``, merged with ``earlier`` ones.
+
+    An unknown delivery time counts as the first hour of all.
+    """
+    hour = F.coalesce(F.floor(F.unix_seconds(F.col(delivered)) / 3600), F.lit(-1 << 62)).alias("hour")
+    tops = df.groupBy(hour).agg(F.max(ts).alias("top"))
+    return tops if earlier is None else tops.unionByName(earlier).groupBy("hour").agg(F.max("top").alias("top"))
+
+
+def late_by_delivery_hour(df: DataFrame, tops: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, window_ms: int = 60_000,
                           ts: str = "timestamp", delivered: str = "received_at") -> DataFrame:
     """``df`` with ``window_end`` and ``late``, judged as if each delivery hour came as one batch.
 
     A row is late when its window ended at or before the highest event time of
-    all earlier delivery hours minus ``delay_ms``; ``earlier`` is the highest
-    event time of hours before ``df``.  Rows of an unknown delivery time count
-    as delivered first.  The running maximum is over one row per hour.
+    all earlier delivery hours minus ``delay_ms``.  ``tops`` has these times
+    (``highest_by_delivery_hour``) for the hours of ``df`` and all before them.
+    The running maximum is over one row per hour.
     """
     hour = F.coalesce(F.floor(F.unix_seconds(F.col(delivered)) / 3600), F.lit(-1 << 62)).alias("_hour")
-    tops = df.groupBy(hour).agg(F.max(ts).alias("_top"))
-    before = F.max("_top").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
-    tops = tops.select("_hour", F.greatest(before, F.lit(earlier).cast("long")).alias("_seen"))
+    before = F.max("top").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    tops = tops.select(F.col("hour").alias("_hour"), before.alias("_seen"))
     x = df.select("*", hour, closing_time(ts, window_ms).alias("window_end")).join(tops, "_hour")
     late = F.coalesce(F.col("window_end") <= F.col("_seen") - F.lit(delay_ms), F.lit(False))
     return x.withColumn("late", late).drop("_hour", "_seen")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import is_usable, reading_line
 from meterflow.operators import quality, totals, windows, words
-from meterflow.operators.cleaning import clean_readings, dedupe_readings, land_readings
+from meterflow.operators.cleaning import clean_readings, dedupe_readings, land_readings, select_measure
 from meterflow.session import run_folder
 from meterflow.sinks.outputs import console, read_snapshot, write_snapshot
 from meterflow.sources import (
@@ -124,7 +124,8 @@ def _clean_counters(spark, folder):
 
 
 def _clean_sensors(spark, folder):
-    return clean_readings(read_sensor_readings(spark, folder), value="temperature")
+    temperatures = select_measure(read_sensor_readings(spark, folder), ("id",), "temperature", out="temperature")
+    return clean_readings(temperatures, value="temperature")
 
 
 def _printed(rows: DataFrame, job: str) -> DataFrame:

@@ -18,7 +18,7 @@ from meterflow.operators import totals, windows
 from meterflow.operators.cleaning import with_event_time
 from meterflow.session import run_folder
 from meterflow.sinks.outputs import KeyedLog, read_batches
-from meterflow.sources import read_table
+from meterflow.sources import read_line_stream, read_table
 from meterflow.streaming import jobs
 
 ANALYTICS = ("cumulative",)
@@ -156,7 +156,10 @@ def idle_count_stream_exact(spark: SparkSession, folder: str, max_files_per_trig
 
 
 def late_row_side_output_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Readings that came too late for their 60 s snapshot, each delivery hour judged as one batch."""
+    """Readings that came too late for their 60 s snapshot, each delivery hour judged as one batch.
+
+    The result is the same however the hours are cut into files.
+    """
     base = run_folder(spark, "late_row_side_output_stream")
     _run(jobs.snapshots_with_late_output(_stream(spark, folder, "meter_readings", max_files_per_trigger),
                                          f"{base}/out", f"{base}/checkpoint"))
@@ -184,10 +187,11 @@ def cumulative_window_delta_stream(spark: SparkSession, folder: str,
 def socket_word_count(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts over a stream of text lines, kept across restarts."""
     base = run_folder(spark, "socket_word_count")
-    q = jobs.word_count_stream(_stream(spark, folder, "text_lines", max_files_per_trigger),
-                               f"{base}/out", f"{base}/checkpoint")
-    _run(q)
-    return KeyedLog(f"{base}/out", ["word"]).view(spark, ["word", "count"])
+    lines = read_line_stream(spark, f"{folder.rstrip('/')}/text_lines*.parquet", max_files_per_trigger, fmt="parquet")
+    _run(jobs.word_count_stream(lines, f"{base}/out", f"{base}/checkpoint"))
+    counts = KeyedLog(f"{base}/out", ["word"])
+    counts.compact(spark)
+    return counts.view(spark, ["word", "count"])
 
 
 def ingest_meter_messages_stream(spark: SparkSession, folder: str,

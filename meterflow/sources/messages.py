@@ -36,7 +36,8 @@ def parse_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     # The parser stops at the end of the first value.  Inside an array in front of a 0, only a payload
     # that is one whole value leaves that 0 in second place.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    x = df.withColumn("_a", F.expr(f"try_parse_json(concat('[', {payload}, ',0]'))"))
+    # Exploding an array of one value keeps later filters from copying the parser into every rule.
+    x = df.withColumn("_a", F.explode(F.array(F.expr(f"try_parse_json(concat('[', {payload}, ',0]'))"))))
     whole = "try_variant_get(_a, '$[1]', 'int') = 0 and variant_get(_a, '$[2]') is null"
     x = x.withColumn("_v", F.expr(f"case when {whole} then variant_get(_a, '$[0]') end"))
     kinds = {f: _kind(f) for f in READING_FIELDS}

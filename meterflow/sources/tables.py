@@ -80,18 +80,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_line_stream(spark: SparkSession, path: str | None = None, max_files_per_trigger: int | None = None,
-                     host: str | None = None, port: int | None = None) -> DataFrame:
+                     host: str | None = None, port: int | None = None, fmt: str = "text") -> DataFrame:
     """An unbounded stream of text lines, in a ``value`` column.
 
     By default from text files dropped into ``path``: a file source is
     parallel and replayable, so a restarted job resumes exactly where its
-    checkpoint left off.  With ``host`` and ``port`` it reads from a socket
+    checkpoint left off.  Other file formats (``fmt``) must keep the lines in a
+    column ``value``.  With ``host`` and ``port`` it reads from a socket
     server instead, which is neither parallel nor replayable and suits only
     trying things out.
     """
     if host is not None:
         return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format(fmt).schema("value string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

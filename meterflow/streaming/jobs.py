@@ -392,22 +392,22 @@ def snapshots_with_late_output(readings: DataFrame, out: str, checkpoint: str, d
     """Snapshots per tag and window, with the readings that come too late for their window in a side table.
 
     Each delivery hour is judged as one batch (``quality.late_by_delivery_hour``).
-    A micro-batch may bring many of them but must hold whole hours, in order.
+    A micro-batch may bring many hours, or a part of one, but no earlier hour
+    than the batches before it.
     Late readings go to ``<out>/late``; all others add to the lowest value and
     number of rows of their window in ``<out>/snapshots``, which
     ``merged_snapshots`` reads.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tops = state_table.read_state(spark, f"{out}/highest", "timestamp long", batch_id)
-        earlier = None if tops is None else tops.first()[0]
-        rows = quality.late_by_delivery_hour(batch.filter(is_usable("value", "timestamp")), earlier, delay_ms, size_ms)
+        usable = batch.filter(is_usable("value", "timestamp"))
+        earlier = state_table.read_state(spark, f"{out}/highest", "hour long, top long", batch_id)
+        tops = quality.highest_by_delivery_hour(usable, earlier)
+        tops = spark.read.schema(tops.schema).parquet(write_batch_once(tops, f"{out}/highest", batch_id))
+        rows = quality.late_by_delivery_hour(usable, tops, delay_ms, size_ms)
         write_batch_once(rows.filter("late").drop("late"), f"{out}/late", batch_id)
         on_time = rows.filter("not late").groupBy("tag", "window_end")
         write_batch_once(on_time.agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("rows")), f"{out}/snapshots", batch_id)
-        top = batch.filter(is_usable("value", "timestamp")).agg(F.max("timestamp").alias("timestamp"))
-        top = top.select(F.greatest("timestamp", F.lit(earlier).cast("long")).alias("timestamp"))
-        write_batch_once(top, f"{out}/highest", batch_id)
 
     return _writer(readings, checkpoint, trigger).foreachBatch(each).start()
 

@@ -42,3 +42,10 @@ def test_validation(spark):
     assert bad[3]["payload"] is None and bad[7]["payload"] == PAYLOADS[7]
     r = good[2]
     assert (r["device_id"], r["name"], r["tag"], r["value"], r["timestamp"]) == ("B", " total ", "", 7.0, 1709510579136)
+
+
+def test_each_payload_is_parsed_once(spark):
+    rows = spark.createDataFrame([], schemas.READING_MESSAGES)
+    for messages in (quarantined(parse_messages(rows)), valid_readings(parse_messages(rows))):
+        plan = messages._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson(") == 1

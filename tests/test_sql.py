@@ -5,7 +5,7 @@ import math
 import pytest
 
 from compare import duck_rows, duckdb_views, rows_equal, spark_rows, sql_for
-from meterflow.plans import batch, streams
+from meterflow.plans import batch, consumption, streams
 
 BATCH = {
     "clean_meter_readings": batch.clean_meter_readings,
@@ -36,6 +36,12 @@ BATCH = {
     "batch_word_count": batch.batch_word_count,
     "running_word_count": batch.running_word_count,
     "top_words": batch.top_words,
+    "readings_with_temperature": consumption.readings_with_temperature,
+    "consumption_report": consumption.consumption_report,
+    "billing_corrections": consumption.billing_corrections,
+    "silent_meters_per_hour": consumption.silent_meters_per_hour,
+    "consumption_level_shifts": consumption.consumption_level_shifts,
+    "energy_signature": consumption.energy_signature,
 }
 
 STREAMS = {

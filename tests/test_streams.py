@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import ms, received, write_parts
@@ -229,7 +230,8 @@ def test_exact_idle_counts_do_not_depend_on_batches(spark, scratch):
     assert len(want) > 10 and sorted(map(tuple, jobs.exact_idle_reports(spark, out).collect())) == sorted(want)
 
 
-def test_each_reading_is_in_a_snapshot_or_late(spark, scratch):
+@pytest.mark.parametrize("most", [1, 2, 9])
+def test_each_reading_is_in_a_snapshot_or_late(spark, scratch, most):
     src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
 
     def reading(seq, at, delivered, value=1.0):
@@ -238,8 +240,9 @@ def test_each_reading_is_in_a_snapshot_or_late(spark, scratch):
     hours = [[reading(0, 10, 10), reading(1, 3500, 3500), reading(2, 20, 3599, 0.5)],  # the first hour drops nothing
              [reading(3, 30, 3600), reading(4, 3434, 3601), reading(5, 3480, 3602), reading(6, 7000, 7000, None)],
              [reading(7, 3450, 7200), reading(8, 9000, 7201)]]
-    for hour in hours:
-        write_parts(src, "meter_readings", [hour], schemas.METER_READINGS)
+    # However the hours are cut into files.
+    for part in [hour[i:i + most] for hour in hours for i in range(0, len(hour), most)]:
+        write_parts(src, "meter_readings", [part], schemas.METER_READINGS)
         run(jobs.snapshots_with_late_output(stream(spark, src, "meter_readings"), out, ckpt))
     late = {r.seq: r.window_end - ms(0) for r in spark.read.parquet(f"{out}/late").collect()}
     assert late == {3: 60_000, 4: 3_480_000, 7: 3_480_000}
