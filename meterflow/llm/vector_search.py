@@ -1,12 +1,10 @@
 """Exact top-k search by inner product with ball trees.
 
-Vectors are cut into shards and queries into blocks, both of bounded size,
-and every block meets every shard in one task.  There a ball tree over the
-shard is searched best node first: a ball's centre and radius bound the inner
-product of all vectors in it, and a node whose bound is below the k-th best
-score so far is skipped with all that it holds.  Each query brings the k-th
-score that a small sample of vectors already gives it, so every shard starts
-to prune at once.
+Every shard of vectors is a tree of nested balls, built once (``shards``).  It
+is searched best node first: a ball's centre and radius bound the inner product
+of all vectors in it, and a node whose bound is below the k-th best score so
+far is skipped with all that it holds.  A query takes its k-th score from shard
+to shard, and from a first round over a few shards to all others.
 """
 
 from __future__ import annotations
@@ -14,33 +12,21 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from meterflow.llm.common import stored
+from meterflow.llm.shards import BLOCK_ROWS, NOTHING, SHARD_ROWS, Best, Index, Queries, Vectors, is_finite
 
-SHARD_ROWS = 8192
-BLOCK_ROWS = 2048
-SAMPLE_ROWS = 2048
 LEAF_ROWS = 256
 
 
-def matrix(column: pa.Array, width: int, scale: float) -> np.ndarray:
-    """Rows of ``floor(scale * x)``; vectors shorter than ``width`` end in zeros."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    sizes = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    out = np.zeros((len(column), width))
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    out[np.repeat(np.arange(len(column)), sizes), place] = column.flatten().to_numpy(zero_copy_only=False)
-    return np.floor(scale * out)
-
-
 class BallTree:
-    """Nested balls around the rows of ``x``; leaves hold up to ``LEAF_ROWS`` rows."""
+    """Nested balls around a shard's vectors; leaves hold up to ``LEAF_ROWS`` rows."""
 
-    def __init__(self, x: np.ndarray):
+    def __init__(self, vectors: Vectors):
+        x = vectors.x
+        self.id, self.row = vectors.id, vectors.row
         self.order = np.arange(len(x))
         self.nodes: list[tuple[int, int, int]] = []  # first row, end, number of the left child or -1
         centres, radii = [], []
@@ -80,8 +66,19 @@ class BallTree:
         reach = np.sqrt((self.centres**2).sum(1)) + self.radii
         return queries @ self.centres.T + length * self.radii + 1e-9 * (1 + length * reach)
 
-    def search(self, query: np.ndarray, bounds: list[float], k: int, least: float,
-               skip: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: Queries, best: Best) -> None:
+        """Offer each query its best rows."""
+        place = {r: i for i, r in enumerate(self.row.tolist())}
+        k = best.score.shape[1]
+        for start in range(0, len(queries.x), 1024):
+            at = np.arange(start, min(start + 1024, len(queries.x)))
+            near, scores = np.zeros((len(at), k), np.int64), np.full((len(at), k), NOTHING)
+            for i, bounds in zip(at.tolist(), self.bounds(queries.x[at]).tolist()):
+                rows, found = self.nearest(queries.x[i], bounds, k, best.least[i], place.get(queries.row[i], -1))
+                near[i - start, :len(rows)], scores[i - start, :len(rows)] = rows, found
+            best.offer(at, scores, self.id[near], self.row[near])
+
+    def nearest(self, query: np.ndarray, bounds: list[float], k: int, least: float, skip: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of the ``k`` best but row ``skip``, ties to the first rows."""
         heap = [(-bounds[0], 0)]
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
@@ -114,60 +111,15 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, scal
     go to the smaller id, a null id last.  Vectors that are null or hold null
     or non-finite components take no part; shorter vectors count as if they
     ended in zeros.  Rows that repeat an id are searched and found as rows of
-    their own.
+    their own.  Ids are integers.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
-    finite = F.forall(F.col(vector), lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    rows = stored(vectors.filter(F.col(vector).isNotNull() & finite)
-                  .select(F.monotonically_increasing_id().alias("row"), F.col(vec_id).alias("id"),
-                          F.coalesce(is_query, F.lit(False)).alias("asks"), F.col(vector).alias("vector")), "vectors")
-    size = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asks"), F.max(F.size("vector")).alias("width")).first()
-    width, shards, blocks = size.width or 0, -(-size.n // shard_rows) or 1, -(-size.asks // block_rows) or 1
-
-    sample = rows.select("row", "vector").orderBy(F.xxhash64("row")).limit(SAMPLE_ROWS).toArrow()
-    sample = rows.sparkSession.sparkContext.broadcast(
-        (sample.column("row").to_numpy(), matrix(sample.column("vector"), width, scale)))
-
-    def first_bound(batches):
-        known, x = sample.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                scores = matrix(part.column("vector"), width, scale) @ x.T
-                scores[part.column("row").to_numpy()[:, None] == known] = -np.inf
-                least = np.partition(scores, -k, 1)[:, -k] if len(x) >= k else np.full(len(scores), -np.inf)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(least)], [*part.schema.names, "least"])
-
-    queries = rows.filter("asks").select("row", "id", "vector")
-    queries = queries.mapInArrow(first_bound, StructType([*queries.schema.fields, StructField("least", DoubleType())]))
-    block = F.pmod(F.xxhash64("row", F.lit("block")), F.lit(blocks)).cast("int").alias("block")
-    shard = F.pmod(F.xxhash64("row", F.lit("shard")), F.lit(shards)).cast("int").alias("shard")
-    asked = queries.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    held = rows.select("row", "id", "vector", shard, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found: list[list] = [[], [], []]
-        held = held.sort_by("id")  # so that ties go to the smaller id, a null id last
-        if asked.num_rows and held.num_rows:
-            tree = BallTree(matrix(held.column("vector"), width, scale))
-            q = matrix(asked.column("vector"), width, scale)
-            place = {r: i for i, r in enumerate(held.column("row").to_pylist())}
-            own, least = asked.column("row").to_pylist(), asked.column("least").to_pylist()
-            for i, bounds in enumerate(tree.bounds(q).tolist()):
-                near, scores = tree.search(q[i], bounds, k, least[i], place.get(own[i], -1))
-                found[0].append(np.full(len(near), i))
-                found[1].append(near)
-                found[2].append(scores)
-        asks, near, scores = (np.concatenate(c) if c else np.zeros(0) for c in found)
-        asks, near = asks.astype(np.int64), near.astype(np.int64)
-        return pa.table([asked.column("row").take(asks), asked.column("id").take(asks), held.column("id").take(near),
-                         pa.array(scores.astype(np.int64))], names=["row", "query_id", "vec_id", "score"])
-
-    kind = vectors.schema[vec_id].dataType
-    schema = StructType([StructField("row", LongType()), StructField("query_id", kind), StructField("vec_id", kind),
-                         StructField("score", LongType())])
-    found = asked.groupBy("block", "shard").cogroup(held.groupBy("block", "shard")).applyInArrow(search, schema)
-    order = Window.partitionBy("row").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last())
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    rows = stored(vectors.filter(is_finite(vector)).select(
+        F.monotonically_increasing_id().alias("row"), F.col(vec_id).cast("long").alias("id"), F.lit(0).cast("long").alias("label"),
+        F.coalesce(is_query, F.lit(False)).alias("asks"), F.col(vector).alias("vector")), "vectors")
+    no_limit = [F.lit(float(x)).alias(name) for x, name in (("-inf", "least"), ("inf", "most"))]
+    queries = rows.filter("asks").select(F.col("row").alias("query"), "row", "label", "vector", *no_limit)
+    found = Index(rows, BallTree, scale, shard_rows).search(queries, k, block_rows=block_rows)
+    ids = rows.filter("asks").select(F.col("row").alias("query"), F.col("id").alias("query_id"))
+    return found.join(ids, "query").select("query_id", "rank", F.col("id").alias("vec_id"), "score")
