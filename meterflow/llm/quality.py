@@ -25,6 +25,8 @@ from meterflow.llm.shingles import IS_SPACE, word_hashes
 
 FEATURES = 256
 BINS = 2048
+# Bytes of text that are counted at once.
+PIECE_BYTES = 1 << 20
 
 # Groups of characters whose shares describe a text.
 GROUPS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:", "!?", "|", "#$%&*+=<>^~_@\\/",
@@ -34,27 +36,52 @@ for _i, _chars in enumerate(GROUPS):
     _GROUP[np.frombuffer(_chars.encode(), np.uint8)] = _i
 
 
+def pieces(data: np.ndarray, offsets: np.ndarray, most: int = PIECE_BYTES) -> np.ndarray:
+    """The borders of all texts, and of pieces of about ``most`` bytes in longer ones, cut at white space where there is some near."""
+    cuts = []
+    for i in np.flatnonzero(np.diff(offsets) > most):
+        for at in range(offsets[i] + most, offsets[i + 1], most):
+            near = np.flatnonzero(IS_SPACE[data[at:min(at + 1024, offsets[i + 1])]])
+            cuts.append(at + near[0] if len(near) else at)
+    return np.unique(np.r_[offsets, np.array(cuts, np.int64)])
+
+
 def text_statistics(column: pa.Array) -> np.ndarray:
-    """One row of statistics per text; a null or empty text has zeros."""
+    """One row of statistics per text; a null or empty text has zeros.
+
+    Long texts are counted piece by piece, so memory hardly grows with them.
+    """
     data, offsets = utf8_buffer(column)
     size = np.diff(offsets)
-    row = np.repeat(np.arange(len(size)), size)
     n = len(GROUPS) + 1
-    shares = np.bincount(row * n + _GROUP[data], minlength=len(size) * n).reshape(-1, n) / np.maximum(size, 1)[:, None]
-    words, ends = word_hashes(data, offsets)
-    count = np.diff(ends)
-    end_of_word = np.flatnonzero(~IS_SPACE[data] & np.r_[IS_SPACE[data][1:], True]) if len(data) else np.zeros(0, int)
-    closed = np.bincount(row[end_of_word], np.isin(_GROUP[data[end_of_word]], [4, 5, 6]), len(size))
-    distinct, repeated = np.zeros(len(size)), np.zeros(len(size))
-    raw = data.tobytes()
-    for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
-        if b > a:
-            distinct[i] = len(np.unique(words[a:b])) / (b - a)
-            text = raw[offsets[i]:offsets[i + 1]]
-            repeated[i] = len(zlib.compress(text, 1)) / len(text)
-    letters = size - np.bincount(row, IS_SPACE[data], len(size))
-    return np.column_stack([np.sqrt(shares), np.log1p(size), np.log1p(count), letters / np.maximum(count, 1),
-                            closed / np.maximum(count, 1), distinct, np.minimum(repeated, 1.5)])
+    counts = np.zeros((len(size), n + 2))  # characters by group, white space, words that end with a sign
+    words: list[list[np.ndarray]] = [[] for _ in size]
+    borders = pieces(data, offsets)
+    block = (borders[:-1] // PIECE_BYTES) if len(borders) > 1 else borders[:0]
+    for first, last in zip(np.flatnonzero(np.r_[True, block[1:] != block[:-1]][:len(block)]),
+                           np.flatnonzero(np.r_[block[1:] != block[:-1], True][:len(block)]) + 1):
+        ends = borders[first:last + 1]
+        part = data[ends[0]:ends[-1]]
+        texts = np.searchsorted(offsets, ends[:-1], "right") - 1
+        piece = np.repeat(np.arange(len(texts)), np.diff(ends))
+        space, group = IS_SPACE[part], _GROUP[part]
+        closes = ~space & np.r_[space[1:], True]
+        closes[ends[1:] - ends[0] - 1] = ~space[ends[1:] - ends[0] - 1]
+        closed = closes & (group >= 4) & (group <= 6)
+        found = np.bincount(piece * n + group, minlength=len(texts) * n).reshape(-1, n)
+        np.add.at(counts, texts, np.column_stack([found, np.bincount(piece, space, len(texts)), np.bincount(piece, closed, len(texts))]))
+        hashes, cut = word_hashes(part, ends - ends[0])
+        for text, a, b in zip(texts.tolist(), cut[:-1].tolist(), cut[1:].tolist()):
+            words[text].append(hashes[a:b])
+    count, distinct, repeated = np.zeros((3, len(size)))
+    for i, found in enumerate(words):
+        count[i] = sum(map(len, found))
+        if count[i]:
+            distinct[i] = len(np.unique(np.concatenate(found))) / count[i]
+            repeated[i] = len(zlib.compress(data[offsets[i]:offsets[i + 1]], 1)) / size[i]
+    some = np.maximum(count, 1)
+    return np.column_stack([np.sqrt(counts[:, :n] / np.maximum(size, 1)[:, None]), np.log1p(size), np.log1p(count), (size - counts[:, n]) / some,
+                            counts[:, n + 1] / some, distinct, np.minimum(repeated, 1.5)])
 
 
 @dataclass
@@ -154,8 +181,7 @@ def fit_quality(labelled: DataFrame, features: int = FEATURES, bandwidth: float
 def statistics_of(text: Column) -> Column:
     @F.arrow_udf(ArrayType(DoubleType()))
     def stats(column: pa.Array) -> pa.Array:
-        parts = [text_statistics(column.slice(at, 512)) for at in range(0, len(column), 512)]
-        x = np.concatenate(parts)
+        x = text_statistics(column)
         return pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel())
 
     return stats(text)
@@ -171,16 +197,14 @@ def score_of(stats: Column, model: QualityModel) -> Column:
     return score(stats)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  label: str = "quality") -> tuple[DataFrame, QualityModel]:
-    """Statistics per document (``doc_id``, ``stats``), and the model fitted on the labelled ones.
+def learn_quality(stats: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: str = "quality") -> QualityModel:
+    """The model fitted on the labelled ones of ``stats`` (``doc_id``, ``stats``).
 
     Learns from every label of 0 or 1 whose document ``learns_from`` allows.
     """
-    stats = stored(docs.select(F.col(doc_id).alias("doc_id"), statistics_of(F.col(text)).alias("stats")), "text-statistics")
     known = labels.filter(F.col(label).isin(0, 1) & learns_from(F.col(doc_id)))
     known = known.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label"))
-    return stats, fit_quality(stored(stats.join(known, "doc_id").select("stats", "label"), "labelled-statistics"))
+    return fit_quality(stored(stats.join(known, "doc_id").select("stats", "label"), "labelled-statistics"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,12 +213,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     Null and empty texts are scored like any other; repeated rows and null ids
     keep a row each; other columns are left out.
     """
-    stats, model = learn_quality(docs, labels, doc_id, text)
-    return stats.select("doc_id", score_of(F.col("stats"), model).alias("score"))
+    stats = stored(docs.select(F.col(doc_id).alias("doc_id"), statistics_of(F.col(text)).alias("stats")), "text-statistics")
+    return stats.select("doc_id", score_of(F.col("stats"), learn_quality(stats, labels, doc_id)).alias("score"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose score is at least ``least``, with all their columns."""
-    _, model = learn_quality(docs, labels, doc_id, text)
-    return docs.filter(score_of(statistics_of(F.col(text)), model) >= least)
+    """The rows of ``docs`` whose score is at least ``least``, with all their columns.
+
+    Rows with a null or empty text or a null id are judged like any other;
+    repeated rows stay or go together.  Without labels of both kinds every
+    row stays.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    rows = stored(docs.select(row, F.col(doc_id).alias("doc_id"), statistics_of(F.col(text)).alias("stats")), "documents-with-statistics")
+    model = learn_quality(rows.select("doc_id", "stats"), labels, doc_id)
+    return rows.filter(score_of(F.col("stats"), model) >= least).select("document.*")
