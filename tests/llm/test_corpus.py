@@ -212,11 +212,29 @@ def test_names_never_drop_an_article(spark):
     assert texts_of(spark, pages) == [want] * (len(pages) - 1) + ["Story"]
 
 
+def test_shared_headings_of_articles_stay(spark):
+    page = "<body><nav>Menu</nav><article><h1>Weather report</h1><p>Sun %d</p><h2>Outlook</h2><p>Rain %d</p></article></body>"
+    pages = [("http://one.example/", page % (i, i)) for i in range(6)]
+    assert texts_of(spark, pages) == [f"Weather report Sun {i} Outlook Rain {i}" for i in range(6)]
+    assert spark.createDataFrame([], "page_id long, url string, html string").transform(page_text.extract_texts).count() == 0
+
+
+def test_articles_are_found_without_telling_names(spark):
+    # Made-up pages of plain div elements with menus and adverts that differ from page to page; the last ones break off.
+    page = ('<html><body><div><ul><li><a href="/a">Go %d</a><li><a href="/b">Stay %d</a></ul></div><div>Buy %d now!</div>'
+            "<div><h1>Title %d</h1><p>Long story number %d<p>that goes on for %d weeks<div><p>and %d days</div></div><div>Call us</div>")
+    pages = [("http://one.example/", page % ((i,) * 7) + "</body></html>" * (i < 8)) for i in range(10)]
+    pages.append(("http://long.example/", f"<p>{'word ' * 200_000}</p>"))
+    found = texts_of(spark, pages)
+    assert found[:10] == [f"Title {i} Long story number {i} that goes on for {i} weeks and {i} days" for i in range(10)]
+    assert found[10] == ("word " * 200_000).strip()
+
+
 def test_template_inside_the_article_goes(spark):
     page = ('<main><ul><li><a href="/">Home</a><li><a href="/n">News</a></ul><div>Read by many</div><p>Tell your friends</p>'
             "<article><h1>Title %d</h1><h2>Summary</h2><p>Story %d</p><p>To be continued</p></article></main>")
     pages = [("http://one.example/", page % (i, i)) for i in range(5)]
-    assert texts_of(spark, pages) == [f"Title {i} Story {i} To be continued" for i in range(5)]
+    assert texts_of(spark, pages) == [f"Title {i} Summary Story {i} To be continued" for i in range(5)]
 
 
 def test_every_layout_has_a_template(spark):
