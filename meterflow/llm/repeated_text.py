@@ -46,7 +46,9 @@ _PLACE_BITS = 28
 
 SEGMENT = ["anchor", "doc", "mark", "start", "strings", "text"]
 # As sent: an anchor needs few bits once a task is chosen.
-SENT = pa.schema(list(zip(SEGMENT, (pa.uint32(), pa.int64(), pa.int32(), pa.uint32(), pa.uint32(), pa.binary()))))
+SENT = pa.schema(list(zip(SEGMENT, (pa.uint32(), pa.int64(), pa.int64(), pa.uint32(), pa.uint32(), pa.binary()))))
+# Smaller parcels are left to the shuffle, which compresses many together.
+LEAST_COMPRESSED = 1024
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -77,7 +79,7 @@ def segments(batch: pa.RecordBatch, length: int) -> pa.Table:
     """All strings of ``length`` bytes in a batch of texts, neighbours with one anchor as one segment."""
     data, offsets = utf8_buffer(batch.column("text"))
     if len(data) < length:
-        return pa.table([pa.array([], t) for t in (pa.uint64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())], SEGMENT)
+        return pa.table([pa.array([], t) for t in (pa.uint64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())], SEGMENT)
     low = anchors(data, length)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = row[:len(low)] == row[length - 1:]
@@ -203,15 +205,30 @@ def find_repeats(table: pa.Table, length: int) -> pa.Table:
     _, doc, mark, start, strings = numbered(whole)
     parts.append((doc, mark, start, start + strings))
     doc, mark, start, end = (np.concatenate(c) for c in zip(*parts))
-    return pa.table([doc.astype(np.int64), mark.astype(np.int32), start.astype(np.int64), end.astype(np.int64)],
+    return pa.table([doc.astype(np.int64), mark.astype(np.int64), start.astype(np.int64), end.astype(np.int64)],
                     ["doc", "mark", "start", "end"])
 
 
 def packed(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as writer:
-        writer.write_table(table.combine_chunks())
-    return sink.getvalue().to_pybytes()
+    """A table of ``SENT`` as bytes, with next to nothing but its values: most parcels of a large corpus hold few rows."""
+    text = table.column("text").combine_chunks()
+    columns = [table.column(c).to_numpy().tobytes() for c in SEGMENT[:5]]
+    size = pc.binary_length(text).to_numpy().astype(np.uint32)
+    body = b"".join([*columns, size.tobytes(), *text.to_pylist()])
+    head = np.array([len(size), len(body)], np.uint32).tobytes()
+    return head + (pa.Codec("zstd", 6).compress(body, asbytes=True) if len(body) >= LEAST_COMPRESSED else body)
+
+
+def unpacked(parcel: bytes) -> pa.Table:
+    rows, size = np.frombuffer(parcel, np.uint32, 2).tolist()
+    body = pa.decompress(parcel[8:], size, "zstd", asbytes=True) if size >= LEAST_COMPRESSED else parcel[8:]
+    columns, at = [], 0
+    for kind in (np.uint32, np.int64, np.int64, np.uint32, np.uint32, np.uint32):
+        columns.append(np.frombuffer(body, kind, rows, at))
+        at += columns[-1].nbytes
+    ends = np.r_[0, np.cumsum(columns.pop(), dtype=np.int32)].astype(np.int32)
+    text = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(body[at:])])
+    return pa.table([*map(pa.array, columns), text], SENT)
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
@@ -221,14 +238,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (stretches removed) and ``kept`` (the bytes left, joined).  Matches never
     cross documents and are judged on the whole input, not on what is left.
-    Ids are integers; a null id comes last, and rows that share an id are
-    ordered by a hash of their text.  Rows that repeat id and text count as
+    Ids are integers; a null id comes last, and rows that share an id, however
+    many, are ordered by a 64-bit hash of their text.  Rows that repeat id and text count as
     one and lose the same bytes.  A null text is empty; other columns are left
     out.
     """
     last = (1 << 63) - 1
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(last))
-    mark = (text_mark(F.col(text)) % 32768).cast("int").alias("mark")
+    # Only rows that share an id need a mark; as others have none, it takes no room.
+    shared = docs.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    mark = F.when(key_filter(shared, "key")(key), text_mark(F.col(text))).otherwise(0).cast("long").alias("mark")
     rows = docs.select(key.alias("doc"), mark, F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     routes = max(1, -(-total // route_bytes))
@@ -269,12 +288,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return_memory()
 
     def search(group: pa.Table) -> pa.Table:
-        found = find_repeats(pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in group.column("segments").to_pylist()), length)
+        found = find_repeats(pa.concat_tables(map(unpacked, group.column("segments").to_pylist())), length)
         return_memory()
         return found
 
     sent = rows.mapInArrow(send, StructType([StructField("route", IntegerType()), StructField("segments", BinaryType())]))
-    places = StructType([StructField(c, IntegerType() if c == "mark" else LongType()) for c in ("doc", "mark", "start", "end")])
+    places = StructType([StructField(c, LongType()) for c in ("doc", "mark", "start", "end")])
     found = sent.groupBy("route").applyInArrow(search, places)
     spans = stored(found.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
 

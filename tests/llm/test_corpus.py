@@ -277,3 +277,24 @@ def test_every_language_is_learned(spark):
         rows += [(len(rows) + i, prose(random, 40, words), f"x{lang:02}", None, 1, None) for i in range(20 if lang < 64 else 12)]
     found = {r.doc_id: r.lang_pred for r in language.identify_languages(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {r[0]: r[2] for r in rows}
+
+
+def test_repeated_strings_of_rows_that_share_an_id(spark):
+    random = np.random.default_rng(12)
+    passages = [prose(random, 25) for _ in range(40)]
+    rows = [(None if i % 2 else i % 50, f"{i} {prose(random, 5)} {passages[int(random.integers(40))]} {i}") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    from pyspark.sql import functions as F
+
+    place = {(r.doc_id, r.text): r.mark for r in docs.select("*", F.xxhash64("text").alias("mark")).collect()}
+    seen, want = set(), []
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, place[r])):
+        data = text.encode()
+        gone = np.zeros(len(data), bool)
+        for s in range(len(data) - 99):
+            if data[s:s + 100] in seen:
+                gone[s:s + 100] = True
+            seen.add(data[s:s + 100])
+        want.append((str(doc_id), np.frombuffer(data, np.uint8)[~gone].tobytes()))
+    found = [(str(r.doc_id), bytes(r.kept)) for r in repeated_text.remove_repeats(docs, route_bytes=100_000).collect()]
+    assert sorted(found) == sorted(want)
