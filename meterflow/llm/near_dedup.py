@@ -107,19 +107,25 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 
 def shingle_numbers(texts: DataFrame) -> DataFrame:
-    """Each node's shingles as the 64-bit numbers that ``confirmed`` compares too."""
+    """Each node's distinct shingles as 32-bit numbers."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            sets = [s.view(np.int64) for s in shingle_sets(*utf8_buffer(batch.column("text")))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+            sets = [np.unique((s >> np.uint64(32)).astype(np.uint32)).view(np.int32) for s in shingle_sets(*utf8_buffer(batch.column("text")))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int32()))], ["node", "shingles"])
 
-    return texts.mapInArrow(number, "node long, shingles array<long>")
+    return texts.mapInArrow(number, "node long, shingles array<int>")
 
 
 def must_link(a: str, b: str, similarity: float) -> Column:
-    """Whether the common shingles of two nodes reach ``similarity``."""
-    both = F.size(F.array_intersect(f"{a}.shingles", f"{b}.shingles"))
-    return 100 * both >= round(100 * similarity) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - both)
+    """Whether the common shingles of two nodes may reach ``similarity``.
+
+    Different shingles may have one number, the more the larger both sets are;
+    eight times as many common ones as that hides on average may be missing.
+    """
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    hidden = 2 + sizes[0].cast("double") * sizes[1] / (1 << 30)
+    both = F.size(F.array_intersect(f"{a}.shingles", f"{b}.shingles")) + hidden
+    return 100 * both >= round(100 * similarity) * (sizes[0] + sizes[1] - both)
 
 
 def components(links: DataFrame) -> DataFrame:
