@@ -216,7 +216,7 @@ def packed(table: pa.Table) -> bytes:
     size = pc.binary_length(text).to_numpy().astype(np.uint32)
     body = b"".join([*columns, size.tobytes(), *text.to_pylist()])
     head = np.array([len(size), len(body)], np.uint32).tobytes()
-    return head + (pa.Codec("zstd", 6).compress(body, asbytes=True) if len(body) >= LEAST_COMPRESSED else body)
+    return head + (pa.Codec("zstd", 3).compress(body, asbytes=True) if len(body) >= LEAST_COMPRESSED else body)
 
 
 def unpacked(parcel: bytes) -> pa.Table:
