@@ -23,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
@@ -285,7 +285,10 @@ def extract_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     parsed = StructType([StructField("page_id", pages.schema[page_id].dataType), StructField("url", StringType()), StructField("mark", LongType()),
                          *(StructField(c, special.get(c, numbers)) for c in ("groups", *blocks, "tokens", "times"))])
     parsed_pages = stored(rows.mapInArrow(read, parsed).withColumn("row", F.monotonically_increasing_id()), "parsed-pages")
-    found = parsed_pages.join(page_templates(parsed_pages, least_pages), "row", "left")
+    # Where an article is named and all of it stays, no template can change the text, and the page needs no join.
+    open_ = F.exists(F.concat("keys", "roles", "slots"), lambda n: n != 0)
+    settled = parsed_pages.filter(~open_).select("page_id", "url", *blocks, F.lit(None).cast(numbers).alias("template"), F.lit(None).cast("long").alias("slot"))
+    found = parsed_pages.filter(open_).join(page_templates(parsed_pages, open_, least_pages), "row", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -294,13 +297,14 @@ def extract_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                 texts = [article_text(page, page["template"] or [], page["slot"]) for page in part.select([*blocks, "template", "slot"]).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return found.select("page_id", "url", *blocks, "template", "slot").mapInArrow(
+    return found.select("page_id", "url", *blocks, "template", "slot").union(settled).mapInArrow(
         extract, StructType([parsed["page_id"], parsed["url"], StructField("text", StringType())]))
 
 
-def page_templates(pages: DataFrame, least_pages: int) -> DataFrame:
-    """Per ``row`` of parsed pages: the ``template`` tokens of its host and layouts, and the ``slot`` of its layout's article."""
-    seen = pages.filter(F.size("tokens") > 0).select(F.explode("groups").alias("of"), "mark", "tokens", "times").dropDuplicates(["of", "mark"])
+def page_templates(pages: DataFrame, open_: Column, least_pages: int) -> DataFrame:
+    """Per ``row`` of the parsed pages that are ``open_``: the ``template`` tokens of its host and layouts, and the ``slot`` of its layout's article."""
+    seen = pages.filter(F.size("tokens") > 0).select("groups", "mark", "tokens", "times").dropDuplicates(["groups", "mark"])
+    seen = seen.withColumn("of", F.explode("groups"))
     sizes = seen.groupBy("of").agg(F.count(F.lit(1)).alias("pages"))
     counts = seen.select("of", "mark", F.explode(F.arrays_zip("tokens", "times")).alias("x")).groupBy("of", F.col("x.tokens").alias("token")).agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("mark", "x.times")).alias("vector"))
@@ -316,5 +320,6 @@ def page_templates(pages: DataFrame, least_pages: int) -> DataFrame:
     slots = slots.groupBy("layout", "slot").agg(F.sum("size").alias("size"))
     slots = slots.groupBy("layout").agg(F.max_by("slot", F.struct("size", "slot")).alias("slot"))
 
+    pages = pages.filter(open_)
     own = pages.select("row", F.explode("groups").alias("of")).join(templates, "of").groupBy("row").agg(F.flatten(F.collect_list("template")).alias("template"))
     return pages.select("row", layout).join(slots, "layout", "left").select("row", "slot").join(own, "row", "left")
