@@ -130,7 +130,12 @@ def mix_sources(docs: DataFrame, weights: list[float], most_epochs: float = 3.0,
 
 def mixed_documents(docs: DataFrame, weights: list[float], most_epochs: float = 3.0, doc_id: str = "doc_id",
                     text: str = "text", source: str = "source", seed: int = 1) -> DataFrame:
-    """The documents of the mix itself: rows of ``docs``, whole, each as often as the mix takes it."""
+    """The documents of the mix itself: rows of ``docs``, whole, each as often as the mix takes it.
+
+    Documents without words (null, empty or blank texts) add nothing to a mix
+    and are left out.  Repeated rows count each time, a null source is a
+    source of its own, and an empty table gives an empty mix.
+    """
     plan = mix_plan(stored(measured(docs, doc_id, text, source, seed), "mix-sizes"), weights, most_epochs)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     keyed = docs.select(row, *[c.alias(n) for n, c in (

@@ -223,5 +223,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with the document of smallest id of each group of near duplicates, with all columns."""
+    """``docs`` with the document of smallest id of each group of near duplicates, with all columns.
+
+    Documents without words resemble nothing and stay.
+    """
     return keep_rows(docs, near_groups(docs, doc_id, text, similarity), doc_id, text)

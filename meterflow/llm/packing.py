@@ -12,6 +12,7 @@ Partitions pack on their own and nothing is shuffled.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +32,14 @@ Piece = tuple[int, int, np.ndarray]
 class WindowPacker:
     """Sum-of-squares packing of pieces into windows of ``capacity`` ids.
 
-    At most ``most_open`` windows stay open; beyond that, and at the end, the
-    open ones are joined and cut into full windows.
+    A window is well filled if it lacks at most a sixteenth.  A fill level
+    gathers ``most_per_level`` open windows only if hardly any piece fits them.
+    Then a well-filled one is complete as it is, and others are joined and cut.
     """
 
-    def __init__(self, capacity: int, most_open: int = 4096):
-        self.capacity, self.most_open = capacity, most_open
+    def __init__(self, capacity: int, most_per_level: int = 16):
+        self.capacity, self.most_per_level = capacity, most_per_level
+        self.well_filled = capacity - capacity // 16
         self.levels = np.zeros(capacity + 1, np.int64)
         self.open: list[list[list[Piece]]] = [[] for _ in range(capacity + 1)]
 
@@ -54,69 +57,67 @@ class WindowPacker:
         # The fullest window wins a tie.
         best = len(growth) - int(np.argmin(growth[::-1]))
         if growth[best - 1] <= levels[size] + 0.5:
-            window = self.open[best].pop()
-            levels[best] -= 1
+            window = self._take(best)
         else:
             window, best = [], 0
         window.append(piece)
-        if best + size == full:
-            yield window
-            return
-        self.open[best + size].append(window)
-        levels[best + size] += 1
-        if levels.sum() > self.most_open:
-            *done, last = self._joined()
-            yield from done
-            self._reset()
-            if sum(len(p[2]) for p in last) == full:
-                yield last
-            else:
-                self.open[level := sum(len(p[2]) for p in last)].append(last)
-                levels[level] = 1
+        yield from self._put(window, best + size)
 
     def finish(self) -> Iterator[list[Piece]]:
-        """The windows still open, joined; the last rest is cut into windows of powers of two, which need no padding."""
-        for window in self._joined():
-            left = sum(len(p[2]) for p in window)
-            while left:
-                size = 1 << (left.bit_length() - 1) if left < self.capacity else left
-                taken, window = _split(window, size)
-                yield taken
-                left -= size
-        self._reset()
-
-    def _reset(self) -> None:
-        self.levels[:] = 0
-        self.open = [[] for _ in range(self.capacity + 1)]
-
-    def _joined(self) -> list[list[Piece]]:
-        pieces = [p for level in reversed(self.open) for window in level for p in window]
-        out, total = [], sum(len(p[2]) for p in pieces)
-        window, room = [], self.capacity
-        for row, start, ids in pieces:
-            while len(ids):
-                window.append((row, start, ids[:room]))
-                start, ids, room = start + room, ids[room:], room - len(ids[:room])
-                if not room:
-                    out.append(window)
-                    window, room = [], self.capacity
-        return [*out, window] if total % self.capacity else out
-
-
-def _split(window: list[Piece], size: int) -> tuple[list[Piece], list[Piece]]:
-    """The first ``size`` ids of a window, and the rest."""
-    first, rest = [], []
-    for row, start, ids in window:
-        if size:
-            first.append((row, start, ids[:size]))
-        if len(ids) > size:
-            rest.append((row, start + size, ids[size:]))
-        size = max(0, size - len(ids))
-    return first, rest
+        """The windows still open: well-filled ones as they are, the others joined; only the last may be poorly filled."""
+        poor: deque[tuple[int, list[Piece]]] = deque()
+        for level in range(self.capacity - 1, 0, -1):
+            while self.levels[level]:
+                window = self._take(level)
+                if level >= self.well_filled:
+                    yield window
+                else:
+                    poor.append((level, window))
+        # The fullest takes the emptiest ones that fit whole before any is cut.
+        rest = []
+        while poor:
+            level, window = poor.popleft()
+            while poor and level + poor[-1][0] <= self.capacity:
+                more, pieces = poor.pop()
+                level, window = level + more, window + pieces
+            if level >= self.well_filled:
+                yield window
+            else:
+                rest.append(window)
+        yield from joined(rest, self.capacity)
+
+    def _take(self, level: int) -> list[Piece]:
+        self.levels[level] -= 1
+        return self.open[level].pop()
+
+    def _put(self, window: list[Piece], level: int) -> Iterator[list[Piece]]:
+        while self.levels[level] >= self.most_per_level and level < self.well_filled:
+            *done, window = joined([window, *(self._take(level) for _ in range(self.most_per_level))], self.capacity)
+            yield from done
+            level = sum(len(p[2]) for p in window)
+        if level == self.capacity or self.levels[level] >= self.most_per_level:
+            yield window
+        else:
+            self.open[level].append(window)
+            self.levels[level] += 1
+
+
+def joined(windows: list[list[Piece]], capacity: int) -> list[list[Piece]]:
+    """The same ids in full windows, and a last one with the rest."""
+    out: list[list[Piece]] = []
+    room = 0
+    for row, start, ids in (p for window in windows for p in window):
+        while len(ids):
+            if not room:
+                out.append([])
+                room = capacity
+            out[-1].append((row, start, ids[:room]))
+            start, ids, room = start + room, ids[room:], room - len(ids[:room])
+    return out
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, doc_id: str = "doc_id",
-                   text: str = "text", most_open: int = 4096) -> DataFrame:
+                   text: str = "text", most_per_level: int = 16) -> DataFrame:
     """Pieces of all documents, laid out in sequences of ``length`` ids.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file that every
@@ -125,8 +126,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     ``doc_tokens`` (ids of the document, with its end id), ``sequence_id`` and
     ``offset`` (position in the sequence, without gaps).
 
-    Each id of each document lies in exactly one piece.  Sequences are full,
-    except that each partition's last ones are as long as a power of two.  A
+    Each id of each document lies in exactly one piece.  Sequences lack at most
+    a sixteenth of ``length``, except for the last one of each partition.  A
     null or empty text is its end id alone; repeated rows and null ids are
     documents of their own; other columns are left out; an empty table gives
     no pieces.
@@ -139,7 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(tokenizer).encode
-        packer = WindowPacker(length, most_open)
+        packer = WindowPacker(length, most_per_level)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
         waiting: dict[int, tuple] = {}  # document by row number, while pieces of it may come

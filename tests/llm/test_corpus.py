@@ -72,7 +72,7 @@ def test_mix_meets_its_targets(docs, rows, empty):
 
 def test_packing_round_trip(docs, rows, empty):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    pieces = packing.pack_documents(docs, TOKENIZER, length=128, most_open=8).collect()
+    pieces = packing.pack_documents(docs, TOKENIZER, length=128, most_per_level=1).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -80,15 +80,64 @@ def test_packing_round_trip(docs, rows, empty):
     for doc_id, text, *_ in rows:
         ids = b"".join(bytes(p.ids) for p in sorted(by_doc[doc_id], key=lambda p: p.start))
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    filled = sorted(sum(p.length for p in sequence) for sequence in by_sequence.values())
+    partitions = {s >> 40 for s in by_sequence}
+    assert all(120 <= n <= 128 for n in filled[len(partitions):])
     for sequence in by_sequence.values():
         at = 0
         for p in sorted(sequence, key=lambda p: p.offset):
             assert p.offset == at
             at += p.length
-        assert at <= 128 and at & (at - 1) == 0
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 
+def test_placements_follow_the_sum_of_squares():
+    """Each piece goes where a plain loop over all levels finds the least sum, the fullest window on a tie."""
+    packer = packing.WindowPacker(40, most_per_level=1000)
+    open_windows = [0] * 41
+    for row, size in enumerate(np.random.default_rng(3).integers(1, 41, 3000).tolist()):
+        choices = []
+        for level in range(41 - size):
+            if level == 0 or open_windows[level]:
+                after = list(open_windows)
+                after[level] -= level > 0
+                after[level + size] += level + size < 40
+                choices.append((sum(n * n for n in after), -level, after))
+        open_windows = min(choices)[2]
+        done = list(packer.add((row, 0, np.zeros(size, np.uint32))))
+        assert packer.levels.tolist() == open_windows
+        assert all(sum(len(p[2]) for p in window) == 40 for window in done)
+
+
+def test_windows_without_partners_are_joined():
+    packer = packing.WindowPacker(64, most_per_level=2)
+    windows = [w for row in range(500) for w in packer.add((row, 0, np.full(40, row, np.uint32)))]
+    assert packer.levels.max() <= 2
+    windows += packer.finish()
+    assert sorted(i for w in windows for p in w for i in p[2].tolist()) == sorted(list(range(500)) * 40)
+    assert sorted(sum(len(p[2]) for p in w) for w in windows)[1] >= 60
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_source_targets_equal_a_plain_loop(spark, seed):
+    """What sources cannot take is shared again by weight until none is above its limit."""
+    random = np.random.default_rng(seed)
+    sizes = {s: int(n) for s, n in zip(["a", "b", "c", "é", None], random.choice([0, 1, 10, 500, 40_000], 5))}
+    weight = dict(zip(sizes, [5, 2, 1, 5, 2]))
+    target, left, free = {}, float(sum(sizes.values())), set(sizes)
+    while free:
+        share = {s: left * weight[s] / sum(weight[f] for f in free) for s in free}
+        over = {s for s in free if share[s] >= 3 * sizes[s]}
+        if not over:
+            target |= share
+            break
+        target |= {s: 3.0 * sizes[s] for s in over}
+        left -= sum(target[s] for s in over)
+        free -= over
+    found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), [5, 2, 1])
+    assert {r.source: r.target for r in found.collect()} == pytest.approx(target)
+
+
 def test_token_counts_equal_the_library(docs, rows, empty):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(docs, TOKENIZER, worker_cache=5).collect()}
