@@ -173,7 +173,7 @@ def repeated_strings(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarr
     text = b"\0".join(table.column("text").take(pa.array(use)).to_pylist()) + b"\0"
     text = np.frombuffer(text, np.uint8)
     ends = np.cumsum(strings + length) - 1
-    order = suffix_order(text, ends, length)
+    order = suffix_order(text, ends, length, ends - length + 1)
     part = np.searchsorted(ends, order)
     inside = order - (ends - strings - length + 1)[part]
     full = inside < strings[part]

@@ -43,11 +43,13 @@ def sort_directly(starts: np.ndarray, eight: np.ndarray, depth: int) -> np.ndarr
     return out
 
 
-def suffix_order(text: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
+def suffix_order(text: np.ndarray, ends: np.ndarray, depth: int, tails: np.ndarray | None = None) -> np.ndarray:
     """Positions of ``text`` in the order of their suffixes, exact for ``depth`` bytes before a separator.
 
     ``ends`` are the positions of separators, which sort before every byte and
-    close the suffixes in front of them; the last position is one.
+    close the suffixes in front of them; the last position is one.  ``tails``
+    has a position for each separator: suffixes from there up to the separator
+    aren't asked for, and only those are sorted that others are placed by.
     """
     symbol = text.astype(np.int16) + 1
     symbol[ends] = 0
@@ -55,11 +57,19 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
     # A suffix is smaller than its successor if the next different symbol is larger.
     change = np.flatnonzero(symbol[1:] != symbol[:-1])
     rising = symbol[change + 1] > symbol[change]
-    nearest = np.searchsorted(change, np.arange(n))
-    smaller = np.append(rising, False)[nearest]
+    smaller = np.repeat(np.append(rising, False), np.diff(np.r_[-1, change, n - 1]))
     smaller[ends] = True
+    wanted = np.ones(n, bool)
+    if tails is not None:
+        # The last suffix asked for is placed by the next one that is sorted directly.
+        sorted_ones = np.flatnonzero(smaller)
+        least = sorted_ones[np.searchsorted(sorted_ones, np.maximum(tails - 1, 0))] + 1
+        edge = np.zeros(n + 1, np.int8)
+        edge[least[least < ends]] = -1
+        edge[ends[least < ends]] = 1
+        wanted = np.cumsum(edge[:n], dtype=np.int8) == 0
 
-    direct = np.flatnonzero(smaller & (symbol > 0))
+    direct = np.flatnonzero(smaller & wanted & (symbol > 0))
     direct = sort_directly(direct, eight_bytes(text), depth)
     first = np.searchsorted(symbol[direct], np.arange(258)) if len(direct) else np.zeros(258, int)
     induced: list[list[np.ndarray]] = [[] for _ in range(257)]
@@ -69,13 +79,13 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
         bucket = [newest]
         while len(newest):  # runs of one byte place themselves
             before = newest - 1
-            newest = before[(before >= 0) & (symbol[before] == c)]
+            newest = before[(before >= 0) & (symbol[before] == c) & wanted[before]]
             bucket.append(newest)
         bucket.append(np.sort(ends) if c == 0 else direct[first[c]:first[c + 1]])
         bucket = np.concatenate(bucket)
         out.append(bucket)
         before = bucket[bucket > 0] - 1
-        before = before[symbol[before] > c]
+        before = before[(symbol[before] > c) & wanted[before]]
         before = before[np.argsort(symbol[before], kind="stable")]
         values, at = np.unique(symbol[before], return_index=True)
         for value, part in zip(values, np.split(before, at[1:])):

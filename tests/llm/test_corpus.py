@@ -208,6 +208,20 @@ def test_two_stage_suffix_order():
         assert order[1:].tolist() == sorted(range(399), key=lambda i: text[i:399].tolist())
 
 
+@pytest.mark.parametrize("letters", [1, 2, 5, 255])
+def test_suffix_order_without_tails(letters):
+    """Suffixes that are asked for keep their order when the last ones of each text are left out."""
+    random = np.random.default_rng(letters)
+    text = random.integers(1, letters + 1, 600).astype(np.uint8)
+    ends = np.array([30, 31, 200, 320, 599])
+    text[ends] = 0
+    tails = np.array([11, 31, 180, 201, 500])
+    asked = np.concatenate([np.arange(a, b) for a, b in zip([0, 31, 32, 201, 321], tails)])
+    order = suffix_order(text, ends, 600, tails)
+    assert len(order) == len(set(order.tolist()))
+    assert order[np.isin(order, asked)].tolist() == [i for i in suffix_order(text, ends, 600) if i in set(asked.tolist())]
+
+
 def test_top_vectors(spark):
     random = np.random.default_rng(3)
     vectors = [[float(x) for x in random.normal(size=8)] for _ in range(600)]
