@@ -41,7 +41,7 @@ _B = "_scan_bucket"
 
 
 DEFAULT_SEGMENT_ROWS = 1_000_000
-# Quantile ranges into which a key above the segment size is cut at least.
+# Quantile ranges into which a key above the segment size is cut at least; a power of two.
 PARTS = 32
 
 
@@ -58,20 +58,26 @@ def adaptive_buckets(df: DataFrame, keys: Sequence[str], order_col: str,
     ``segment_rows`` rows, of which there can be few, are cut: at approximate
     quantiles of ``order_col``, so that bursts, gaps and stray times don't
     matter, and evenly between two quantiles where those hold too many rows.
-    Rows are then spread by key and segment, whichever join attached the cuts.
+    The few cuts are sent to every task, so rows move only once, when they are
+    spread by key and segment.
     """
     x = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn("_pos", _as_long(df, order_col))
     hot = x.groupBy(_K).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > segment_rows)
-    quantiles = F.percentile_approx("_pos", [i / PARTS for i in range(PARTS + 1)], 10_000)
-    cuts = x.select(_K, "_pos").join(hot, _K).groupBy(_K).agg(quantiles.alias("_cuts"), F.max("_n").alias("_n"))
-    y = x.join(cuts, _K, "left")
-    part = F.aggregate(F.slice("_cuts", 2, PARTS - 1), F.lit(0), lambda n, cut: n + (cut < F.col("_pos")).cast("int"))
-    low, high = (F.element_at("_cuts", F.col("_part") + i).cast("double") for i in (1, 2))
+    quantiles = F.percentile_approx("_pos", [i / PARTS for i in range(PARTS + 1)], 1_000)
+    cuts = x.select(_K, "_pos").join(F.broadcast(hot), _K).groupBy(_K).agg(quantiles.alias("_cuts"), F.max("_n").alias("_n"))
+    y = x.join(F.broadcast(cuts), _K, "left").withColumn("_part", F.lit(0))
+    step = PARTS // 2
+    while step:  # binary search for the last cut below the row
+        below = F.get("_cuts", F.col("_part") + step) < F.col("_pos")
+        y = y.withColumn("_part", F.col("_part") + F.when(below, step).otherwise(0))
+        step //= 2
+    low, high = (F.get("_cuts", F.col("_part") + i).cast("double") for i in (0, 1))
     pieces = F.ceil(F.col("_n") / (PARTS * segment_rows)).cast("double")
     inside = F.floor((F.col("_pos") - low) / (high - low + 1) * pieces)
     piece = F.greatest(F.lit(0), F.least(pieces - 1, inside))
-    bucket = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.col("_part") * pieces + piece).cast("long")
-    return y.withColumn("_part", part).withColumn(_B, bucket).drop("_pos", "_cuts", "_n", "_part").repartition(_K, _B)
+    # Never null, so that joins on the bucket don't work it out once more to drop nulls.
+    bucket = F.coalesce((F.col("_part") * pieces + piece).cast("long"), F.lit(0).cast("long"))
+    return y.withColumn(_B, bucket).drop("_pos", "_cuts", "_n", "_part").repartition(_K, _B)
 
 
 def ordered_scan(

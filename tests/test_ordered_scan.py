@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helpers import counters, meters, ms, received
 from meterflow.operators.ordered import adaptive_buckets, ordered_scan
 from meterflow.operators import totals, words
+from meterflow.operators.asof import as_of_join
 from meterflow.operators.ordered import ordered_scan, time_bucket
 
 
@@ -120,3 +121,24 @@ def test_a_hot_key_is_spread_whatever_its_times(spark):
         for k, v in old.items():
             spark.conf.set(k, v)
     assert rows == {-1: None, 0: None} | {i: float((i - 1) % 50) for i in range(1, len(times))}
+
+
+def joins_without_segments(spark, df):
+    """Joins in the plan of ``df`` that bring all rows of a key into one task, if Spark broadcasts only what it is told to."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    lines = [line for line in plan.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+    assert lines
+    return [line for line in lines if "_scan_bucket" not in line]
+
+
+def test_join_by_time_alone_spreads_its_rows_by_segment(spark):
+    left = spark.range(50).select(F.col("id").alias("timestamp"), "id")
+    right = spark.range(50).select((F.col("id") * 3).alias("timestamp"), "id")
+    found = as_of_join(left, right, order=("id",), segment_rows=4)
+    assert joins_without_segments(spark, found) == []
+    assert {r.id: r.latest.id for r in found.collect()} == {i: i // 3 for i in range(50)}
