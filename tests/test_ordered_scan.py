@@ -142,3 +142,10 @@ def test_join_by_time_alone_spreads_its_rows_by_segment(spark):
     found = as_of_join(left, right, order=("id",), segment_rows=4)
     assert joins_without_segments(spark, found) == []
     assert {r.id: r.latest.id for r in found.collect()} == {i: i // 3 for i in range(50)}
+
+
+def test_totals_spread_a_name_by_segment(spark):
+    readings = meters(spark, [("d", "T", "d.T", v, ms(i), received(i), i) for i, v in enumerate([100.0, 110.0, 5.0, 15.0])])
+    total = totals.totalize(readings)
+    assert joins_without_segments(spark, total) == []
+    assert {r.seq: r.value for r in total.collect()} == {0: 100.0, 1: 110.0, 2: 10.0, 3: 20.0}
