@@ -130,8 +130,22 @@ def totalize_micro_batch(batch: DataFrame, batch_id: int, out: str, keys: Sequen
     The rows go to ``<out>/rows`` and the new state to ``<out>/state``, each
     written once per batch id.  ``deliver``, if given, is called as
     ``deliver(rows, batch_id)`` with the written rows before the state moves on.
+
+    A stream runs with few partitions, which suits its state but not a large
+    micro-batch; here they grow with the rows, about ``segment_rows`` in each.
     """
     spark = batch.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(int(partitions), -(-batch.count() // segment_rows))))
+    try:
+        _totalize_micro_batch(batch, batch_id, out, keys, rule, order, deliver, segment_rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def _totalize_micro_batch(batch: DataFrame, batch_id: int, out: str, keys: Sequence[str], rule: str, order: Sequence[str],
+                          deliver, segment_rows: int) -> None:
+    spark = batch.sparkSession
     state = state_table.read_state(spark, f"{out}/state", state_table.state_schema(StructType([batch.schema[k] for k in keys])),
                                    before=batch_id)
     rows = state_table.totalize_batch(batch, state, keys, rule, order, segment_rows=segment_rows)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import ms, received, write_parts
+from helpers import meters, ms, received, write_parts
 from meterflow import schemas
 from meterflow.operators import windows
 from meterflow.sinks.outputs import KeyedLog
@@ -277,3 +277,20 @@ def test_idle_count_holds_stretches_instead_of_rows():
         want[t // 60_000] = (first, t, n + 1)
     got = [((r.timestamp, r.seq, r.value), r["last"], r["rows"]) for _, r in found.iterrows()]
     assert got == [want[k] for k in sorted(want)]
+
+
+def test_a_large_micro_batch_gets_more_tasks(spark, scratch):
+    rows = [("d", f"n{i}", f"d.n{i}", float(i), ms(i), received(i), i) for i in range(40)]
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        jobs.totalize_micro_batch(meters(spark, rows), 0, scratch, ("name",), "add_reading", ("received_at", "seq"), segment_rows=4)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    written = jobs.read_rows(spark, scratch)
+    assert written.select(F.input_file_name()).distinct().count() > 2
+    assert {r.seq: r.value for r in written.collect()} == {i: float(i) for i in range(40)}
