@@ -55,14 +55,16 @@ def dedupe_readings(df: DataFrame, same: Sequence[str] = ("device_id", "name", "
     every floating-point key (whose grouping value Spark normalises), is taken
     from the kept row with ``min_by``; those buffers are fixed-width, so the
     aggregate is a hash aggregate that combines map-side, and a huge set of
-    copies is reduced before the shuffle.
+    copies is reduced before the shuffle.  Rows are first dealt out evenly, as
+    hardly any are copies and the combining task holds all others at once,
+    however large the files are.
     """
     types = dict(df.dtypes)
     keys = [c for c in same if types[c] not in ("double", "float")]
     groups = [F.col(c) if c in keys else F.col(c).alias(f"_group_{c}") for c in same]
     aggs = [F.min(keep_by).alias(keep_by)]
     aggs += [F.min_by(c, F.col(keep_by)).alias(c) for c in df.columns if c not in keys and c != keep_by]
-    return df.groupBy(*groups).agg(*aggs).select(*df.columns)
+    return df.hint("rebalance", keep_by).groupBy(*groups).agg(*aggs).select(*df.columns)
 
 
 def land_readings(df: DataFrame) -> DataFrame:

@@ -48,3 +48,10 @@ def test_name_variants(spark):
     got = sorted((r["canonical"], r["name"], r["rows"]) for r in quality.name_variants(meters(spark, rows)).collect())
     assert got == [("PRESSURE", "PRESSURE", 1), ("PRESSURE", "pressure", 1), ("TOTAL", "\tTotal", 1),
                    ("TOTAL", "TOTAL", 2), ("TOTAL", "TOTAL ", 1), ("TOTAL", "total", 1)]
+
+
+def test_copies_are_combined_in_parts_of_bounded_size(spark):
+    """Rows are dealt out evenly before the first aggregate, which holds every row that is no copy."""
+    plan = dedupe_readings(meters(spark, []).repartition(1))._jdf.queryExecution().executedPlan().toString()
+    first = plan.rindex("partial_min")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan[first:]
