@@ -3,7 +3,9 @@
 Each text becomes a short list of rates: how often words of a few lexicons
 occur, how near to someone who is spoken to, how crowded the worst stretch is,
 how many of them are written in disguise, and how the text uses capitals and
-punctuation.  Gradient-boosted trees learn from these, and isotonic
+punctuation.  As no lexicon knows every language, the labelled texts add marks
+of their own: beginnings of words that toxic documents have far more often
+than others.  Gradient-boosted trees learn from these rates, and isotonic
 calibration on labels that the trees haven't seen turns their scores into
 probabilities.
 """
@@ -16,13 +18,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from meterflow.llm.common import slices, stored
+from meterflow.llm.common import mix64, slices, stored, utf8_buffer
 from meterflow.llm.quality import rising
 
 # Insults, contempt, profanity and threats in English, German, French and Spanish.
@@ -57,6 +60,12 @@ for _kind, _chars in ((LETTER, "abcdefghijklmnopqrstuvwxyz"), (CAPITAL, "ABCDEFG
                       (SIGN, "0123456789_@$*.-+#"), (MARK, "!?")):
     _KIND[np.frombuffer(_chars.encode(), np.uint8)] = _kind
 
+# Bytes of the word beginnings that may become marks, and the cells in which they are counted by hash.
+SHORTEST, LONGEST = 4, 12
+CELLS = 1 << 20
+# Standard deviations by which a mark is more frequent in toxic documents.
+SURE = 5.0
+
 TREES = 20
 DEPTH = 3
 MOST_LABELS = 1_000_000
@@ -102,20 +111,92 @@ class ToxicityFeatures:
                 shouted / max(1, len(kind)), np.log(n)]
 
 
-def features_of(text: Column, lexicons: dict[str, str] = LEXICONS) -> Column:
-    """A column of ``ToxicityFeatures``."""
+def word_beginnings(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 1 to ``LONGEST`` bytes: words that are as long, their texts, and cells of their beginnings, in lower case."""
+    data, offsets = utf8_buffer(pc.utf8_lower(column.cast(pa.large_string())))
+    letter = _KIND[data] == LETTER
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    at = np.flatnonzero(letter & (border[:-1] | ~np.r_[False, letter[:-1]]))
+    size = np.flatnonzero(letter & (border[1:] | ~np.r_[letter[1:], False])) + 1 - at
+    word, text, mixed = np.arange(len(at)), np.searchsorted(offsets, at, "right") - 1, np.zeros(len(at), np.uint64)
+    for n in range(1, LONGEST + 1):
+        long = size >= n
+        at, size, word, text, mixed = at[long], size[long], word[long], text[long], mixed[long]
+        mixed = mix64(mixed * np.uint64(257) + data[at + n - 1])
+        yield word, text, (mixed % np.uint64(CELLS)).astype(np.int64)
+
+
+class Marks:
+    """Cells of word beginnings that toxic documents have more often, and the logarithm of how much more."""
+
+    def __init__(self, cells: np.ndarray, weights: np.ndarray):
+        self.cells, self.weights = cells, weights
+
+    def rates(self, column: pa.Array) -> np.ndarray:
+        """Per text: the mean weight of its words, the highest, and the share of words with a mark."""
+        table = np.zeros(CELLS)
+        table[self.cells] = self.weights
+        weight = words = None
+        for n, (word, text, cells) in enumerate(word_beginnings(column), 1):
+            if n == 1:
+                weight, words = np.zeros(len(word)), text
+            if n >= SHORTEST:
+                weight[word] = np.maximum(weight[word], table[cells])
+        highest = np.zeros(len(column))
+        np.maximum.at(highest, words, weight)
+        some = np.maximum(np.bincount(words, minlength=len(column)), 1)
+        return np.column_stack([np.bincount(words, weight, len(column)) / some, highest, np.bincount(words, weight > 0, len(column)) / some])
+
+
+def learn_marks(labelled: DataFrame) -> Marks:
+    """The marks of ``labelled`` (``text``, ``label`` 0 or 1); none without rows of both labels.
+
+    Every partition counts the documents that have a beginning, by label.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 * CELLS, np.int64)
+        for part in slices(batches, "text"):
+            label = part.column("label").to_numpy().astype(np.int64)
+            for n, (_, text, cells) in enumerate(word_beginnings(part.column("text")), 1):
+                if n >= SHORTEST:
+                    once = np.unique(text * CELLS + cells)
+                    total += np.bincount(label[once // CELLS] * CELLS + once % CELLS, minlength=2 * CELLS)
+        clean, toxic = total.reshape(2, CELLS)
+        found = np.flatnonzero(clean + toxic)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(toxic[found]), pa.array(clean[found])], ["cell", "toxic", "clean"])
+
+    rows, toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < toxic < rows:
+        return Marks(np.zeros(0, np.int64), np.zeros(0))
+    counts = labelled.select("text", "label").mapInArrow(count, "cell long, toxic long, clean long").groupBy("cell").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    among_toxic, among_clean, share = F.col("toxic") / toxic, F.col("clean") / (rows - toxic), (F.col("toxic") + F.col("clean")) / rows
+    spread = F.sqrt(share * (1 - share) * (1 / toxic + 1 / (rows - toxic)))
+    weight = F.log((F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (rows - toxic + 1)))
+    marks = counts.filter(among_toxic - among_clean > SURE * spread).select("cell", weight.alias("weight")).toArrow()
+    return Marks(marks["cell"].to_numpy(), marks["weight"].to_numpy())
+
+
+def features_of(text: Column, marks: Marks, lexicons: dict[str, str] = LEXICONS) -> Column:
+    """A column of ``ToxicityFeatures``, followed by the rates of ``marks``."""
     find = ToxicityFeatures(lexicons)
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def features(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = slices([pa.record_batch([column], ["text"])], "text")
-            rows = chain.from_iterable(map(find, part.column("text").to_pylist()) for part in parts)
-            yield pa.array(rows, pa.list_(pa.float64()))
+            parts = (part.column("text") for part in slices([pa.record_batch([column], ["text"])], "text"))
+            rows = chain.from_iterable(zip(map(find, part.to_pylist()), marks.rates(part).tolist()) for part in parts)
+            yield pa.array((known + learned for known, learned in rows), pa.list_(pa.float64()))
 
     return features(text)
 
 
+def random_share(rows: DataFrame, n: int, most: int) -> DataFrame:
+    """``rows``, or about ``most`` of them by their ``key`` if their number ``n`` is higher."""
+    return rows.filter(F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 30)) < int(most / n * (1 << 30))) if n > most else rows
+
+
 class ToxicityModel:
     """Boosted trees, and the rising steps that turn their scores into probabilities."""
 
@@ -149,8 +230,7 @@ def fit_toxicity(labelled: DataFrame, trees: int = TREES, depth: int = DEPTH, mo
     ones, and 0 without any.
     """
     n, toxic = labelled.agg(F.count(F.lit(1)), F.sum("label")).first()
-    if n > most_labels:
-        labelled = labelled.filter(F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 30)) < int(most_labels / n * (1 << 30)))
+    labelled = random_share(labelled, n, most_labels)
     for_trees = F.pmod(F.xxhash64("key"), F.lit(4)) > 0
     kinds = labelled.filter(for_trees).agg(F.count_distinct("label")).first()[0]
     if kinds < 2:
@@ -173,12 +253,16 @@ def fit_toxicity(labelled: DataFrame, trees: int = TREES, depth: int = DEPTH, mo
 def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
     """Per document: its id and ``score``, the probability of a toxic label.
 
-    Learns from all ``labels`` of 0 or 1 that belong to a document.  Null and
-    empty texts are scored like any other; repeated rows and null ids keep a
-    row each; other columns are left out.
+    Learns from ``labels`` of 0 or 1 that belong to a document; beyond
+    ``MOST_LABELS`` of them, from a random share.  Null and empty texts are
+    scored like any other; repeated rows and null ids keep a row each; other
+    columns are left out.
     """
-    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), features_of(F.col(text)).alias("features")), "toxicity-features")
     known = labels.filter(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label"))
+    some = random_share(known.withColumn("key", F.xxhash64("doc_id")), known.count(), MOST_LABELS).drop("key")
+    # The labels go to the texts, as these are far larger.
+    marks = learn_marks(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(some), "doc_id"))
+    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), features_of(F.col(text), marks).alias("features")), "toxicity-features")
     known = rows.join(known, "doc_id").select(F.xxhash64("doc_id").alias("key"), "features", "label")
     model = fit_toxicity(stored(known, "toxicity-labels"))
     return model.scores(rows).select("doc_id", "score")

@@ -1,6 +1,7 @@
 """Toxicity scores on held-out rows, and the rates that they rest on."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterflow.llm import toxicity
@@ -37,6 +38,31 @@ def test_held_out_documents(spark):
     assert score[900] < 0.5 and score[901] < 0.5
 
 
+def test_words_that_no_lexicon_knows(spark):
+    random = np.random.default_rng(8)
+    # Made-up words; those that begin with "grombel" are insults, but a clean text may have one.
+    plain = [a + b for a in ("mira", "tolu", "sen", "kavi") for b in ("do", "pesh", "lun", "ré", "ta")]
+    rows, labels = [], []
+    for i in range(800):
+        text, insults = [*random.choice(plain, 80)], 4 if i % 4 == 0 else i % 3 == 0
+        for end in random.choice(["ak", "ione", "usti", "", "éba"], int(insults)):
+            text.insert(int(random.integers(len(text))), random.choice(["grombel", "Grombel"]) + end)
+        rows.append((i, " ".join(text)))
+        labels.append((i, int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    known = spark.createDataFrame([x for x in labels if x[0] % 5], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, known).collect()}
+    right = [(score[i] >= 0.5) == bool(label) for i, label in labels if i % 5 == 0]
+    assert sum(right) >= 0.98 * len(right)
+
+
+def test_marks_are_rated_per_text():
+    first = {n: cells for n, (_, _, cells) in enumerate(toxicity.word_beginnings(pa.array(["grom"])), 1)}
+    marks = toxicity.Marks(first[4], np.array([2.0]))
+    found = marks.rates(pa.array(["GROMBEL is a word", None, "", "gro", "a grom, gromé"]))
+    assert found.tolist() == [[0.5, 2, 0.25], [0, 0, 0], [0, 0, 0], [0, 0, 0], [4 / 3, 2, 2 / 3]]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([(0, 1), (1, 1)], 1.0), ([(0, 0)], 0.0)])
 def test_without_both_labels(spark, labels, score):
     docs = spark.createDataFrame(made_up(4)[0], SCHEMA)
