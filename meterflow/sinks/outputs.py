@@ -11,16 +11,24 @@ from __future__ import annotations
 import sys
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType
 
 # Sinks run on the executors; send them by value so that the Python workers
 # need only PySpark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Column types whose values Arrow gives to Python as a pickled row would.
+PLAIN_TYPES = (BooleanType, DoubleType, IntegerType, LongType, StringType)
+# Processes that print at once don't break up each other's text of up to so many bytes.
+UNBROKEN_BYTES = 4096
+
 
 class RowSink:
     """A callback sink: ``open`` once per partition, ``process`` per row, ``close`` at the end.
@@ -41,21 +49,39 @@ class RowSink:
         pass
 
 
-class PrintingSink(RowSink):
-    """Prints each row on the executor's standard output."""
+def _values(column: pa.Array) -> list:
+    """The values of a column of ``PLAIN_TYPES``; NumPy is quicker, but has no null numbers."""
+    if column.null_count and not pa.types.is_string(column.type):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
 
-    def process(self, row) -> None:
-        print(row, flush=True)
+
+def _each_partition(df: DataFrame, run: Callable[[Iterator[tuple]], None]) -> None:
+    """Call ``run`` on the executors with the rows of each partition.
+
+    Plain columns go to Python as Arrow batches, several times faster than
+    the pickled rows that carry all other types.
+    """
+    if not df.columns or not all(isinstance(f.dataType, PLAIN_TYPES) for f in df.schema):
+        df.foreachPartition(run)
+        return
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run(row for batch in batches for row in zip(*map(_values, batch.columns)))
+        return iter(())
+
+    df.mapInArrow(each, "nothing boolean").write.format("noop").mode("overwrite").save()
 
 
 def deliver_rows(df: DataFrame, sink: RowSink, epoch_id: int = 0) -> None:
     """Hand every row of a batch DataFrame to ``sink``, partition by partition.
 
-    Runs on the executors through ``foreachPartition``; nothing is collected
-    to the driver.  On a stream, use ``writeStream.foreach(sink)`` directly or
+    Runs on the executors; nothing is collected to the driver.  On a stream, use ``writeStream.foreach(sink)`` directly or
     call this from ``foreachBatch`` with the batch id as ``epoch_id``.
     """
 
+    names = df.columns
+
     def run(rows):
         from pyspark import TaskContext
 
@@ -64,7 +90,9 @@ def deliver_rows(df: DataFrame, sink: RowSink, epoch_id: int = 0) -> None:
             return
         error = None
         try:
-            for row in rows:
+            for values in rows:
+                row = tuple.__new__(Row, values)  # as Row(*values), in half the time
+                row.__fields__ = names
                 sink.process(row)
         except BaseException as e:
             error = e
@@ -72,12 +100,28 @@ def deliver_rows(df: DataFrame, sink: RowSink, epoch_id: int = 0) -> None:
         finally:
             sink.close(error)
 
-    df.foreachPartition(run)
+    _each_partition(df, run)
 
 
 def console(df: DataFrame) -> None:
-    """Print every row of a batch DataFrame, from the executors that hold them."""
-    deliver_rows(df, PrintingSink())
+    """Print every row of a batch DataFrame on the standard output of the executors that hold them."""
+    line = f"Row({', '.join(c.replace('%', '%%') + '=%r' for c in df.columns)})\n"
+
+    def run(rows):
+        while text := "".join(map(line.__mod__, islice(rows, 1000))):
+            _print_lines(text)
+
+    _each_partition(df, run)
+
+
+def _print_lines(text: str) -> None:
+    """Print as many whole lines at once as stay unbroken, at least one."""
+    most = UNBROKEN_BYTES if text.isascii() else UNBROKEN_BYTES // 4
+    start = 0
+    while start < len(text):
+        end = text.rfind("\n", start, start + most) + 1 or text.index("\n", start) + 1
+        print(text[start:end], end="", flush=True)
+        start = end
 
 
 def committed_batches(spark: SparkSession, path: str, batch_id: int | None = None) -> dict[int, str]:

@@ -2,6 +2,7 @@ import os
 import subprocess
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from helpers import meters, ms, received
@@ -55,6 +56,28 @@ def test_callback_sink_hooks(spark):
     assert acc.value == 1000
 
 
+class Seen(RowSink):
+    """Counts the rows that print as one of those expected."""
+
+    def __init__(self, acc, expected):
+        self.acc, self.expected = acc, expected
+
+    def process(self, row):
+        self.acc.add(repr(row) in self.expected and row["k"] == row.k == row[0])
+
+
+@pytest.mark.parametrize("columns", ["*", "*, timestamp'2024-01-01 00:00:00' as t, struct(k) as s"])
+def test_callback_sink_gets_rows_as_collected(spark, columns, monkeypatch):
+    rows = spark.sql("select * from values (1, 'it''s', null, 0.1d, true), (null, null, 5L, null, null), (3, 'é\\n', 6L, double('nan'), false)"
+                     " as t(k, name, n, value, flag)").selectExpr(*columns.split(", "))
+    expected = {repr(r) for r in rows.collect()}
+    if columns == "*":  # large tables of plain columns must not be pickled row by row
+        monkeypatch.delattr(type(rows), "foreachPartition")
+    acc = spark.sparkContext.accumulator(0)
+    deliver_rows(rows, Seen(acc, expected))
+    assert acc.value == 3
+
+
 def test_console_prints_every_row(scratch):
     # Rows are printed by the executors, so a session of its own lets the test read their output.
     code = ("from meterflow.session import build_session\n"
