@@ -26,9 +26,9 @@ def increment(value: Column, previous: Column, has_previous: Column) -> Column:
     return F.when(~has_previous, F.lit(0.0)).when(value >= previous, value - previous).otherwise(value)
 
 
-def with_increments(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Usable readings with their ``increment``."""
-    scanned = ordered_scan(readings.filter(is_usable()), keys, ORDER, values=["value"])
+def with_increments(readings: DataFrame, keys: Sequence[str], with_next: bool = False) -> DataFrame:
+    """Usable readings with their ``increment``, and ``has_next`` if asked for."""
+    scanned = ordered_scan(readings.filter(is_usable()), keys, ORDER, values=["value"], with_next=with_next)
     return scanned.withColumn("increment", increment(F.col("value"), F.col("prev_value"), F.col("has_prev")))
 
 
@@ -61,18 +61,20 @@ def billing_corrections(readings: DataFrame, key: str = "tag") -> DataFrame:
     late = F.col("received") > F.col("day")
     actual = with_increments(rows, (key,)).groupBy(key, "day").agg(F.sum("increment").alias("actual"), F.count_if(late).alias("late_readings"))
 
-    place = F.struct(*ORDER)
-    in_time = with_increments(rows.filter(~late), (key, "day")).groupBy(key, "day").agg(
-        F.sum("increment").alias("inside"), F.min_by("value", place).alias("first"))
-    # The last reading of earlier days as known on each day: from the day after its own, or the day it came.
-    last = rows.groupBy(key, F.greatest(F.date_add("day", 1), "received").alias("day")).agg(
-        F.max(F.struct(*ORDER, "value")).alias("last"))
-    days = actual.select(key, "day", "actual", "late_readings", F.lit(None).cast("double").alias("inside"),
-                         F.lit(None).cast("double").alias("first"), F.lit(None).cast(last.schema["last"].dataType).alias("last"))
-    both = days.unionByName(in_time, allowMissingColumns=True).unionByName(last, allowMissingColumns=True).groupBy(key, "day").agg(
-        *[F.max(c).alias(c) for c in ("actual", "late_readings", "inside", "first", "last")])
+    # Numbers alone are aggregated by hash; rows kept as structs would all be sorted once more.
+    first, last = ~F.col("has_prev"), ~F.col("has_next")
+    in_time = with_increments(rows.filter(~late), (key, "day"), with_next=True).groupBy(key, "day").agg(
+        F.sum("increment").alias("inside"), F.max(F.when(first, F.col("value"))).alias("first"),
+        *[F.max(F.when(last, F.col(c))).alias(f"last_{c}") for c in (*ORDER, "value")])
+    in_time = in_time.select(key, "day", "inside", "first", F.struct(*[F.col(f"last_{c}").alias(c) for c in (*ORDER, "value")]).alias("last"))
+    # Late readings are known from the day they came.
+    came = rows.filter(F.coalesce(late, F.lit(True))).groupBy(key, F.greatest(F.date_add("day", 1), "received").alias("day")).agg(
+        F.max(F.struct(*ORDER, "value")).alias("came"))
+    both = actual.unionByName(in_time, allowMissingColumns=True).unionByName(came, allowMissingColumns=True).groupBy(key, "day").agg(
+        *[F.max(c).alias(c) for c in ("actual", "late_readings", "inside", "first", "last", "came")])
     # One row per key and day at most.
-    earlier = F.max("last").over(Window.partitionBy(key).orderBy("day"))
+    days = Window.partitionBy(key).orderBy("day")
+    earlier = F.greatest(F.max("last").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.max("came").over(days))
     known = both.withColumn("before", earlier["value"]).filter(F.col("actual").isNotNull())
     billed = F.col("inside") + increment(F.col("first"), F.col("before"), F.col("before").isNotNull())
     return known.select(key, "day", F.coalesce(billed, F.lit(0.0)).alias("billed"), "actual", "late_readings")

@@ -115,3 +115,41 @@ def test_load_shapes_and_their_clusters(spark):
     few, centres = consumption.cluster_shapes(shapes.limit(2))
     assert few.count() == centres.count() == 2
     assert consumption.cluster_shapes(shapes.limit(0))[0].count() == 0
+
+
+def brute_bills(rows):
+    """Per tag and day: consumption known at the day's end, consumption now and readings that came later."""
+    day_of = lambda t: t // 86_400_000
+    arrived = lambda r: int(r[5].timestamp() * 1000)
+
+    def use(found, day):
+        found = sorted(found, key=lambda r: (r[4], r[6]))
+        steps = [(b[4], b[3] - a[3] if b[3] >= a[3] else b[3]) for a, b in zip(found, found[1:])]
+        return sum(n for t, n in steps if day_of(t) == day)
+
+    out = {}
+    for tag in {r[2] for r in rows}:
+        mine = [r for r in rows if r[2] == tag]
+        for day in {day_of(r[4]) for r in mine}:
+            known = [r for r in mine if day_of(arrived(r)) <= day]
+            billed = use(known, day) if any(day_of(r[4]) == day for r in known) else 0
+            late = sum(day_of(r[4]) == day < day_of(arrived(r)) for r in mine)
+            out[tag, dt.date(1970, 1, 1) + dt.timedelta(days=day)] = (billed, use(mine, day), late)
+    return out
+
+
+def test_bills_with_many_late_readings(spark, capsys):
+    random = np.random.default_rng(8)
+    rows = []
+    for i in range(160):
+        at = ms(int(random.integers(0, 5 * 86_400)))
+        delay = int(random.choice([1, 40_000, 200_000])) * 1000
+        rows.append(("d", "TOTAL", None if i % 3 else "x", float(random.integers(0, 90)), at, dt.datetime.fromtimestamp((at + delay) / 1000, UTC), i))
+    bills = consumption.billing_corrections(meters(spark, rows))
+    got = {(r.tag, r.day): (r.billed, r.actual, r.late_readings) for r in bills.collect()}
+    assert got == brute_bills(rows)
+    bills.explain()
+    plan = capsys.readouterr().out
+    sums = [line for line in plan.splitlines() if "sum(increment" in line]
+    # Sorting all readings once more to sum them up takes memory that grows with the table.
+    assert sums and not any("SortAggregate" in line for line in sums)
