@@ -22,6 +22,9 @@ event time or line numbers.
    The row side is already hash-partitioned and sorted on those columns by
    the window, so only the summary moves.
 
+A key that fits into one segment is finished after the first step; only the
+rows of keys that were cut are summarised.
+
 The largest task holds one segment of about the target size, whatever the
 size of the key.  The summary has one row per segment, so its window per key
 holds about ``key rows / segment rows`` rows.
@@ -38,6 +41,10 @@ Step = Callable[[dict, dict, Column], Column]
 
 _K = "_scan_key"
 _B = "_scan_bucket"
+# True for the rows of keys that were cut into segments.
+_CUT = "_scan_cut"
+# Bucket of a key that was sized and left whole.
+WHOLE = -1
 
 
 DEFAULT_SEGMENT_ROWS = 1_000_000
@@ -50,6 +57,13 @@ def _as_long(df: DataFrame, c: str) -> Column:
     return F.unix_micros(F.col(c)) if t.startswith("timestamp") else F.col(c).cast("long")
 
 
+def _key(df: DataFrame, keys: Sequence[str]) -> Column:
+    """The key as one column that is never null; a single text stays text, which sorts much faster than a struct."""
+    if len(keys) == 1 and dict(df.dtypes)[keys[0]] == "string":
+        return F.coalesce(F.concat(F.lit("="), F.col(keys[0])), F.lit(""))
+    return F.struct(*[F.col(k) for k in keys])
+
+
 def adaptive_buckets(df: DataFrame, keys: Sequence[str], order_col: str,
                      segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
     """``df`` with the scan key and a bucket sized per key to about ``segment_rows`` rows.
@@ -61,10 +75,11 @@ def adaptive_buckets(df: DataFrame, keys: Sequence[str], order_col: str,
     The few cuts are sent to every task, so rows move only once, when they are
     spread by key and segment.
     """
-    x = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn("_pos", _as_long(df, order_col))
+    x = df.withColumn(_K, _key(df, keys)).withColumn("_pos", _as_long(df, order_col))
     hot = x.groupBy(_K).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > segment_rows)
     quantiles = F.percentile_approx("_pos", [i / PARTS for i in range(PARTS + 1)], 1_000)
     cuts = x.select(_K, "_pos").join(F.broadcast(hot), _K).groupBy(_K).agg(quantiles.alias("_cuts"), F.max("_n").alias("_n"))
+    cuts = cuts.withColumn(_CUT, F.lit(True))
     y = x.join(F.broadcast(cuts), _K, "left").withColumn("_part", F.lit(0))
     step = PARTS // 2
     while step:  # binary search for the last cut below the row
@@ -76,7 +91,7 @@ def adaptive_buckets(df: DataFrame, keys: Sequence[str], order_col: str,
     inside = F.floor((F.col("_pos") - low) / (high - low + 1) * pieces)
     piece = F.greatest(F.lit(0), F.least(pieces - 1, inside))
     # Never null, so that joins on the bucket don't work it out once more to drop nulls.
-    bucket = F.coalesce((F.col("_part") * pieces + piece).cast("long"), F.lit(0).cast("long"))
+    bucket = F.coalesce((F.col("_part") * pieces + piece).cast("long"), F.lit(WHOLE).cast("long"))
     return y.withColumn(_B, bucket).drop("_pos", "_cuts", "_n", "_part").repartition(_K, _B)
 
 
@@ -112,33 +127,42 @@ def ordered_scan(
     if bucket is None:
         keyed = adaptive_buckets(df, keys, order[0], segment_rows)
     else:
-        keyed = df.withColumn(_K, F.struct(*[F.col(k) for k in keys])).withColumn(_B, bucket)
-    x = keyed
+        keyed = df.withColumn(_K, _key(df, keys)).withColumn(_B, bucket).withColumn(_CUT, F.lit(True))
+    whole = F.col(_B) == WHOLE if bucket is None else F.lit(False)
     w = Window.partitionBy(_K, _B).orderBy(*order)
-    x = x.withColumn("_rn", F.row_number().over(w))
-    for c in values:
-        x = x.withColumn(f"_lp_{c}", F.lag(c).over(w))
+
+    def in_segments(x: DataFrame) -> DataFrame:
+        """Rows with their number, previous values and, given a ``step``, what they add inside their segment."""
+        x = x.withColumn("_rn", F.row_number().over(w))
+        for c in values:
+            x = x.withColumn(f"_lp_{c}", F.lag(c).over(w))
+        if step is None:
+            return x
+        cur, prev = {c: F.col(c) for c in values}, {c: F.col(f"_lp_{c}") for c in values}
+        local = step(cur, prev, F.lit(True))
+        return x.withColumn("_c", F.when(F.col("_rn") > 1, local).when(whole, step(cur, prev, F.lit(False)))
+                            .otherwise(F.lit(0).cast(local_type(x, local))))
+
+    x = in_segments(keyed.drop(_CUT))
     if with_next:
         x = x.withColumn("_last_in_seg", F.lead(F.lit(1)).over(w).isNull())
         for c in values:
             x = x.withColumn(f"_ln_{c}", F.lead(c).over(w))
     if step is not None:
-        local = step({c: F.col(c) for c in values}, {c: F.col(f"_lp_{c}") for c in values}, F.lit(True))
-        x = x.withColumn("_c", F.when(F.col("_rn") > 1, local).otherwise(F.lit(0).cast(local_type(x, local))))
         x = x.withColumn("_lcum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     if step is not None and step_uses_prev:
         # The segment sum depends on the order inside the segment: summarise
-        # the windowed rows (Spark re-reads only the columns it needs).
+        # windowed rows (Spark re-reads only the columns it needs).
         aggs = [F.sum("_c").alias("_seg")]
         for c in values:
             aggs.append(F.min_by(c, "_rn").alias(f"_f_{c}"))
             aggs.append(F.max_by(c, "_rn").alias(f"_l_{c}"))
-        s = x.groupBy(_K, _B).agg(*aggs)
+        s = in_segments(keyed.filter(_CUT)).groupBy(_K, _B).agg(*aggs)
     else:
         # Order-free summary straight from the input rows: it combines
         # map-side, so only one row per segment and partition is shuffled.
-        raw = keyed
+        raw = keyed.filter(_CUT)
         o = F.struct(*order)
         aggs = [F.count(F.lit(1)).alias("_n")]
         for c in values:
@@ -173,19 +197,20 @@ def ordered_scan(
     # Sort-merge join: the rows are already hash-partitioned and sorted on
     # (key, segment) by the window, so only the summary is shuffled; a
     # broadcast would have to ship one side through the driver.
-    y = x.join(s.select(*keep).hint("merge"), on=[_K, _B], how="inner")
+    y = x.join(s.select(*keep).hint("merge"), on=[_K, _B], how="left")
     is_first = F.col("_rn") == 1
     out = [F.col(c) for c in df.columns]
     for c in values:
         out.append(F.when(is_first, F.col(f"_pp_{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}"))
-    out.append(F.when(is_first, F.col("_hasp")).otherwise(F.lit(True)).alias("has_prev"))
+    out.append(F.when(is_first, F.coalesce("_hasp", F.lit(False))).otherwise(F.lit(True)).alias("has_prev"))
     if with_next:
         is_last = F.col("_last_in_seg")
         for c in values:
             out.append(F.when(is_last, F.col(f"_nn_{c}")).otherwise(F.col(f"_ln_{c}")).alias(f"next_{c}"))
-        out.append(F.when(is_last, F.col("_hasn")).otherwise(F.lit(True)).alias("has_next"))
+        out.append(F.when(is_last, F.coalesce("_hasn", F.lit(False))).otherwise(F.lit(True)).alias("has_next"))
     if step is not None:
-        out.append((F.col("_carry") + F.col("_fc") + F.col("_lcum")).alias("running"))
+        before = F.when(F.col("_hasp").isNotNull(), F.col("_carry") + F.col("_fc")).otherwise(F.lit(0))
+        out.append((before + F.col("_lcum")).alias("running"))
     return y.select(*out)
 
 

@@ -123,6 +123,24 @@ def test_a_hot_key_is_spread_whatever_its_times(spark):
     assert rows == {-1: None, 0: None} | {i: float((i - 1) % 50) for i in range(1, len(times))}
 
 
+def test_keys_that_fit_one_segment_are_not_summarised(spark):
+    """Their rows are read and sorted once; nothing is left to join when no key was cut."""
+    rows = [(k, float(v), t, t) for k in ("a", "", None) for t, v in enumerate((-3, 5, 2, 7))]
+    df = spark.createDataFrame(rows, "k string, v double, t long, seq long")
+
+    def scan(segment_rows):
+        out = ordered_scan(df, ["k"], ["t", "seq"], values=["v"], segment_rows=segment_rows, with_next=True,
+                           step=lambda cur, prev, has_prev: F.when(has_prev, prev["v"]).otherwise(cur["v"]))
+        found = {(r["k"], r["t"]): r for r in out.collect()}
+        return found, out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+    whole, plan = scan(4)
+    assert "Join" not in plan.replace("BroadcastHashJoin", "")
+    cut, plan = scan(1)
+    assert "SortMergeJoin" in plan
+    assert whole == cut and [whole[None, t]["running"] for t in range(4)] == [-3.0, -6.0, -1.0, 1.0]
+
+
 def joins_without_segments(spark, df):
     """Joins in the plan of ``df`` that bring all rows of a key into one task, if Spark broadcasts only what it is told to."""
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
