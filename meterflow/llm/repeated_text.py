op5_repeated_passages: fewer passes over the text and its segments

Symptom: Removing repeated passages took 670 CPU seconds per GB of input, nearly all of them in the two Python steps that send segments and sort them.
Evidence: A profile showed a table operation for each of 100,000 parcels, an index for each byte copied, every segment looked up by its text to find copies, and places sorted for strings that occur once.
Fix: Segments are put in order once and parcels are slices of them; only segments whose anchor occurs again are compared by text; only strings with an equal neighbour in the suffix order get their places sorted; texts are hashed in slices that fit the cache. The same bytes are removed as before.
Effect: at 0.6 GB of input CPU 931 -> 699 s, shuffle 2.15 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 17141 -> 7237 s, shuffle 27.89 -> 30.31 GB, spill 0.00 -> 0.00 GB, read 30.41 -> 30.43 GB, longest task 123 -> 60 s, peak JVM execution memory of a task 206 -> 210 MB; with hot keys, at 0.6 GB of input CPU 405 -> 388 s, shuffle 0.46 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -35,6 +35,8 @@ GRAM = 16
 ROUTE_BYTES = 3 << 19
 # Text bytes after which a scanning task sends its segments.
 SEND_BYTES = 5 << 20
+# Text bytes that are hashed at once; their numbers stay in a processor's cache.
+SLICE_BYTES = 1 << 17
 # Different segments of one anchor that a task may get; beyond about so many they are split into strings.
 MOST_VARIANTS = 100_000
 # So many of them are expected among the documents looked at beforehand, and half as many count.
@@ -60,7 +62,7 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     h = _VALUE[data]
     for size in (1, 2, 4, 8):
         h = joined(h, h, size)
-    return mix64(h)
+    return h
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -83,16 +85,14 @@ def segments(batch: pa.RecordBatch, length: int) -> pa.Table:
     low = anchors(data, length)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = row[:len(low)] == row[length - 1:]
-    first = inside & np.r_[True, (low[1:] != low[:-1]) | ~inside[:-1] | (row[1:len(low)] != row[:len(low) - 1])]
+    first = inside & np.r_[True, (low[1:] != low[:-1]) | ~inside[:-1]]
     start = np.flatnonzero(first)
     strings = np.add.reduceat(inside, start) if len(start) else start
-    size = strings + length - 1
-    ends = np.cumsum(size)
-    text = data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)]
-    text = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(np.r_[0, ends].astype(np.int64)), pa.py_buffer(text)])
+    whole = data.tobytes()
+    text = pa.array([whole[a:b] for a, b in zip(start.tolist(), (start + strings + length - 1).tolist())], pa.binary())
     doc = row[start]
     return pa.table([low[start] >> np.uint64(_PLACE_BITS), batch.column("doc").take(pa.array(doc)),
-                     batch.column("mark").take(pa.array(doc)), start - offsets[doc], strings, text.cast(pa.binary())], SEGMENT)
+                     batch.column("mark").take(pa.array(doc)), start - offsets[doc], strings, text], SEGMENT)
 
 
 def crowded_anchors(rows: DataFrame, length: int, most_variants: int) -> np.ndarray:
@@ -101,7 +101,7 @@ def crowded_anchors(rows: DataFrame, length: int, most_variants: int) -> np.ndar
     It is judged from a share of ``rows`` and only decides how strings travel.
     """
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 19):
+        for batch in slices(batches, "text", SLICE_BYTES):
             table = segments(batch, length).select(["anchor", "text"])
             yield from table.set_column(0, "anchor", table.column("anchor").cast(pa.int64())).to_batches()
 
@@ -148,8 +148,20 @@ def numbered(table: pa.Table) -> list[np.ndarray]:
     return [anchor, doc, mark, start.astype(np.int64), strings.astype(np.int64)]
 
 
+def occur_again(keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` occur more than once."""
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    out = np.zeros(len(keys), bool)
+    out[order[1:][same]] = out[order[:-1][same]] = True
+    return out
+
+
 def later_copies(table: pa.Table) -> np.ndarray:
     """Which segments have an equal one at an earlier place."""
+    # Equal segments have equal anchors, and most anchors stand once.
+    shared = occur_again(table.column("anchor").to_numpy())
+    table = table.filter(pa.array(shared))
     code = table.column("text").combine_chunks().dictionary_encode()
     code = (code.combine_chunks() if isinstance(code, pa.ChunkedArray) else code).indices.to_numpy()
     _, doc, mark, start, _ = numbered(table)
@@ -157,29 +169,31 @@ def later_copies(table: pa.Table) -> np.ndarray:
     code, doc, mark, start = code[order], doc[order], mark[order], start[order]
     head = np.flatnonzero(np.r_[True, code[1:] != code[:-1]]) if len(code) else np.zeros(0, int)
     at = np.repeat(head, np.diff(np.r_[head, len(code)]))
-    out = np.zeros(len(code), bool)
-    out[order] = (doc != doc[at]) | (mark != mark[at]) | (start != start[at])
+    out = np.zeros(len(shared), bool)
+    out[np.flatnonzero(shared)[order]] = (doc != doc[at]) | (mark != mark[at]) | (start != start[at])
     return out
 
 
 def repeated_strings(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Strings of distinct segments that also stand at an earlier place: segment number and position in it."""
     anchor, doc, mark, start, strings = numbered(table)
-    _, group, count = np.unique(anchor, return_inverse=True, return_counts=True)
-    use = np.flatnonzero(count[group] > 1)
+    use = np.flatnonzero(occur_again(anchor))
     if not len(use):
         return use, use
     strings = strings[use]
     text = b"\0".join(table.column("text").take(pa.array(use)).to_pylist()) + b"\0"
     text = np.frombuffer(text, np.uint8)
     ends = np.cumsum(strings + length) - 1
-    order = suffix_order(text, ends, length, ends - length + 1)
+    eight = eight_bytes(text)
+    order = suffix_order(text, ends, length, ends - length + 1, eight)
+    full = np.repeat(np.tile([True, False], len(use)), np.c_[strings, np.full(len(use), length)].ravel())
+    order = order[full[order]]
+    same = equal_neighbours(order, eight, length)
+    # Most strings stand once; only the others need their places.
+    shared = same | np.r_[same[1:], False]
+    order, group = order[shared], np.cumsum(~same)[shared]
     part = np.searchsorted(ends, order)
     inside = order - (ends - strings - length + 1)[part]
-    full = inside < strings[part]
-    order, part, inside = order[full], part[full], inside[full]
-    same = equal_neighbours(order, eight_bytes(text), length)
-    group = np.cumsum(~same)
     place = start[use][part] + inside
     by = np.lexsort((place, mark[use][part], doc[use][part], group))
     again = by[np.r_[False, group[by][1:] == group[by][:-1]]] if len(by) else by
@@ -209,26 +223,36 @@ def find_repeats(table: pa.Table, length: int) -> pa.Table:
                     ["doc", "mark", "start", "end"])
 
 
-def packed(table: pa.Table) -> bytes:
-    """A table of ``SENT`` as bytes, with next to nothing but its values: most parcels of a large corpus hold few rows."""
-    text = table.column("text").combine_chunks()
-    columns = [table.column(c).to_numpy().tobytes() for c in SEGMENT[:5]]
-    size = pc.binary_length(text).to_numpy().astype(np.uint32)
-    body = b"".join([*columns, size.tobytes(), *text.to_pylist()])
-    head = np.array([len(size), len(body)], np.uint32).tobytes()
-    return head + (pa.Codec("zstd", 3).compress(body, asbytes=True) if len(body) >= LEAST_COMPRESSED else body)
+def packed(table: pa.Table, starts: np.ndarray) -> list[bytes]:
+    """The rows of a table of ``SENT`` from each of ``starts`` to the next as bytes, with next to nothing but their values.
 
-
-def unpacked(parcel: bytes) -> pa.Table:
-    rows, size = np.frombuffer(parcel, np.uint32, 2).tolist()
-    body = pa.decompress(parcel[8:], size, "zstd", asbytes=True) if size >= LEAST_COMPRESSED else parcel[8:]
-    columns, at = [], 0
-    for kind in (np.uint32, np.int64, np.int64, np.uint32, np.uint32, np.uint32):
-        columns.append(np.frombuffer(body, kind, rows, at))
-        at += columns[-1].nbytes
-    ends = np.r_[0, np.cumsum(columns.pop(), dtype=np.int32)].astype(np.int32)
-    text = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(body[at:])])
-    return pa.table([*map(pa.array, columns), text], SENT)
+    Most parcels of a large corpus hold few rows.
+    """
+    text, ends = utf8_buffer(table.column("text").combine_chunks())
+    columns = [*(table.column(c).to_numpy() for c in SEGMENT[:5]), np.diff(ends).astype(np.uint32)]
+    codec, parcels = pa.Codec("zstd", 3), []
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(table)]):
+        body = b"".join([*(c[a:b] for c in columns), text[ends[a]:ends[b]]])
+        head = np.array([b - a, len(body)], np.uint32).tobytes()
+        parcels.append(head + (codec.compress(body, asbytes=True) if len(body) >= LEAST_COMPRESSED else body))
+    return parcels
+
+
+def unpacked(parcels: list[bytes]) -> pa.Table:
+    """The rows of all ``parcels`` as one table."""
+    parts = []
+    for parcel in parcels:
+        rows, size = np.frombuffer(parcel, np.uint32, 2).tolist()
+        body, at = pa.decompress(parcel[8:], size, "zstd", asbytes=True) if size >= LEAST_COMPRESSED else parcel[8:], 0
+        parts.append([])
+        for kind in (np.uint32, np.int64, np.int64, np.uint32, np.uint32, np.uint32):
+            parts[-1].append(np.frombuffer(body, kind, rows, at))
+            at += parts[-1][-1].nbytes
+        parts[-1].append(np.frombuffer(body, np.uint8, offset=at))
+    *columns, sizes, text = map(np.concatenate, zip(*parts))
+    ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+    text = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(text)])
+    return pa.table([*map(pa.array, columns), text], SEGMENT)
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
@@ -259,23 +283,23 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             # A segment that stands earlier in these texts is repeated, whatever others hold, and any task may report it.
             again = later_copies(table)
             known = table.filter(pa.array(again))
-            table = table.filter(pa.array(~again))
-            anchor = table.column("anchor").to_numpy()
-            route = anchor % np.uint64(routes)
-            table = table.set_column(0, "anchor", pa.array(anchor // np.uint64(routes) % np.uint64(1 << 24))).cast(SENT)
-            order = np.argsort(route, kind="stable")
+            route = table.column("anchor").to_numpy() % np.uint64(routes)
+            order = np.flatnonzero(~again)
+            order = order[np.argsort(route[order], kind="stable")]
+            table = table.take(pa.array(order))
+            anchor = table.column("anchor").to_numpy() // np.uint64(routes) % np.uint64(1 << 24)
             found, at = np.unique(route[order], return_index=True)
-            blobs = [packed(table.take(pa.array(part))) for part in np.split(order, at[1:])]
+            blobs = packed(table.set_column(0, "anchor", pa.array(anchor)).cast(SENT), at)
             if len(known):
                 any_route = mix64(known.column("doc").to_numpy()[:1].astype(np.uint64)) % np.uint64(routes)
                 known = joined_neighbours(known.set_column(0, "anchor", pa.array(np.zeros(len(known), np.uint64)))
                                           .set_column(5, "text", pa.array([b""] * len(known), pa.binary())))
-                found, blobs = np.r_[found, any_route], [*blobs, packed(known.cast(SENT))]
+                found, blobs = np.r_[found, any_route], [*blobs, *packed(known.cast(SENT), np.zeros(1, int))]
             return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(blobs, pa.binary())], ["route", "segments"])
 
         tables: list[pa.Table] = []
         size = 0
-        for batch in slices(batches, "text", 1 << 19):
+        for batch in slices(batches, "text", SLICE_BYTES):
             tables.append(split_crowded(segments(batch, length), crowded.value, length))
             size += tables[-1].nbytes
             if size > 4 * SEND_BYTES:
@@ -288,7 +312,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return_memory()
 
     def search(group: pa.Table) -> pa.Table:
-        found = find_repeats(pa.concat_tables(map(unpacked, group.column("segments").to_pylist())), length)
+        found = find_repeats(unpacked(group.column("segments").to_pylist()), length)
         return_memory()
         return found
 

@@ -13,10 +13,11 @@ import numpy as np
 
 def eight_bytes(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number that sorts like them; zeros follow the end."""
-    out = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        out <<= np.uint64(8)
-        out[:len(text) - i] |= text[i:]
+    out = text.astype(np.uint64)
+    for size in (1, 2, 4):
+        following = out[size:].copy()
+        out <<= np.uint64(8 * size)
+        out[:len(following)] |= following
     return out
 
 
@@ -31,7 +32,7 @@ def sort_directly(starts: np.ndarray, eight: np.ndarray, depth: int) -> np.ndarr
     for step in range(0, depth if len(starts) else 0, 8):
         at = out[place] + step
         key = np.where(at < len(eight), eight[np.minimum(at, len(eight) - 1)], 0)
-        order = np.lexsort((key, group))
+        order = np.lexsort((key, group)) if step else np.argsort(key, kind="stable")
         key, group = key[order], group[order]
         out[place] = out[place][order]
         new = np.r_[True, (group[1:] != group[:-1]) | (key[1:] != key[:-1])]
@@ -43,13 +44,15 @@ def sort_directly(starts: np.ndarray, eight: np.ndarray, depth: int) -> np.ndarr
     return out
 
 
-def suffix_order(text: np.ndarray, ends: np.ndarray, depth: int, tails: np.ndarray | None = None) -> np.ndarray:
+def suffix_order(text: np.ndarray, ends: np.ndarray, depth: int, tails: np.ndarray | None = None,
+                 eight: np.ndarray | None = None) -> np.ndarray:
     """Positions of ``text`` in the order of their suffixes, exact for ``depth`` bytes before a separator.
 
     ``ends`` are the positions of separators, which sort before every byte and
     close the suffixes in front of them; the last position is one.  ``tails``
     has a position for each separator: suffixes from there up to the separator
     aren't asked for, and only those are sorted that others are placed by.
+    ``eight`` is ``eight_bytes(text)``, if known.
     """
     symbol = text.astype(np.int16) + 1
     symbol[ends] = 0
@@ -70,7 +73,7 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, depth: int, tails: np.ndarr
         wanted = np.cumsum(edge[:n], dtype=np.int8) == 0
 
     direct = np.flatnonzero(smaller & wanted & (symbol > 0))
-    direct = sort_directly(direct, eight_bytes(text), depth)
+    direct = sort_directly(direct, eight_bytes(text) if eight is None else eight, depth)
     first = np.searchsorted(symbol[direct], np.arange(258)) if len(direct) else np.zeros(258, int)
     induced: list[list[np.ndarray]] = [[] for _ in range(257)]
     out = []

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -200,6 +201,22 @@ def test_repeated_strings_are_removed(docs, rows, empty, most_variants):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_parcels_give_back_their_segments():
+    texts = [b"", b"a", b"", b"long " * 900, b"\xc3\xa9 end"]
+    rows = {c: list(range(i, i + 5)) for i, c in enumerate(repeated_text.SEGMENT[:5])} | {"text": texts}
+    table = pa.table(rows, repeated_text.SENT)
+    parcels = repeated_text.packed(table, np.array([0, 2, 3]))
+    assert [repeated_text.unpacked([p]).num_rows for p in parcels] == [2, 1, 2]
+    assert repeated_text.unpacked(parcels).to_pydict() == rows
+
+
+def test_later_copies_are_equal_in_text_too():
+    # All have one anchor; the third text stands first in document 1.
+    rows = {"anchor": [7, 7, 7, 7, 8], "doc": [2, 3, 1, 1, 1], "mark": [0] * 5, "start": [0, 0, 9, 5, 0], "strings": [1] * 5,
+            "text": [b"x", b"y", b"x", b"x", b"z"]}
+    assert repeated_text.later_copies(pa.table(rows, repeated_text.SENT)).tolist() == [True, False, True, False, False]
+
+
 def test_two_stage_suffix_order():
     random = np.random.default_rng(2)
     for letters in (1, 2, 5, 255):
