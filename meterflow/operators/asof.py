peak_demand: readings are put in order once, and counted once for both steps

Symptom: The highest 15-minute consumption read its table four times and worked out the running totals up to three times for one result.
Evidence: In the plan that ran, the join by time sorted all readings again to count its rows and once more to find the last reading of each segment, though no meter was large enough to be cut into segments.
Fix: Segments of the ordered scan and of the join by time are sized by one count of plain times, taken before anything is ordered. The join by time looks for earlier segments only for meters that have several.
Effect: at 1 GB of input CPU 1352 -> 1178 s, shuffle 5.15 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.44 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 806 -> 612 MB; at 6 GB of input CPU 6371 -> 4840 s, shuffle 29.09 -> 19.21 GB, spill 2.09 -> 2.10 GB, read 21.10 -> 14.65 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 1221 -> 1221 MB; with hot keys, at 1 GB of input CPU 1430 -> 1067 s, shuffle 5.25 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.43 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 772 -> 612 MB.

@@ -11,7 +11,8 @@ from meterflow.operators.ordered import DEFAULT_SEGMENT_ROWS, adaptive_buckets
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = (), ts: str = "timestamp", right_ts: str = "timestamp",
-               order: Sequence[str] = (), before: bool = False, segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+               order: Sequence[str] = (), before: bool = False, segment_rows: int = DEFAULT_SEGMENT_ROWS,
+               sized_by: DataFrame | None = None) -> DataFrame:
     """``left`` with ``latest``: the latest row of ``right`` with the same ``keys`` at or before its time.
 
     ``latest`` is a struct of all columns of ``right``, null if there is no
@@ -23,6 +24,8 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = (), ts:
     Both tables are laid in one order and cut into segments of about
     ``segment_rows`` rows, so neither a hot key nor a join without keys fills
     one task; a segment starts from the latest row of those before it.
+    Segments are sized by counting the rows of both tables, or those of
+    ``sized_by``, which has ``keys`` and ``right_ts``.
     """
     ks = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)] or [F.lit(0).alias("_k0")]
     names = [f"_k{i}" for i in range(len(ks))]
@@ -31,14 +34,16 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = (), ts:
     tells = right.filter(F.col(right_ts).isNotNull()).select(
         *ks, F.col(right_ts).cast("long").alias("_at"), F.lit(1 if before else 0).alias("_side"), tie.alias("_tie"),
         F.struct(*right.columns).alias("_told"))
-    x = adaptive_buckets(asks.unionByName(tells, allowMissingColumns=True), names, "_at", segment_rows)
+    x = adaptive_buckets(asks.unionByName(tells, allowMissingColumns=True), names, "_at", segment_rows,
+                         None if sized_by is None else sized_by.select(*ks, F.col(right_ts).cast("long").alias("_at")))
 
     segment = ["_scan_key", "_scan_bucket"]
     so_far = Window.partitionBy(*segment).orderBy("_at", "_side", "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     told_at = F.when(F.col("_told").isNotNull(), F.struct("_at", "_tie"))
-    last = x.groupBy(*segment).agg(F.max_by("_told", told_at).alias("_last"))
+    # Only keys that were cut into segments have earlier ones to start from.
+    last = x.filter("_scan_cut").groupBy(*segment).agg(F.max_by("_told", told_at).alias("_last"))
     earlier = Window.partitionBy("_scan_key").orderBy("_scan_bucket").rowsBetween(Window.unboundedPreceding, -1)
     last = last.select(*segment, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
     found = x.withColumn("_found", F.last("_told", ignorenulls=True).over(so_far)).filter(F.col("_row").isNotNull())
     latest = F.when(F.col(f"_row.{ts}").isNotNull(), F.coalesce("_found", "_carried"))
-    return found.join(last.hint("merge"), segment).select("_row.*", latest.alias("latest"))
+    return found.join(last.hint("merge"), segment, "left").select("_row.*", latest.alias("latest"))

@@ -91,14 +91,6 @@ def peak_demand(readings: DataFrame, key: str = "tag", minutes: int = 15) -> Dat
     """
     clean = readings.filter(is_usable())
 
-    def step(cur: dict, prev: dict, has_prev: Column) -> Column:
-        return increment(cur["value"], prev["value"], has_prev)
-
-    scanned = ordered_scan(clean.select(key, *ORDER, "value"), (key,), ORDER, values=["value", "timestamp"], step=step, with_next=True)
-    following = increment(F.col("next_value"), F.col("value"), F.col("has_next"))
-    bends = scanned.filter(~F.col("has_next") | (F.col("next_timestamp") > F.col("timestamp"))).select(
-        key, "timestamp", F.col("running").alias("used"), F.coalesce(following / (F.col("next_timestamp") - F.col("timestamp")), F.lit(0.0)).alias("rate"))
-
     def start(minute: Column, read: bool = False) -> Column:
         return F.struct(minute.cast("long").alias("minute"), F.lit(read).alias("read"))
 
@@ -110,7 +102,19 @@ def peak_demand(readings: DataFrame, key: str = "tag", minutes: int = 15) -> Dat
     starts = starts.groupBy(key, F.col("x.minute").alias("minute")).agg(F.max("x.read").alias("read"))
     ends = F.explode(F.array(*[F.struct(((F.col("minute") + i) * MINUTE_MS).alias("at"), F.lit(sign).alias("sign")) for i, sign in ((0, -1.0), (minutes, 1.0))]))
     ends = starts.withColumn("x", ends).select(key, "minute", "read", "x.at", "x.sign")
-    found = as_of_join(ends, bends, (key,), ts="at", before=True)
+    # Both the scan and the join by time are cut into segments by these, so rows are counted once, and before they are put in order.
+    times = clean.select(key, "timestamp").union(ends.select(key, "at"))
+
+    def step(cur: dict, prev: dict, has_prev: Column) -> Column:
+        return increment(cur["value"], prev["value"], has_prev)
+
+    scanned = ordered_scan(clean.select(key, *ORDER, "value"), (key,), ORDER, values=["value", "timestamp"], step=step, with_next=True, sized_by=times)
+    following = increment(F.col("next_value"), F.col("value"), F.col("has_next"))
+    rate = F.when(F.col("next_timestamp") > F.col("timestamp"), following / (F.col("next_timestamp") - F.col("timestamp")))
+    # Of readings at one time, the last one counts.
+    bends = scanned.select(key, "timestamp", F.col("running").alias("used"), F.coalesce(rate, F.lit(0.0)).alias("rate"),
+                           (~F.col("has_next") | (F.col("next_timestamp") > F.col("timestamp"))).alias("last"))
+    found = as_of_join(ends, bends, (key,), ts="at", order=("last",), before=True, sized_by=times)
     used = F.coalesce(F.col("latest.used") + F.col("latest.rate") * (F.col("at") - F.col("latest.timestamp")), F.lit(0.0))
     spans = found.groupBy(key, "minute").agg(F.sum(F.col("sign") * used).alias("used"), F.max("read").alias("read"))
     day = F.date_from_unix_date(F.floor(F.col("minute") / DAY_MINUTES).cast("int")).alias("day")

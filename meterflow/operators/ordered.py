@@ -65,7 +65,7 @@ def _key(df: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def adaptive_buckets(df: DataFrame, keys: Sequence[str], order_col: str,
-                     segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+                     segment_rows: int = DEFAULT_SEGMENT_ROWS, sized_by: DataFrame | None = None) -> DataFrame:
     """``df`` with the scan key and a bucket sized per key to about ``segment_rows`` rows.
 
     Keys are counted first, combined map-side.  Only those above
@@ -74,11 +74,16 @@ def adaptive_buckets(df: DataFrame, keys: Sequence[str], order_col: str,
     matter, and evenly between two quantiles where those hold too many rows.
     The few cuts are sent to every task, so rows move only once, when they are
     spread by key and segment.
+
+    Counting reads ``df`` once more.  If that takes long to work out, give
+    ``sized_by``: rows with the same ``keys`` and ``order_col`` that are counted
+    instead.
     """
     x = df.withColumn(_K, _key(df, keys)).withColumn("_pos", _as_long(df, order_col))
-    hot = x.groupBy(_K).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > segment_rows)
+    counted = x if sized_by is None else sized_by.select(_key(sized_by, keys).alias(_K), _as_long(sized_by, order_col).alias("_pos"))
+    hot = counted.groupBy(_K).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > segment_rows)
     quantiles = F.percentile_approx("_pos", [i / PARTS for i in range(PARTS + 1)], 1_000)
-    cuts = x.select(_K, "_pos").join(F.broadcast(hot), _K).groupBy(_K).agg(quantiles.alias("_cuts"), F.max("_n").alias("_n"))
+    cuts = counted.select(_K, "_pos").join(F.broadcast(hot), _K).groupBy(_K).agg(quantiles.alias("_cuts"), F.max("_n").alias("_n"))
     cuts = cuts.withColumn(_CUT, F.lit(True))
     y = x.join(F.broadcast(cuts), _K, "left").withColumn("_part", F.lit(0))
     step = PARTS // 2
@@ -105,6 +110,7 @@ def ordered_scan(
     with_next: bool = False,
     step_uses_prev: bool = True,
     segment_rows: int = DEFAULT_SEGMENT_ROWS,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Attach previous/next values and a running sum per key, in ``order``.
 
@@ -113,7 +119,7 @@ def ordered_scan(
     on all of them must be interchangeable.  ``bucket``: a non-decreasing
     function of ``order`` that cuts a key into segments; when None, segments
     are sized per key to about ``segment_rows`` rows on the first order
-    column (see ``adaptive_buckets``).
+    column, those of ``sized_by`` if given (see ``adaptive_buckets``).
 
     Adds ``prev_<c>`` for every ``c`` in ``values`` and ``has_prev``; with
     ``with_next``, ``next_<c>`` and ``has_next``.  With ``step``, a function
@@ -125,7 +131,7 @@ def ordered_scan(
     """
     values = list(values)
     if bucket is None:
-        keyed = adaptive_buckets(df, keys, order[0], segment_rows)
+        keyed = adaptive_buckets(df, keys, order[0], segment_rows, sized_by)
     else:
         keyed = df.withColumn(_K, _key(df, keys)).withColumn(_B, bucket).withColumn(_CUT, F.lit(True))
     whole = F.col(_B) == WHOLE if bucket is None else F.lit(False)

@@ -70,6 +70,24 @@ def test_peak_demand(spark):
     assert (x.peak, x.peak_start) == (35.0, BASE_MS // 1000 + 10 * 3600 + 25 * 60)
 
 
+def test_peak_demand_orders_its_readings_once(spark, scratch):
+    rows = [("d", "TOTAL", f"x{i % 5}", float(i), ms(i * 40), received(0), i) for i in range(500)]
+    meters(spark, rows).write.parquet(f"{scratch}/readings")
+    found = consumption.peak_demand(spark.read.parquet(f"{scratch}/readings"))
+    assert len(found.collect()) == 5
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert sum("Window [" in line and "row_number()" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("segment_rows", [5, 1_000_000])
+def test_as_of_join_sized_by_other_rows(spark, segment_rows):
+    left = spark.range(60).select((F.col("id") % 2).alias("k"), F.col("id").alias("timestamp"))
+    right = spark.range(0, 60, 7).select((F.col("id") % 2).alias("k"), F.col("id").alias("timestamp"))
+    found = as_of_join(left, right, ("k",), segment_rows=segment_rows, sized_by=left).collect()
+    assert {r.timestamp: r.latest and r.latest.timestamp for r in found} == {
+        t: max((u for u in range(0, t + 1, 7) if u % 2 == t % 2), default=None) for t in range(60)}
+
+
 def test_billed_and_actual(spark):
     at = lambda h, m, day=0: ms(day * 86_400 + h * 3600 + m * 60)
     got = lambda h, m, day=0: received(day * 86_400 + h * 3600 + m * 60)
